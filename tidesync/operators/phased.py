@@ -88,15 +88,23 @@ def patch(
     return joined.select(*cols)
 
 
+def batch_updates(
+    changes: DataFrame, keys: Sequence[str], op: str = "op", seq: str | None = None
+) -> DataFrame:
+    """The update rows of a batch; redelivered copies (equal ``seq``) collapse."""
+    updates = filter_op(changes, "U", op)
+    return updates.dropDuplicates(list(keys) + [seq]) if seq else updates
+
+
 def apply_updates(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], op: str = "op"
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], op: str = "op", seq: str | None = None
 ) -> DataFrame:
     """Patch rows with the update rows of one batch (phase 3).
 
     The batch must hold at most one update per key; see
     :func:`duplicate_updates`.
     """
-    updates = filter_op(changes, "U", op).select(*table.columns)
+    updates = batch_updates(changes, keys, op, seq).select(*table.columns)
     return patch(table, updates, keys)
 
 
@@ -134,28 +142,39 @@ def apply_updates_in_order(
 
 
 def duplicate_updates(
-    changes: DataFrame, keys: Sequence[str], batch: str | None = None, op: str = "op"
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: str | None = None,
+    op: str = "op",
+    seq: str | None = None,
 ) -> DataFrame:
-    """Keys (per batch) that carry more than one update row.
+    """Keys (per batch) that carry more than one update.
 
     The phased merge cannot decide which of two updates wins, so such a
-    batch must be rejected before anything is written.
+    batch must be rejected before anything is written.  With ``seq``,
+    redelivered copies of one update (equal ``seq``) count once; without
+    it every update row counts, identical or not.
     """
     group = ([batch] if batch else []) + list(keys)
+    n = F.countDistinct(seq) if seq else F.count(F.lit(1))
     return (
         filter_op(changes, "U", op)
         .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("n_updates"))
+        .agg(n.alias("n_updates"))
         .where(F.col("n_updates") > 1)
     )
 
 
 def check_batch(
-    changes: DataFrame, keys: Sequence[str], batch: str | None = None, op: str = "op"
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: str | None = None,
+    op: str = "op",
+    seq: str | None = None,
 ) -> None:
     """Raise ``ValueError`` when a batch holds two updates for a key or a
-    change with a null key; one aggregate pass over the changes."""
-    dups = duplicate_updates(changes, keys, batch, op).limit(5).collect()
+    change with a null key."""
+    dups = duplicate_updates(changes, keys, batch, op, seq).limit(5).collect()
     if dups:
         raise ValueError(f"batch holds several updates for one key, e.g. {dups}")
     null_key = F.lit(False)
@@ -174,10 +193,14 @@ class PhaseCounts:
         self.after_insert = Observation("after_insert")
         self.after_delete = Observation("after_delete")
         self.after_update = Observation("after_update")
+        # Rows merged outside the observed plan (for example rows of keys a
+        # batch does not touch), added to every phase's count.
+        self.offset: Observation | None = None
 
     def rows(self) -> list[tuple[str, int]]:
+        extra = int(self.offset.get["n"]) if self.offset is not None else 0
         return [
-            (name, int(getattr(self, name).get["n"]))
+            (name, int(getattr(self, name).get["n"]) + extra)
             for name in ("before", "after_insert", "after_delete", "after_update")
         ]
 
@@ -192,6 +215,7 @@ def merge_batch(
     keys: Sequence[str],
     op: str = "op",
     counts: PhaseCounts | None = None,
+    seq: str | None = None,
 ) -> DataFrame:
     """Apply one batch with the three phases; output in the table's columns.
 
@@ -207,7 +231,7 @@ def merge_batch(
     kept = _count(distinct, counts and counts.after_insert).join(
         delete_keys(valid, keys, op), list(keys), "left_anti"
     )
-    updated = apply_updates(_count(kept, counts and counts.after_delete), valid, keys, op)
+    updated = apply_updates(_count(kept, counts and counts.after_delete), valid, keys, op, seq)
     return _count(updated, counts and counts.after_update)
 
 
@@ -222,6 +246,7 @@ def replay_phased(
     batch: str = "batch_no",
     op: str = "op",
     last_batch: int | None = None,
+    seq: str | None = None,
 ) -> DataFrame:
     """The table after applying every batch in turn, computed in one pass.
 
@@ -235,6 +260,7 @@ def replay_phased(
     * rows equal before the last batch's updates are one row; rows made
       equal by that last update stay twice, as in the batch-by-batch fold.
 
+    With ``seq``, redelivered copies of one update count once.
     ``last_batch`` is the highest batch number of the feed, unknown or
     invalid change codes included; it is looked up when not given.  With no
     batch at all the snapshot is returned as it is.
@@ -263,7 +289,8 @@ def replay_phased(
     # Latest non-null update cell at or after each origin batch, before the
     # last batch.  Per key the window holds at most one marker and one update
     # per batch, so its size is bounded by the number of batches.
-    updates = filter_op(valid, "U", op).where(F.col(batch) < F.lit(last_batch))
+    all_updates = batch_updates(valid, keys, op, seq)
+    updates = all_updates.where(F.col(batch) < F.lit(last_batch))
     markers = origins.select(*keys, _ORIGIN).distinct()
     events = markers.select(
         *keys,
@@ -286,5 +313,5 @@ def replay_phased(
     before_last = patch(
         origins, cells, list(keys) + [_ORIGIN]
     ).drop(_ORIGIN).dropDuplicates()
-    last_updates = filter_op(valid, "U", op).where(F.col(batch) == F.lit(last_batch))
+    last_updates = all_updates.where(F.col(batch) == F.lit(last_batch))
     return patch(before_last, last_updates.select(*cols), keys).select(*cols)

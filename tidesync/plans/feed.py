@@ -101,7 +101,7 @@ def apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch's updates applied in batch order to the snapshot."""
     snap, changes = _snap_and_changes(spark, tables_dir)
-    phased.check_batch(changes.where(F.col("op") == "U"), cafe.KEYS, cafe.BATCH)
+    phased.check_batch(changes.where(F.col("op") == "U"), cafe.KEYS, cafe.BATCH, "op", cafe.SEQ)
     return phased.apply_updates_in_order(snap, changes, cafe.KEYS, cafe.BATCH)
 
 

@@ -57,8 +57,8 @@ def change_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phased_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phased batch-by-batch result computed in one pass."""
     snap, changes = _inputs(spark, tables_dir)
-    phased.check_batch(changes, cafe.KEYS, cafe.BATCH)
-    return phased.replay_phased(snap, changes, cafe.KEYS, cafe.BATCH, cafe.OP)
+    phased.check_batch(changes, cafe.KEYS, cafe.BATCH, cafe.OP, cafe.SEQ)
+    return phased.replay_phased(snap, changes, cafe.KEYS, cafe.BATCH, cafe.OP, seq=cafe.SEQ)
 
 
 def merge_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
