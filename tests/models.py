@@ -64,3 +64,38 @@ def ordered_fold(snapshot, changes, seq_of, op_of, row_of):
         else:
             state[k] = [_patch(r, row) for r in state[k]]
     return Counter(r for rows in state.values() for r in rows)
+
+
+def stream_fold(snapshot, changes, batch_of, seq_of, op_of, row_of):
+    """Replica fed batch by batch; a change is late when its sequence number
+    is not above the highest one an earlier batch brought for its key."""
+    state = defaultdict(list)
+    for r in dict.fromkeys(snapshot):
+        state[r[0]].append(r)
+    memory = {}
+    by_batch = defaultdict(dict)
+    for c in changes:
+        by_batch[batch_of(c)].setdefault(seq_of(c), c)
+    rejected = []
+    for b in sorted(by_batch):
+        seen = {}
+        for s in sorted(by_batch[b]):
+            c = by_batch[b][s]
+            op, row = op_of(c), row_of(c)
+            if op not in VALID:
+                rejected.append((s, "unknown_op"))
+                continue
+            k = row[0]
+            seen[k] = max(seen.get(k, s), s)
+            if k in memory and s <= memory[k]:
+                rejected.append((s, "late"))
+                continue
+            if op == "I":
+                state[k] = [row]
+            elif op == "D":
+                state[k] = []
+            else:
+                state[k] = [_patch(r, row) for r in state[k]]
+        for k, s in seen.items():
+            memory[k] = max(memory.get(k, s), s)
+    return Counter(r for rows in state.values() for r in rows), rejected

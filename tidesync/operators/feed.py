@@ -92,7 +92,10 @@ def latest_per_key(feed: DataFrame, key: str = "cafekey", seq: str = "change_seq
 
 
 def prior_batch_max(
-    feed: DataFrame, key: str = "cafekey", seq: str = "change_seq", batch: str = "batch_no"
+    feed: DataFrame,
+    key: str | Sequence[str] = "cafekey",
+    seq: str = "change_seq",
+    batch: str = "batch_no",
 ) -> DataFrame:
     """Per key and batch, the highest sequence number in the key's earlier
     batches (null for its first batch).
@@ -100,9 +103,10 @@ def prior_batch_max(
     The window runs over one row per key and batch, so its size per key is
     bounded by the number of batches, however many rows a key has.
     """
-    per_batch = feed.groupBy(key, batch).agg(F.max(seq).alias("__batch_max"))
-    w = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(key, batch, F.max("__batch_max").over(w).alias("prior_max"))
+    keys = [key] if isinstance(key, str) else list(key)
+    per_batch = feed.groupBy(*keys, batch).agg(F.max(seq).alias("__batch_max"))
+    w = Window.partitionBy(*keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select(*keys, batch, F.max("__batch_max").over(w).alias("prior_max"))
 
 
 def late_changes(
