@@ -238,3 +238,169 @@ def snapshot_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_only(df: DataFrame) -> DataFrame:
     return df.where(is_valid_op("op"))
+
+
+# Reference SQL for the jobs above, one statement per result.
+
+_SNAP_COLS = "cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid"
+
+MAPPED_CHANGES_SQL = """
+SELECT cafedivision, cafekey, CAST(cafeupdatedate AS DATE) AS cafeupdatedate, cafeshname, customerkey,
+       cafeid, caferegion, cafename, op
+FROM cafe_change_log
+"""
+
+NON_NULL_COLUMNS_SQL = "SELECT * EXCLUDE (legacy_flag) FROM cafe_change_log"
+
+BUSINESS_COLUMNS_SQL = f"SELECT {_SNAP_COLS}, cafeupdatedate, op FROM cafe_change_log"
+
+CONFORMED_CHANGES_SQL = f"""
+SELECT {_SNAP_COLS}, CAST(cafeupdatedate AS DATE) AS cafeupdatedate, op, change_seq FROM cafe_change_log
+"""
+
+CHANGE_DAYS_SQL = """
+SELECT change_seq, CAST(changed_at AS DATE) AS changed_on, CAST(cafeupdatedate AS DATE) AS cafeupdate_on
+FROM cafe_change_log
+"""
+
+STAMPED_SNAPSHOT_SQL = "SELECT *, DATE '2026-09-29' AS etltimestamp FROM cafe_snapshot"
+
+INITIAL_LOAD_SQL = "SELECT *, 'I' AS changeoperation FROM cafe_snapshot"
+
+UPDATE_ROWS_SQL = "SELECT * FROM cafe_change_log WHERE op = 'U'"
+
+SNAPSHOT_WITH_INSERTS_SQL = f"""
+SELECT * FROM cafe_snapshot
+UNION
+SELECT {_SNAP_COLS}, CAST(cafeupdatedate AS DATE) FROM cafe_change_log WHERE op = 'I'
+"""
+
+SNAPSHOT_WITHOUT_DELETED_SQL = """
+SELECT * FROM cafe_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM cafe_change_log c WHERE c.op = 'D' AND c.cafekey = s.cafekey)
+"""
+
+SNAPSHOT_WITH_UPDATES_SQL = """
+WITH u AS (SELECT * FROM cafe_change_log WHERE op = 'U'), p AS (
+  SELECT cafekey,
+    arg_max(customerkey, batch_no) FILTER (WHERE customerkey IS NOT NULL) AS customerkey,
+    arg_max(cafename, batch_no) FILTER (WHERE cafename IS NOT NULL) AS cafename,
+    arg_max(cafedivision, batch_no) FILTER (WHERE cafedivision IS NOT NULL) AS cafedivision,
+    arg_max(caferegion, batch_no) FILTER (WHERE caferegion IS NOT NULL) AS caferegion,
+    arg_max(cafeshname, batch_no) FILTER (WHERE cafeshname IS NOT NULL) AS cafeshname,
+    arg_max(cafeid, batch_no) FILTER (WHERE cafeid IS NOT NULL) AS cafeid,
+    arg_max(CAST(cafeupdatedate AS DATE), batch_no) FILTER (WHERE cafeupdatedate IS NOT NULL) AS cafeupdatedate
+  FROM u GROUP BY cafekey
+)
+SELECT s.cafekey, COALESCE(p.customerkey, s.customerkey) AS customerkey, COALESCE(p.cafename, s.cafename) AS cafename,
+       COALESCE(p.cafedivision, s.cafedivision) AS cafedivision, COALESCE(p.caferegion, s.caferegion) AS caferegion,
+       COALESCE(p.cafeshname, s.cafeshname) AS cafeshname, COALESCE(p.cafeid, s.cafeid) AS cafeid,
+       COALESCE(p.cafeupdatedate, s.cafeupdatedate) AS cafeupdatedate
+FROM cafe_snapshot s LEFT JOIN p ON s.cafekey = p.cafekey
+"""
+
+DISTINCT_SNAPSHOT_SQL = "SELECT DISTINCT * FROM cafe_snapshot"
+
+DELETED_KEY_ROWS_SQL = """
+SELECT * FROM cafe_snapshot WHERE cafekey IN (SELECT cafekey FROM cafe_change_log WHERE op = 'D')
+"""
+
+HOT_CUSTOMER_ROWS_SQL = "SELECT * FROM cafe_snapshot WHERE customerkey = 1000007"
+
+TABLE_COUNTS_SQL = """
+SELECT 'cafe_change_log' AS table_name, COUNT(*) AS n_rows FROM cafe_change_log
+UNION ALL SELECT 'cafe_snapshot', COUNT(*) FROM cafe_snapshot
+"""
+
+FIRST_TWENTY_SQL = """
+SELECT * FROM cafe_snapshot
+ORDER BY cafekey NULLS FIRST, customerkey NULLS FIRST, cafename NULLS FIRST, cafedivision NULLS FIRST,
+         caferegion NULLS FIRST, cafeshname NULLS FIRST, cafeid NULLS FIRST, cafeupdatedate NULLS FIRST
+LIMIT 20
+"""
+
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM cafe_change_log"
+
+BAD_CHANGES_SQL = """
+SELECT change_seq, batch_no, cafekey, op, CASE WHEN op IS NULL THEN 'null_op' ELSE 'unknown_op' END AS reason
+FROM cafe_change_log WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')
+"""
+
+VOLUME_BY_BATCH_SQL = """
+SELECT batch_no, CASE WHEN op IN ('I', 'U', 'D') THEN op ELSE 'other' END AS op_class,
+       COUNT(*) AS n_rows, COUNT(DISTINCT change_seq) AS n_changes, COUNT(DISTINCT cafekey) AS n_keys
+FROM cafe_change_log GROUP BY 1, 2
+"""
+
+CHANGES_BY_CUSTOMER_SQL = """
+SELECT customerkey, COUNT(DISTINCT change_seq) AS n_changes, COUNT(DISTINCT cafekey) AS n_cafes,
+       COUNT(DISTINCT change_seq) / (SELECT COUNT(DISTINCT change_seq) FROM cafe_change_log) AS share
+FROM cafe_change_log GROUP BY customerkey
+"""
+
+KEY_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT change_seq, batch_no, op, cafekey FROM cafe_change_log WHERE op IN ('I', 'U', 'D'))
+SELECT cafekey, list(op ORDER BY change_seq) AS ops, COUNT(*) AS n_changes, MIN(change_seq) AS first_seq,
+       MAX(change_seq) AS last_seq, COUNT(DISTINCT batch_no) AS batches
+FROM v GROUP BY cafekey
+"""
+
+LATEST_CHANGE_SQL = """
+SELECT DISTINCT c.* FROM cafe_change_log c
+JOIN (SELECT cafekey, MAX(change_seq) AS s FROM cafe_change_log WHERE op IN ('I', 'U', 'D') GROUP BY cafekey) m
+  ON c.cafekey = m.cafekey AND c.change_seq = m.s
+"""
+
+CONFLICTING_INSERTS_SQL = f"""
+WITH i AS (
+  SELECT DISTINCT change_seq, batch_no, {_SNAP_COLS}, CAST(cafeupdatedate AS DATE) AS cafeupdatedate
+  FROM cafe_change_log WHERE op = 'I'
+), k AS (SELECT cafekey, COUNT(*) AS snapshot_rows FROM cafe_snapshot GROUP BY cafekey)
+SELECT i.change_seq, i.batch_no, i.cafekey, k.snapshot_rows FROM i JOIN k ON i.cafekey = k.cafekey
+WHERE NOT EXISTS (
+  SELECT 1 FROM cafe_snapshot s WHERE s.cafekey = i.cafekey
+    AND s.customerkey IS NOT DISTINCT FROM i.customerkey AND s.cafename IS NOT DISTINCT FROM i.cafename
+    AND s.cafedivision IS NOT DISTINCT FROM i.cafedivision AND s.caferegion IS NOT DISTINCT FROM i.caferegion
+    AND s.cafeshname IS NOT DISTINCT FROM i.cafeshname AND s.cafeid IS NOT DISTINCT FROM i.cafeid
+    AND s.cafeupdatedate IS NOT DISTINCT FROM i.cafeupdatedate)
+"""
+
+ORPHAN_CHANGES_SQL = """
+SELECT DISTINCT change_seq, batch_no, cafekey, op FROM cafe_change_log c
+WHERE op IN ('U', 'D')
+  AND NOT EXISTS (SELECT 1 FROM cafe_snapshot s WHERE s.cafekey = c.cafekey)
+  AND NOT EXISTS (SELECT 1 FROM cafe_change_log i WHERE i.op = 'I' AND i.cafekey = c.cafekey)
+"""
+
+LATE_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT change_seq, cafekey, batch_no, changed_at FROM cafe_change_log WHERE op IN ('I', 'U', 'D'))
+SELECT a.change_seq, a.cafekey, a.batch_no, a.changed_at, MAX(b.change_seq) AS newer_seq
+FROM v a JOIN v b ON a.cafekey = b.cafekey AND b.batch_no < a.batch_no
+GROUP BY a.change_seq, a.cafekey, a.batch_no, a.changed_at
+HAVING MAX(b.change_seq) > a.change_seq
+"""
+
+STREAM_REJECTS_SQL = """
+WITH v AS (SELECT DISTINCT change_seq, batch_no, cafekey, op FROM cafe_change_log WHERE op IN ('I', 'U', 'D')),
+late AS (
+  SELECT a.change_seq, a.batch_no, a.cafekey, a.op, 'late' AS reason FROM v a
+  WHERE EXISTS (SELECT 1 FROM v b WHERE b.cafekey = a.cafekey AND b.batch_no < a.batch_no AND b.change_seq >= a.change_seq)
+), unknown AS (
+  SELECT DISTINCT change_seq, batch_no, cafekey, op, 'unknown_op' AS reason FROM cafe_change_log
+  WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')
+), refused AS (SELECT * FROM late UNION ALL SELECT * FROM unknown)
+SELECT change_seq, batch_no, cafekey, op, reason FROM (
+  SELECT *, row_number() OVER (PARTITION BY change_seq ORDER BY batch_no) AS rn FROM refused
+) WHERE rn = 1
+"""
+
+CAFES_PER_CUSTOMER_SQL = """
+SELECT customerkey, COUNT(DISTINCT cafekey) AS n_cafes, COUNT(*) AS n_rows FROM cafe_snapshot GROUP BY customerkey
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT cafekey, SUM(c) AS n_rows, COUNT(*) AS n_distinct FROM (
+  SELECT cafekey, COUNT(*) AS c FROM cafe_snapshot
+  GROUP BY cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, cafeupdatedate
+) GROUP BY cafekey HAVING SUM(c) > 1
+"""

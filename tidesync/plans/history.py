@@ -100,3 +100,71 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     cafe.change_log(spark, tables_dir).createOrReplaceTempView("cafe_refresh")
     spark.sql(INSERT_PHASE_SQL).createOrReplaceTempView("cafe")
     return spark.sql(DELETE_PHASE_SQL)
+
+
+# Commit-order merge in SQL: per key the last insert or delete decides the
+# base row, later updates patch it cell by cell.
+_ORDERED_MERGE_SQL = """
+WITH v AS (
+  SELECT DISTINCT change_seq, op, cafekey, customerkey, cafename, cafedivision, caferegion,
+         cafeshname, cafeid, CAST(cafeupdatedate AS DATE) AS cafeupdatedate
+  FROM cafe_change_log WHERE op IN ('I', 'U', 'D') {cutoff}
+), last_id AS (
+  SELECT cafekey, MAX(change_seq) AS s FROM v WHERE op IN ('I', 'D') GROUP BY cafekey
+), base AS (
+  SELECT * FROM (SELECT DISTINCT * FROM cafe_snapshot) s
+  WHERE NOT EXISTS (SELECT 1 FROM last_id l WHERE l.cafekey = s.cafekey)
+  UNION ALL
+  SELECT v.cafekey, v.customerkey, v.cafename, v.cafedivision, v.caferegion, v.cafeshname, v.cafeid, v.cafeupdatedate
+  FROM v JOIN last_id l ON v.cafekey = l.cafekey AND v.change_seq = l.s WHERE v.op = 'I'
+), u AS (
+  SELECT v.* FROM v LEFT JOIN last_id l ON v.cafekey = l.cafekey
+  WHERE v.op = 'U' AND (l.s IS NULL OR v.change_seq > l.s)
+), p AS (
+  SELECT cafekey,
+    arg_max(customerkey, change_seq) FILTER (WHERE customerkey IS NOT NULL) AS customerkey,
+    arg_max(cafename, change_seq) FILTER (WHERE cafename IS NOT NULL) AS cafename,
+    arg_max(cafedivision, change_seq) FILTER (WHERE cafedivision IS NOT NULL) AS cafedivision,
+    arg_max(caferegion, change_seq) FILTER (WHERE caferegion IS NOT NULL) AS caferegion,
+    arg_max(cafeshname, change_seq) FILTER (WHERE cafeshname IS NOT NULL) AS cafeshname,
+    arg_max(cafeid, change_seq) FILTER (WHERE cafeid IS NOT NULL) AS cafeid,
+    arg_max(cafeupdatedate, change_seq) FILTER (WHERE cafeupdatedate IS NOT NULL) AS cafeupdatedate
+  FROM u GROUP BY cafekey
+)
+SELECT b.cafekey, COALESCE(p.customerkey, b.customerkey) AS customerkey,
+       COALESCE(p.cafename, b.cafename) AS cafename, COALESCE(p.cafedivision, b.cafedivision) AS cafedivision,
+       COALESCE(p.caferegion, b.caferegion) AS caferegion, COALESCE(p.cafeshname, b.cafeshname) AS cafeshname,
+       COALESCE(p.cafeid, b.cafeid) AS cafeid, COALESCE(p.cafeupdatedate, b.cafeupdatedate) AS cafeupdatedate
+FROM base b LEFT JOIN p ON b.cafekey = p.cafekey
+"""
+ORDERED_MERGE_SQL = _ORDERED_MERGE_SQL.format(cutoff="")
+POINT_IN_TIME_SQL = _ORDERED_MERGE_SQL.format(cutoff=f"AND changed_at <= TIMESTAMP '{POINT_IN_TIME}'")
+
+# Insert and delete phases over the tables.
+INSERTED_THEN_DELETED_SQL = """
+WITH ins AS (
+  SELECT * FROM cafe_snapshot
+  UNION
+  SELECT cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, CAST(cafeupdatedate AS DATE)
+  FROM cafe_change_log WHERE op = 'I'
+)
+SELECT * FROM ins
+WHERE NOT EXISTS (SELECT 1 FROM cafe_change_log r WHERE r.op = 'D' AND r.cafekey = ins.cafekey)
+"""
+
+# Keys whose sets of distinct rows differ between the snapshot (new) and
+# the replica (old).
+SET_CHANGES_SQL = """
+WITH rows_ AS (
+  SELECT *, 1 AS in_new, 0 AS in_old FROM cafe_snapshot
+  UNION ALL SELECT *, 0, 1 FROM cafe_replica
+), per_row AS (
+  SELECT cafekey, MAX(in_new) AS n, MAX(in_old) AS o FROM rows_
+  GROUP BY cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, cafeupdatedate
+), per_key AS (
+  SELECT cafekey, MAX(n) AS has_new, MAX(o) AS has_old, MAX(CASE WHEN n <> o THEN 1 ELSE 0 END) AS differs
+  FROM per_row GROUP BY cafekey
+)
+SELECT cafekey, CASE WHEN has_old = 0 THEN 'I' WHEN has_new = 0 THEN 'D' ELSE 'U' END AS op
+FROM per_key WHERE differs = 1
+"""

@@ -98,3 +98,14 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = {t: cafe.read(spark, tables_dir, t) for t in EIGHT_TABLES}
     migrate(spark, sources, target)
     return migrate(spark, sources, target)
+
+
+# What each storage job reads back, stated over the source tables.
+CHANGE_LOG_ROWS_SQL = "SELECT * FROM cafe_change_log"
+SNAPSHOT_ROWS_SQL = "SELECT * FROM cafe_snapshot"
+REPLICA_ROWS_SQL = "SELECT * FROM cafe_replica"
+REGIONS_REPLACED_SQL = """
+SELECT * FROM cafe_snapshot WHERE caferegion IS NULL OR caferegion NOT IN ('NORTH', 'EAST')
+UNION ALL
+SELECT * FROM cafe_replica WHERE caferegion IN ('NORTH', 'EAST')
+"""
