@@ -99,3 +99,40 @@ def stream_fold(snapshot, changes, batch_of, seq_of, op_of, row_of):
         for k, s in seen.items():
             memory[k] = max(memory.get(k, s), s)
     return Counter(r for rows in state.values() for r in rows), rejected
+
+
+def history_fold(snapshot, changes, seq_of, op_of, row_of, time_of):
+    """Row versions under a commit-order fold: (row, valid_from, valid_to)."""
+    state = defaultdict(list)  # key -> list of [row, valid_from]
+    for r in dict.fromkeys(snapshot):
+        state[r[0]].append([r, None])
+    closed = []
+    seen = {}
+    for c in changes:
+        seen.setdefault(seq_of(c), c)
+    for s in sorted(seen):
+        c = seen[s]
+        op, row, t = op_of(c), row_of(c), time_of(c)
+        if op not in VALID:
+            continue
+        k = row[0]
+        cur = state[k]
+        if op == "D":
+            closed += [(r, f, t) for r, f in cur]
+            state[k] = []
+        elif op == "I":
+            keep = next((v for v in cur if v[0] == row), None)
+            closed += [(r, f, t) for v in cur if v is not keep for r, f in [v]]
+            state[k] = [keep] if keep is not None else [[row, t]]
+        else:
+            nxt = []
+            for r, f in cur:
+                p = _patch(r, row)
+                if p == r:
+                    nxt.append([r, f])
+                else:
+                    closed.append((r, f, t))
+                    nxt.append([p, t])
+            state[k] = nxt
+    out = closed + [(r, f, None) for rows in state.values() for r, f in rows]
+    return Counter(out)

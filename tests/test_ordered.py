@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import bag, changes, table
-from models import ordered_fold, stream_fold
+from models import history_fold, ordered_fold, stream_fold
 from tidesync.operators import ordered
 
 KEYS = ["k"]
@@ -80,3 +81,21 @@ def test_replica_stream_equals_fold_and_survives_restart(spark, work, seed):
     assert bag(job.replica()) == expected
     got = {(r.seq, r.reason) for r in job.rejected().collect()}
     assert got == set(rejected)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_row_versions_equal_fold(spark, seed):
+    from tidesync.operators.history import row_versions
+
+    snap, feed, _ = _random(seed)
+    # Inserts that repeat a current row must continue it, not reopen it.
+    feed = feed + [("I", feed[0][1], feed[0][2], feed[0][3]), ("I", feed[0][1], feed[0][2], feed[0][3])]
+    chg = changes(spark, feed)
+    stamps = {r.seq: r.changed_at for r in chg.collect()}
+    expected = history_fold(
+        snap, list(enumerate(feed, 1)), lambda c: c[0], lambda c: c[1][0], lambda c: tuple(c[1][1:]), lambda c: stamps[c[0]]
+    )
+    out = row_versions(table(spark, snap), chg, "k", "seq", "changed_at")
+    got = bag(out.select(F.struct("k", "a", "b"), "valid_from", "valid_to"))
+    assert got == {(tuple(r), f, t): n for (r, f, t), n in expected.items()}
+    assert out.where("is_current <> (valid_to IS NULL)").count() == 0

@@ -69,6 +69,14 @@ def merge_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff.select(*cafe.KEYS, F.col("n_left").alias("phased_rows"), F.col("n_right").alias("ordered_rows"))
 
 
+def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every cafe row with the commit times it was current."""
+    from tidesync.operators.history import row_versions
+
+    snap, changes = _inputs(spark, tables_dir)
+    return row_versions(snap, changes, "cafekey", cafe.SEQ, "changed_at", cafe.OP)
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A change feed between two copies: new is the snapshot, old the replica."""
     return compare.set_changes(cafe.snapshot(spark, tables_dir), cafe.replica(spark, tables_dir), cafe.KEYS)
