@@ -315,3 +315,75 @@ def replay_phased(
     ).drop(_ORIGIN).dropDuplicates()
     last_updates = all_updates.where(F.col(batch) == F.lit(last_batch))
     return patch(before_last, last_updates.select(*cols), keys).select(*cols)
+
+
+_HAS_D = "__has_delete"
+_HAS_U = "__has_update"
+
+
+def batch_key_summary(
+    changes: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    batch: str = "batch_no",
+    op: str = "op",
+    seq: str | None = None,
+) -> DataFrame:
+    """One row per batch and key named by a valid change of that batch.
+
+    Carries whether the key has a delete and, when it has an update, the
+    update's cells (``__u_<column>``).  Built in one aggregate over the
+    whole feed, it lets each batch merge join a small pre-grouped table
+    instead of re-aggregating its changes.  The batch must hold at most one
+    update per key (copies with equal ``seq`` are one update).
+    """
+    valid = changes.where(is_valid_op(op))
+    is_u = F.col(op) == "U"
+    order = F.col(seq) if seq else F.lit(1)
+    return valid.groupBy(batch, *keys).agg(
+        F.max((F.col(op) == "D").cast("int")).cast("boolean").alias(_HAS_D),
+        F.max(is_u.cast("int")).cast("boolean").alias(_HAS_U),
+        *[F.max_by(F.col(c), F.when(is_u, order)).alias(_U + c) for c in columns],
+    )
+
+
+def merge_batch_touched(
+    table: DataFrame,
+    inserts: DataFrame,
+    summary: DataFrame,
+    previous_summary: DataFrame,
+    keys: Sequence[str],
+    counts: PhaseCounts | None = None,
+    broadcast: bool = True,
+) -> DataFrame:
+    """One phased batch for a table that is distinct except where the
+    previous batch's updates made rows equal.
+
+    ``summary`` is the batch's :func:`batch_key_summary`; ``previous_summary``
+    the previous batch's.  Rows of keys named in neither pass through an
+    anti join and are written as they are; only the rows of touched keys and
+    the batch's inserts are shuffled for the distinct.  With ``broadcast``
+    the key tables (whose size the caller has measured) are broadcast, so
+    the untouched bulk of the table is never shuffled.
+    """
+    cols = table.columns
+    payload = [c for c in cols if c not in keys]
+    touched_keys = summary.select(*keys).unionByName(
+        previous_summary.where(F.col(_HAS_U)).select(*keys)
+    )
+    info = summary.select(*keys, _HAS_D, *[_U + c for c in payload])
+    if broadcast:
+        touched_keys, info = F.broadcast(touched_keys), F.broadcast(info)
+    clean_rows = Observation("clean") if counts is not None else None
+    clean = _count(table.join(touched_keys, list(keys), "left_anti"), clean_rows)
+    touched = _count(table.join(touched_keys, list(keys), "left_semi"), counts and counts.before)
+    distinct = _count(touched.unionByName(inserts.select(*cols)).dropDuplicates(), counts and counts.after_insert)
+    joined = distinct.join(info, list(keys), "left")
+    kept = _count(joined.where(~F.coalesce(F.col(_HAS_D), F.lit(False))), counts and counts.after_delete)
+    types = {f.name: f.dataType for f in table.schema.fields}
+    patched = kept.select(
+        *[_keep_old(F.col(_U + c), F.col(c), types[c]).alias(c) if c in payload else F.col(c) for c in cols]
+    )
+    if counts is not None:
+        counts.offset = clean_rows
+    return clean.unionByName(_count(patched, counts and counts.after_update))

@@ -14,11 +14,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.functions.changes import is_valid_op
-from tidesync.operators.phased import PhaseCounts, check_batch, filter_op, merge_batch
+from tidesync.operators.phased import (
+    PhaseCounts,
+    batch_key_summary,
+    check_batch,
+    merge_batch,
+    merge_batch_touched,
+)
 from tidesync.sinks.parquet import publish_version
 from tidesync.sources import fs
 from tidesync.sources.parquet import complete_versions, read_table, read_versioned, version_name
@@ -43,11 +48,6 @@ def stage_batches(changes: DataFrame, path: str, batch: str = "batch_no") -> Non
 BROADCAST_KEYS = 2_000_000
 
 
-def touched_keys(changes: DataFrame, keys: Sequence[str], op: str = "op") -> DataFrame:
-    """Keys that a batch's valid changes name."""
-    return changes.where(is_valid_op(op)).select(*keys).distinct()
-
-
 def apply_batches(
     spark: SparkSession,
     root: str,
@@ -59,25 +59,26 @@ def apply_batches(
     on_published: Callable[[int, DataFrame], None] | None = None,
     batches: Sequence[int] | None = None,
     seq: str | None = None,
+    work: str | None = None,
 ) -> list[int]:
     """Merge every staged batch not yet published into the snapshot at ``root``.
 
     ``base`` is the table before the first batch, used while ``root`` holds
     no complete version.  ``changes`` holds change rows conformed to
-    ``base``'s columns plus the change code and ``batch``; read from a folder
-    partitioned by ``batch`` (see :func:`stage_batches`), each merge reads
-    only its own batch's files; it must also hold the batch of the newest
-    published version when there is one.  The whole feed is validated before
-    anything is written: a batch with two updates for one key or a change
-    with a null key stops the run.  With ``seq``, redelivered copies of one
-    change count as that one change.
+    ``base``'s columns plus the change code and ``batch``; it must also hold
+    the batch of the newest published version when there is one.  The whole
+    feed is validated before anything is written: a batch with two updates
+    for one key or a change with a null key stops the run.  With ``seq``,
+    redelivered copies of one change count as that one change.
 
     Only the first merge from ``base`` shuffles the whole table.  A version
     this function published is distinct except where the previous batch's
     updates made rows equal, so later merges shuffle just the rows of keys
     named by the current or the previous batch; the other rows pass through
-    an anti join against that key list, broadcast when the batch's measured
-    key count is small enough.  Returns the batches applied by this call.
+    an anti join against that key list.  The per-batch key tables are built
+    in one pass over the feed (written below ``work``, by default next to
+    ``root``) and broadcast when their measured size allows.  Returns the
+    batches applied by this call.
     """
     if batches is None:
         batches = sorted(r[0] for r in changes.select(batch).distinct().collect())
@@ -89,13 +90,17 @@ def apply_batches(
     check_batch(changes.where(F.col(batch).isin(pending)), keys, batch, op, seq)
     current = versions[-1] if versions else None
     wanted = pending + ([current] if current is not None else [])
-    key_counts = {
-        r[0]: r[1]
-        for r in changes.where(F.col(batch).isin(wanted) & is_valid_op(op))
-        .groupBy(batch)
-        .agg(F.countDistinct(*keys))
-        .collect()
-    }
+    payload = [c for c in base.columns if c not in keys]
+    summary_path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}"
+    (
+        batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
+        .repartition(batch)
+        .write.mode("overwrite")
+        .partitionBy(batch)
+        .parquet(summary_path)
+    )
+    summaries = spark.read.parquet(summary_path)
+    key_counts = {r[0]: r[1] for r in summaries.groupBy(batch).count().collect()}
     schema = base.schema
     applied = []
     # The previous batch's updates must be known to merge only touched keys;
@@ -103,20 +108,21 @@ def apply_batches(
     prev_known = current is not None and current in key_counts
     for b in pending:
         table = read_table(spark, f"{root}/{version_name(current)}", schema) if current is not None else base
-        batch_changes = changes.where(F.col(batch) == b)
         counts = PhaseCounts()
         if not prev_known:
-            merged = merge_batch(table, batch_changes, keys, op, counts, seq)
+            merged = merge_batch(table, changes.where(F.col(batch) == b), keys, op, counts, seq)
         else:
-            prev_updates = filter_op(changes.where(F.col(batch) == current), "U", op).select(*keys)
-            dirty = touched_keys(batch_changes, keys, op).unionByName(prev_updates).distinct()
-            if key_counts.get(b, 0) + key_counts.get(current, 0) <= BROADCAST_KEYS:
-                dirty = F.broadcast(dirty)
-            clean_rows = Observation("clean")
-            clean = table.join(dirty, list(keys), "left_anti").observe(clean_rows, F.count(F.lit(1)).alias("n"))
-            touched = table.join(dirty, list(keys), "left_semi")
-            merged = clean.unionByName(merge_batch(touched, batch_changes, keys, op, counts, seq))
-            counts.offset = clean_rows
+            small = key_counts.get(b, 0) + key_counts.get(current, 0) <= BROADCAST_KEYS
+            inserts = changes.where((F.col(batch) == b) & (F.col(op) == "I"))
+            merged = merge_batch_touched(
+                table,
+                inserts,
+                summaries.where(F.col(batch) == b).drop(batch),
+                summaries.where(F.col(batch) == current).drop(batch),
+                keys,
+                counts,
+                broadcast=small,
+            )
         if publish_version(spark, merged, root, b):
             rows = [{"batch_no": b, "phase": p, "n_rows": n} for p, n in counts.rows()]
             _write_text(spark, f"{root}/_audit/{version_name(b)}.json", "\n".join(json.dumps(r) for r in rows))
