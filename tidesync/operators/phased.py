@@ -165,24 +165,49 @@ def duplicate_updates(
     )
 
 
-def check_batch(
+def batch_stats(
     changes: DataFrame,
     keys: Sequence[str],
     batch: str | None = None,
     op: str = "op",
     seq: str | None = None,
-) -> None:
-    """Raise ``ValueError`` when a batch holds two updates for a key or a
-    change with a null key."""
-    dups = duplicate_updates(changes, keys, batch, op, seq).limit(5).collect()
-    if dups:
-        raise ValueError(f"batch holds several updates for one key, e.g. {dups}")
+) -> DataFrame:
+    """Per batch: keys named by valid changes, the most updates any key has,
+    and the number of changes with a null key; one aggregate pass."""
+    valid = changes.where(is_valid_op(op))
+    group = [batch] if batch else []
+    is_u = F.col(op) == "U"
+    n_u = F.countDistinct(F.when(is_u, F.col(seq))) if seq else F.count(F.when(is_u, 1))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    bad = changes.where(is_valid_op(op) & null_key).limit(1).collect()
-    if bad:
-        raise ValueError(f"change with a null key: {bad[0]}")
+    per_key = valid.groupBy(*group, *keys).agg(n_u.alias("__n_u"), F.max(null_key.cast("int")).alias("__null"))
+    return per_key.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.max("__n_u").alias("max_updates"),
+        F.sum("__null").alias("null_keys"),
+    )
+
+
+def check_batch(
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: str | None = None,
+    op: str = "op",
+    seq: str | None = None,
+) -> dict:
+    """Raise ``ValueError`` when a batch holds two updates for a key or a
+    change with a null key.  Returns the number of keys each batch names
+    (``{batch: n}``, or ``{None: n}`` without ``batch``), a measured bound
+    for broadcasting its key tables."""
+    rows = batch_stats(changes, keys, batch, op, seq).collect()
+    for r in rows:
+        if r["max_updates"] and r["max_updates"] > 1:
+            dups = duplicate_updates(changes, keys, batch, op, seq).limit(5).collect()
+            raise ValueError(f"batch holds several updates for one key, e.g. {dups}")
+        if r["null_keys"]:
+            raise ValueError(f"change with a null key in batch {r[batch] if batch else ''}")
+    return {(r[batch] if batch else None): r["n_keys"] for r in rows}
 
 
 class PhaseCounts:

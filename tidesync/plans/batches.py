@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.operators.phased import (
@@ -56,29 +56,35 @@ def apply_batches(
     keys: Sequence[str],
     batch: str = "batch_no",
     op: str = "op",
-    on_published: Callable[[int, DataFrame], None] | None = None,
+    on_published: Callable[[int, int, list], None] | None = None,
     batches: Sequence[int] | None = None,
     seq: str | None = None,
     work: str | None = None,
+    watch: Column | None = None,
 ) -> list[int]:
     """Merge every staged batch not yet published into the snapshot at ``root``.
 
     ``base`` is the table before the first batch, used while ``root`` holds
     no complete version.  ``changes`` holds change rows conformed to
     ``base``'s columns plus the change code and ``batch``; it must also hold
-    the batch of the newest published version when there is one.  The whole
-    feed is validated before anything is written: a batch with two updates
-    for one key or a change with a null key stops the run.  With ``seq``,
-    redelivered copies of one change count as that one change.
+    the batch of the newest published version when there is one.  The
+    pending batches are validated in one aggregate before anything is
+    written: a batch with two updates for one key or a change with a null
+    key stops the run.  With ``seq``, redelivered copies of one change count
+    as that one change.
 
     Only the first merge from ``base`` shuffles the whole table.  A version
     this function published is distinct except where the previous batch's
     updates made rows equal, so later merges shuffle just the rows of keys
     named by the current or the previous batch; the other rows pass through
-    an anti join against that key list.  The per-batch key tables are built
-    in one pass over the feed (written below ``work``, by default next to
-    ``root``) and broadcast when their measured size allows.  Returns the
-    batches applied by this call.
+    an anti join against that key list, broadcast when the batch's measured
+    key count allows.  When several batches are pending, the per-batch key
+    tables are built in one pass over the feed (written below ``work``, by
+    default next to ``root``).
+
+    After each publish ``on_published(batch, n_rows, watched)`` receives the
+    version's row count and its rows matching ``watch``, both observed while
+    writing.  Returns the batches applied by this call.
     """
     if batches is None:
         batches = sorted(r[0] for r in changes.select(batch).distinct().collect())
@@ -87,20 +93,15 @@ def apply_batches(
     pending = [b for b in batches if b not in done]
     if not pending:
         return []
-    check_batch(changes.where(F.col(batch).isin(pending)), keys, batch, op, seq)
     current = versions[-1] if versions else None
     wanted = pending + ([current] if current is not None else [])
+    key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq)
     payload = [c for c in base.columns if c not in keys]
-    summary_path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}"
-    (
-        batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
-        .repartition(batch)
-        .write.mode("overwrite")
-        .partitionBy(batch)
-        .parquet(summary_path)
-    )
-    summaries = spark.read.parquet(summary_path)
-    key_counts = {r[0]: r[1] for r in summaries.groupBy(batch).count().collect()}
+    summaries = batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
+    if len(pending) > 1:
+        path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}"
+        summaries.repartition(batch).write.mode("overwrite").partitionBy(batch).parquet(path)
+        summaries = spark.read.parquet(path)
     schema = base.schema
     applied = []
     # The previous batch's updates must be known to merge only touched keys;
@@ -113,23 +114,25 @@ def apply_batches(
             merged = merge_batch(table, changes.where(F.col(batch) == b), keys, op, counts, seq)
         else:
             small = key_counts.get(b, 0) + key_counts.get(current, 0) <= BROADCAST_KEYS
-            inserts = changes.where((F.col(batch) == b) & (F.col(op) == "I"))
             merged = merge_batch_touched(
                 table,
-                inserts,
+                changes.where((F.col(batch) == b) & (F.col(op) == "I")),
                 summaries.where(F.col(batch) == b).drop(batch),
                 summaries.where(F.col(batch) == current).drop(batch),
                 keys,
                 counts,
                 broadcast=small,
             )
+        seen = Observation("watched")
+        if watch is not None:
+            merged = merged.observe(seen, F.collect_list(F.when(watch, F.struct(*schema.names))).alias("rows"))
         if publish_version(spark, merged, root, b):
             rows = [{"batch_no": b, "phase": p, "n_rows": n} for p, n in counts.rows()]
             _write_text(spark, f"{root}/_audit/{version_name(b)}.json", "\n".join(json.dumps(r) for r in rows))
             applied.append(b)
+            if on_published is not None:
+                on_published(b, rows[-1]["n_rows"], seen.get["rows"] if watch is not None else [])
         current, prev_known = b, True
-        if on_published is not None:
-            on_published(b, read_table(spark, f"{root}/{version_name(b)}", schema))
     return applied
 
 
