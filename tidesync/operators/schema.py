@@ -80,7 +80,7 @@ def resolve_choice(
             for name, prefix, typ in choices
         ]
     )
-    out = F.when(value.isNotNull() & (tag != F.lit("NULL")), struct).alias(target)
+    out = F.when(value.isNotNull() & ~F.is_variant_null(value), struct).alias(target)
     return df.select(*[F.col(resolve(df, k)) for k in keep], out)
 
 

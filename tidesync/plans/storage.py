@@ -9,8 +9,8 @@ from tidesync.plans import cafe
 from tidesync.plans.audit import EIGHT_TABLES
 from tidesync.session import new_run_dir
 from tidesync.sinks import parquet as sink
-from tidesync.sources import catalog, fs
-from tidesync.sources.parquet import MARKER, read_table, read_versioned, version_name
+from tidesync.sources import catalog
+from tidesync.sources.parquet import read_table, read_versioned, version_name
 
 
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,9 +29,11 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = f"{new_run_dir(spark, 'scan_parquet')}/snapshot"
     sink.publish_version(spark, cafe.snapshot(spark, tables_dir), root, 1)
-    cafe.replica(spark, tables_dir).write.parquet(f"{root}/{version_name(2)}")
-    jfs, p = fs._fs_and_path(spark, f"{root}/{version_name(2)}/{MARKER}")
-    jfs.delete(p, False)
+    (
+        cafe.replica(spark, tables_dir)
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .parquet(f"{root}/{version_name(2)}")
+    )
     return read_versioned(spark, root, cafe.SNAPSHOT_SCHEMA)
 
 
