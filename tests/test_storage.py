@@ -75,7 +75,8 @@ def test_migration_rerun_replaces_copies(spark, work, sf001):
     first = bag(storage.migrate(spark, sources, f"{work}/target"))
     second = bag(storage.migrate(spark, sources, f"{work}/target"))
     assert first == second
-    assert spark.read.parquet(f"{work}/target/cafe_snapshot").count() == sources["cafe_snapshot"].count()
+    copy = read_versioned(spark, f"{work}/target/cafe_snapshot")
+    assert bag(copy) == bag(sources["cafe_snapshot"])
 
 
 def test_incremental_scan_reads_only_new_files(spark, work):

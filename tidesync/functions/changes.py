@@ -50,3 +50,9 @@ def ntz_as_instant(ts: Column | str) -> Column:
 def instant_as_ntz(ts: Column | str) -> Column:
     """Inverse of :func:`ntz_as_instant`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the whole hour holding a zone-less timestamp, still zone-less."""
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, _c(ts)), epoch)

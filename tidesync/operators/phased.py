@@ -244,15 +244,15 @@ def merge_batch(
 ) -> DataFrame:
     """Apply one batch with the three phases; output in the table's columns.
 
-    The union is shuffled once on the key.  The distinct (grouping on all
-    columns) and both joins are satisfied by that partitioning, so the large
-    side moves across the network only once; the change side is small and
-    adaptive execution broadcasts it when its measured size allows.
+    The distinct hashes whole rows, so a key holding a large share of the
+    table still spreads over many tasks; the joins on the key that follow
+    are left to adaptive execution, which broadcasts the small change side
+    when its measured size allows and splits skewed partitions otherwise.
     """
     valid = changes.where(is_valid_op(op))
     inserts = filter_op(valid, "I", op).select(*table.columns)
     unioned = _count(table, counts and counts.before).unionByName(inserts)
-    distinct = unioned.repartition(*keys).dropDuplicates()
+    distinct = unioned.dropDuplicates()
     kept = _count(distinct, counts and counts.after_insert).join(
         delete_keys(valid, keys, op), list(keys), "left_anti"
     )

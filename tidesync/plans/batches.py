@@ -12,6 +12,7 @@ while the version is written (no extra pass) and kept next to it.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,8 +40,12 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def stage_batches(changes: DataFrame, path: str, batch: str = "batch_no") -> None:
-    """Write change rows partitioned by batch, so each merge reads one folder."""
-    changes.repartition(batch).write.mode("overwrite").partitionBy(batch).parquet(path)
+    """Write change rows partitioned by batch, so each merge reads one folder.
+
+    The rebalance hint clusters rows by batch for few files per folder, and
+    lets adaptive execution split a batch that is too large for one task.
+    """
+    changes.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
 
 
 # Largest number of keys a batch may touch for its key list to be broadcast
@@ -99,8 +104,8 @@ def apply_batches(
     payload = [c for c in base.columns if c not in keys]
     summaries = batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
     if len(pending) > 1:
-        path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}"
-        summaries.repartition(batch).write.mode("overwrite").partitionBy(batch).parquet(path)
+        path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}-{uuid.uuid4().hex[:8]}"
+        summaries.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
         summaries = spark.read.parquet(path)
     schema = base.schema
     applied = []

@@ -70,25 +70,34 @@ def copy_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     nested folder into one flat folder."""
     run = new_run_dir(spark, "copy_dataset")
     log = cafe.change_log(spark, tables_dir)
-    log.withColumn("__batch", F.col("batch_no")).write.partitionBy("__batch").parquet(f"{run}/nested")
+    log.withColumn("__batch", F.col("batch_no")).hint("rebalance", "__batch").write.partitionBy("__batch").parquet(
+        f"{run}/nested"
+    )
     sink.copy_dataset(spark, f"{run}/nested", f"{run}/flat", cafe.CHANGE_LOG_SCHEMA)
     return read_table(spark, f"{run}/flat", cafe.CHANGE_LOG_SCHEMA)
 
 
 def migrate(spark: SparkSession, sources: dict[str, DataFrame], target_root: str) -> DataFrame:
-    """Copy each table to ``target_root/<name>``, replacing an earlier copy,
-    and check each copy's row count against its source.
-
-    Counts are observed while writing, so each table is read once; the copy
-    is then counted from its files (a metadata read for Parquet).
+    """Copy each table to ``target_root/<name>`` and check each copy's row
+    count against its source.
+
+    Each copy is published as a new version of its table folder, so a rerun
+    replaces the copy for readers (who take the newest complete version)
+    instead of adding rows to it, and a failed rerun leaves the previous copy
+    readable.  Counts are observed while writing, so each table is read
+    once; the copy is then counted from its files.
     """
     from pyspark.sql import Observation
 
+    from tidesync.sources.parquet import latest_version
+
     rows = []
     for name, df in sources.items():
         obs = Observation(f"rows_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{target_root}/{name}")
-        written = spark.read.parquet(f"{target_root}/{name}").count()
+        root = f"{target_root}/{name}"
+        version = (latest_version(spark, root) or 0) + 1
+        sink.publish_version(spark, df.observe(obs, F.count(F.lit(1)).alias("n")), root, version)
+        written = read_versioned(spark, root).count()
         if written != obs.get["n"]:
             raise RuntimeError(f"copy of {name} has {written} rows, source {obs.get['n']}")
         rows.append((name, written))

@@ -91,4 +91,4 @@ def scan_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         feed = stream_parquet(spark, cafe.table_path(tables_dir, "cafe_change_log"), cafe.CHANGE_LOG_SCHEMA)
         feeds.incremental_scan(feed, f"{work}/landed", f"{work}/checkpoint")
-    return read_table(spark, f"{work}/landed", cafe.CHANGE_LOG_SCHEMA)
+    return read_table(spark, f"{work}/landed").drop("epoch")

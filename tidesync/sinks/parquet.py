@@ -4,12 +4,19 @@
 version folder, and readers switch to it only when Spark's commit marker is in
 place.  Overwriting the folder being read would delete the input files before
 the job has read them, and a failed overwrite would leave no readable table.
+
+Writes that must land exactly once (versions, per-batch and per-micro-batch
+folders) go to a fresh attempt folder below ``_attempts`` and are moved to
+their final name only when complete.  Nothing already written is deleted:
+a failed attempt stays where it is, under a name readers skip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
 from tidesync.sources import fs
 from tidesync.sources.parquet import MARKER, version_name
 
@@ -34,27 +41,30 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: int)
     """Write ``df`` as version ``version`` of the snapshot at ``root``.
 
     Returns False without writing when that version is already complete, so
-    a rerun after a failure never applies a batch twice.  An unfinished folder
-    from a failed attempt is replaced.
+    a rerun after a failure never applies a batch twice.
     """
-    target = f"{root}/{version_name(version)}"
-    if fs.exists(spark, f"{target}/{MARKER}"):
-        return False
-    df.write.mode("overwrite").parquet(target)
-    if not fs.exists(spark, f"{target}/{MARKER}"):
-        fs.touch(spark, f"{target}/{MARKER}")
-    return True
+    return write_once(spark, df, f"{root}/{version_name(version)}")
 
 
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete write is already there.
 
-    Returns False when skipped.  Files of an unfinished earlier attempt are
-    replaced, so a rerun lands every row exactly once.
+    The rows are written to a fresh attempt folder next to ``path`` and moved
+    to ``path`` once Spark has committed them, so ``path`` only ever holds a
+    whole result and a rerun lands every row exactly once.  Returns False
+    when skipped.
     """
     if fs.exists(spark, f"{path}/{MARKER}"):
         return False
-    df.write.mode("overwrite").parquet(path)
+    if fs.exists(spark, path):
+        raise RuntimeError(f"{path} exists without a commit marker; it was not written by write_once")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    if not fs.exists(spark, f"{attempt}/{MARKER}"):
+        fs.touch(spark, f"{attempt}/{MARKER}")
+    if not fs.rename(spark, attempt, path):
+        raise RuntimeError(f"could not move {attempt} to {path}")
     return True
 
 

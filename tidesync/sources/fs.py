@@ -54,3 +54,13 @@ def touch(spark: SparkSession, path: str) -> None:
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.setTimes(p, millis, -1)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (a metadata operation on HDFS and local disks)."""
+    jfs, p = _fs_and_path(spark, src)
+    _, q = _fs_and_path(spark, dst)
+    parent = q.getParent()
+    if parent is not None and not jfs.exists(parent):
+        jfs.mkdirs(parent)
+    return bool(jfs.rename(p, q))

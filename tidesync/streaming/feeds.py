@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidesync.sinks.parquet import publish_version
+from tidesync.functions.changes import hour_start
+from tidesync.sinks.parquet import publish_version, write_once, write_once
 from tidesync.sources.parquet import complete_versions, read_table, version_name
 from tidesync.streaming.files import run_available
 
@@ -78,6 +79,13 @@ class HourlyCounts:
         version = epoch_id + 1
         if version in complete_versions(self.spark, self.mark_root):
             return
+        rows = rows.persist()
+        try:
+            self._apply(rows, epoch_id, version)
+        finally:
+            rows.unpersist()
+
+    def _apply(self, rows: DataFrame, epoch_id: int, version: int) -> None:
         open_hours, latest = self._state()
         latest_col = F.lit(latest).cast("timestamp_ntz")
         per_batch = rows.groupBy(self.batch).agg(F.max(self.time_col).alias("__bmax"))
@@ -89,7 +97,7 @@ class HourlyCounts:
         accepted = rows.join(F.broadcast(marks), self.batch).where(
             F.col("__wm").isNull() | (F.col(self.time_col) >= F.col("__wm"))
         )
-        new = accepted.groupBy(F.date_trunc("hour", self.time_col).alias("window_start"), self.seq).agg(
+        new = accepted.groupBy(hour_start(self.time_col).alias("window_start"), self.seq).agg(
             F.count(F.lit(1)).alias("n")
         )
         merged = open_hours.unionByName(new).groupBy("window_start", self.seq).agg(F.sum("n").cast("long").alias("n"))
@@ -98,7 +106,7 @@ class HourlyCounts:
         cut = self._lag(F.lit(latest).cast("timestamp_ntz"))
         ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
         finished = merged.where(ends <= cut) if latest is not None else merged.where(F.lit(False))
-        summarize(finished, self.seq).write.mode("overwrite").parquet(f"{self.done_root}/epoch={epoch_id}")
+        write_once(self.spark, summarize(finished, self.seq), f"{self.done_root}/epoch={epoch_id}")
         still_open = merged.where(~(ends <= cut)) if latest is not None else merged
         publish_version(self.spark, still_open, self.open_root, version)
         publish_version(
@@ -136,6 +144,6 @@ def incremental_scan(stream: DataFrame, path: str, checkpoint: str) -> None:
     """
 
     def land(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        write_once(df.sparkSession, df, f"{path}/epoch={epoch_id}")
 
     run_available(stream.writeStream.foreachBatch(land), checkpoint)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.operators import notices as nt
-from tidesync.sinks.parquet import publish_version
+from tidesync.sinks.parquet import publish_version, write_once, write_once
 from tidesync.sources import fs
 from tidesync.sources.parquet import complete_versions, read_table, version_name
 from tidesync.streaming.files import run_available
@@ -56,12 +56,14 @@ class QueueDrain:
             pending = pending.join(before.select("message_id"), "message_id", "left_anti")
         directory = self._directory()
         target = f"{self.handled_root}/epoch={epoch_id}"
-        nt.resolve_notices(pending, self.console, directory).write.mode("overwrite").parquet(target)
+        write_once(self.spark, nt.resolve_notices(pending, self.console, directory), target)
         resolved = self.spark.read.parquet(target)
         removed = resolved.where(F.col("outcome") == "removed").select(F.col("removed_hostname").alias("hostname"))
         kept, _ = nt.prune_directory(directory, removed)
-        resolved.where(F.col("outcome") != "removed").select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.rejects}/epoch={epoch_id}"
+        write_once(
+            self.spark,
+            resolved.where(F.col("outcome") != "removed").select(*OUTCOME_COLUMNS),
+            f"{self.rejects}/epoch={epoch_id}",
         )
         publish_version(self.spark, kept, self.directory_root, version)
 

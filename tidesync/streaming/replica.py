@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidesync.functions.changes import is_valid_op
 from tidesync.operators.feed import prior_batch_max
 from tidesync.operators.ordered import merge_ordered
-from tidesync.sinks.parquet import publish_version
+from tidesync.sinks.parquet import publish_version, write_once
 from tidesync.sources.parquet import complete_versions, read_table, version_name
 from tidesync.streaming.files import run_available
 
@@ -64,6 +64,13 @@ class ReplicaStream:
         version = epoch_id + 1
         if version in complete_versions(self.spark, self.replica_root):
             return
+        changes = changes.persist()
+        try:
+            self._apply(changes, epoch_id, version)
+        finally:
+            changes.unpersist()
+
+    def _apply(self, changes: DataFrame, epoch_id: int, version: int) -> None:
         replica, state = self._current()
         valid = changes.where(is_valid_op(self.op))
         within = prior_batch_max(valid, self.keys, self.seq, self.batch)
@@ -80,7 +87,7 @@ class ReplicaStream:
         unknown = changes.where(~is_valid_op(self.op)).select(
             self.seq, self.batch, *self.keys, self.op, F.lit("unknown_op").alias("reason")
         )
-        late.unionByName(unknown).write.mode("overwrite").parquet(f"{self.rejects}/epoch={epoch_id}")
+        write_once(self.spark, late.unionByName(unknown), f"{self.rejects}/epoch={epoch_id}")
 
         seen = valid.groupBy(*self.keys).agg(F.max(self.seq).alias("last_seq"))
         new_state = state.unionByName(seen).groupBy(*self.keys).agg(F.max("last_seq").alias("last_seq"))
