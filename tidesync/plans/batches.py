@@ -66,6 +66,7 @@ def apply_batches(
     seq: str | None = None,
     work: str | None = None,
     watch: Column | None = None,
+    key_counts: dict | None = None,
 ) -> list[int]:
     """Merge every staged batch not yet published into the snapshot at ``root``.
 
@@ -89,7 +90,9 @@ def apply_batches(
 
     After each publish ``on_published(batch, n_rows, watched)`` receives the
     version's row count and its rows matching ``watch``, both observed while
-    writing.  Returns the batches applied by this call.
+    writing.  ``key_counts`` (as returned by :func:`check_batch`) tells that
+    the batches were already validated, with their key counts.  Returns the
+    batches applied by this call.
     """
     if batches is None:
         batches = sorted(r[0] for r in changes.select(batch).distinct().collect())
@@ -100,7 +103,8 @@ def apply_batches(
         return []
     current = versions[-1] if versions else None
     wanted = pending + ([current] if current is not None else [])
-    key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq)
+    if key_counts is None or any(b not in key_counts for b in pending):
+        key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq)
     payload = [c for c in base.columns if c not in keys]
     summaries = batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
     if len(pending) > 1:
