@@ -372,11 +372,35 @@ def batch_key_summary(
     )
 
 
+def touched_key_summary(
+    summary: DataFrame, next_batch: DataFrame, keys: Sequence[str], batch: str = "batch_no"
+) -> DataFrame:
+    """Per batch, every key its merge must reshuffle, with the batch's own
+    delete flag and update cells.
+
+    That is the keys the batch names plus the keys the previous batch
+    updated (their rows may have become equal).  ``next_batch`` maps each
+    batch number (``batch``) to the one applied after it (``__next``); it
+    has one row per batch, so it is joined as a broadcast.
+    """
+    carried = (
+        summary.where(F.col(_HAS_U))
+        .join(F.broadcast(next_batch), batch)
+        .select(F.col("__next").alias(batch), *keys)
+    )
+    own = summary.withColumn("__own", F.lit(True))
+    payload = [c for c in summary.columns if c.startswith(_U)]
+    both = own.unionByName(carried, allowMissingColumns=True)
+    return both.groupBy(batch, *keys).agg(
+        F.coalesce(F.max(F.when(F.col("__own"), F.col(_HAS_D))), F.lit(False)).alias(_HAS_D),
+        *[F.max(F.col(c)).alias(c) for c in payload],
+    )
+
+
 def merge_batch_touched(
     table: DataFrame,
     inserts: DataFrame,
-    summary: DataFrame,
-    previous_summary: DataFrame,
+    touched: DataFrame,
     keys: Sequence[str],
     counts: PhaseCounts | None = None,
     broadcast: bool = True,
@@ -384,25 +408,22 @@ def merge_batch_touched(
     """One phased batch for a table that is distinct except where the
     previous batch's updates made rows equal.
 
-    ``summary`` is the batch's :func:`batch_key_summary`; ``previous_summary``
-    the previous batch's.  Rows of keys named in neither pass through an
-    anti join and are written as they are; only the rows of touched keys and
-    the batch's inserts are shuffled for the distinct.  With ``broadcast``
-    the key tables (whose size the caller has measured) are broadcast, so
-    the untouched bulk of the table is never shuffled.
+    ``touched`` is the batch's part of :func:`touched_key_summary`.  Rows of
+    keys not in it pass through an anti join and are written as they are;
+    only the rows of touched keys and the batch's inserts are shuffled for
+    the distinct.  With ``broadcast`` the key table (whose size the caller
+    has measured) is broadcast once and used by all three joins, so the
+    untouched bulk of the table is never shuffled.
     """
     cols = table.columns
     payload = [c for c in cols if c not in keys]
-    touched_keys = summary.select(*keys).unionByName(
-        previous_summary.where(F.col(_HAS_U)).select(*keys)
-    )
-    info = summary.select(*keys, _HAS_D, *[_U + c for c in payload])
+    info = touched.select(*keys, _HAS_D, *[_U + c for c in payload])
     if broadcast:
-        touched_keys, info = F.broadcast(touched_keys), F.broadcast(info)
+        info = F.broadcast(info)
     clean_rows = Observation("clean") if counts is not None else None
-    clean = _count(table.join(touched_keys, list(keys), "left_anti"), clean_rows)
-    touched = _count(table.join(touched_keys, list(keys), "left_semi"), counts and counts.before)
-    distinct = _count(touched.unionByName(inserts.select(*cols)).dropDuplicates(), counts and counts.after_insert)
+    clean = _count(table.join(info, list(keys), "left_anti"), clean_rows)
+    moved = _count(table.join(info, list(keys), "left_semi"), counts and counts.before)
+    distinct = _count(moved.unionByName(inserts.select(*cols)).dropDuplicates(), counts and counts.after_insert)
     joined = distinct.join(info, list(keys), "left")
     kept = _count(joined.where(~F.coalesce(F.col(_HAS_D), F.lit(False))), counts and counts.after_delete)
     types = {f.name: f.dataType for f in table.schema.fields}

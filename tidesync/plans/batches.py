@@ -24,6 +24,7 @@ from tidesync.operators.phased import (
     check_batch,
     merge_batch,
     merge_batch_touched,
+    touched_key_summary,
 )
 from tidesync.sinks.parquet import publish_version
 from tidesync.sources import fs
@@ -52,6 +53,14 @@ def stage_batches(changes: DataFrame, path: str, batch: str = "batch_no") -> Non
 # to every task (8 bytes per key: 16 MB); beyond it the merge shuffles.
 BROADCAST_KEYS = 2_000_000
 
+# Target size of one snapshot file; each version is written with about
+# (size of the previous version / this) files.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    return max(1, -(-fs.content_bytes(spark, path) // TARGET_FILE_BYTES))
+
 
 def apply_batches(
     spark: SparkSession,
@@ -106,7 +115,16 @@ def apply_batches(
     if key_counts is None or any(b not in key_counts for b in pending):
         key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq)
     payload = [c for c in base.columns if c not in keys]
-    summaries = batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq)
+    order = ([current] if current is not None else []) + list(pending)
+    next_batch = spark.createDataFrame(
+        list(zip(order[:-1], order[1:])), f"{batch} {changes.schema[batch].dataType.simpleString()}, __next long"
+    )
+    summaries = touched_key_summary(
+        batch_key_summary(changes.where(F.col(batch).isin(wanted)), keys, payload, batch, op, seq),
+        next_batch,
+        keys,
+        batch,
+    )
     if len(pending) > 1:
         path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}-{uuid.uuid4().hex[:8]}"
         summaries.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
@@ -127,11 +145,14 @@ def apply_batches(
                 table,
                 changes.where((F.col(batch) == b) & (F.col(op) == "I")),
                 summaries.where(F.col(batch) == b).drop(batch),
-                summaries.where(F.col(batch) == current).drop(batch),
                 keys,
                 counts,
                 broadcast=small,
             )
+            # Untouched rows keep the previous version's file split; without
+            # a cap every version would add the touched rows' files to it.
+            # Coalescing merges partitions without a shuffle.
+            merged = merged.coalesce(file_count(spark, f"{root}/{version_name(current)}"))
         seen = Observation("watched")
         if watch is not None:
             merged = merged.observe(seen, F.collect_list(F.when(watch, F.struct(*schema.names))).alias("rows"))
