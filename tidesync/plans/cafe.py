@@ -43,7 +43,7 @@ STAGE_MAPPING = [
     ("batch_no", "int"),
 ]
 
-# Keys the reference merge job prints after each phase.
+# Cafe keys whose rows the inspection and refresh reports show.
 PROBE_KEYS = [2642, 2645, 2647]
 
 # First refresh day; batch n is delivered at this instant plus n days.
