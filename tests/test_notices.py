@@ -147,3 +147,32 @@ def test_processing_log_lines(spark, data_dir):
         assert r.line.endswith(f" - {r.outcome} {r.message_id}")
         assert r.line.startswith(r.logged_at.strftime("%Y-%m-%d %H:%M:%S"))
     assert log.where(~F.col("line").contains(" - ")).count() == 0
+
+
+def test_queue_drain_over_micro_batches_equals_cleanup(spark, data_dir, work):
+    from tidesync.streaming.files import stream_parquet
+    from tidesync.streaming.queue import QueueDrain
+    from tidesync.plans.streams import QUEUE_SCHEMA
+
+    d = f"{data_dir}/sf0.01"
+
+    def t(name):
+        return spark.read.parquet(f"{d}/{name}.parquet")
+
+    queue = t("queue_messages")
+    bounds = queue.selectExpr("percentile_approx(received_at, array(0.33, 0.66))").first()[0]
+    parts = [
+        queue.where(queue.received_at < bounds[0]),
+        queue.where((queue.received_at >= bounds[0]) & (queue.received_at < bounds[1])),
+        queue.where(queue.received_at >= bounds[1]),
+    ]
+    job = QueueDrain(spark, f"{work}/drain", t("acked_messages"), t("console_output"), t("domain_computers"))
+    # Deliveries arrive in three files; the stream stops after the second
+    # and is restarted for the third.
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{work}/queue/part={i}")
+        if i >= 1:
+            job.run(stream_parquet(spark, f"{work}/queue", QUEUE_SCHEMA + ", part int", 1), f"{work}/ck")
+    got = sorted(tuple(r) for r in job.handled().collect())
+    expected = sorted(tuple(r) for r in cleanup.termination_cleanup(spark, d).collect())
+    assert got == expected
