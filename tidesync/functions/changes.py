@@ -36,22 +36,6 @@ def to_day(ts: Column | str) -> Column:
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
-def ntz_as_instant(ts: Column | str) -> Column:
-    """A zone-less timestamp as the instant with the same UTC wall clock.
-
-    Event-time operators (watermarks, time windows) need instants; reading
-    the wall clock as UTC keeps hour windows on whole hours of the written
-    time, whatever the session's zone.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _c(ts))
-    return F.timestamp_micros(micros)
-
-
-def instant_as_ntz(ts: Column | str) -> Column:
-    """Inverse of :func:`ntz_as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-
-
 def hour_start(ts: Column | str) -> Column:
     """Start of the whole hour holding a zone-less timestamp, still zone-less."""
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructType
 
 from tidesync.operators.columns import resolve
 
@@ -153,7 +153,3 @@ def stamp_load_date(
 def tag_operation(df: DataFrame, code: str = "I", column: str = "changeoperation") -> DataFrame:
     """Mark every row with one change code, e.g. to seed an initial load."""
     return df.withColumn(column, F.lit(code))
-
-
-def is_timestamp(dtype) -> bool:
-    return isinstance(dtype, (TimestampType, TimestampNTZType))

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.functions.changes import is_valid_op
 from tidesync.operators import feed as fd
 from tidesync.operators import layout, phased, schema
 from tidesync.plans import cafe
@@ -236,10 +235,6 @@ def snapshot_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def valid_only(df: DataFrame) -> DataFrame:
-    return df.where(is_valid_op("op"))
-
-
 # Reference SQL for the jobs above, one statement per result.
 
 _SNAP_COLS = "cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid"

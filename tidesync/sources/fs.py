@@ -30,32 +30,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
-    """Full paths of the data files below ``path`` (hidden files skipped)."""
-    fs, p = _fs_and_path(spark, path)
-    out: list[str] = []
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, recursive)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return out
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, replacing one that exists."""
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
 
 
-def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, millis, -1)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst`` (a metadata operation on HDFS and local disks)."""
     jfs, p = _fs_and_path(spark, src)
