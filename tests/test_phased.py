@@ -118,3 +118,16 @@ def test_merge_plan_stays_in_the_jvm(spark):
     snap = table(spark, [(1, "a", "b")])
     plan = phased.merge_batch(snap, changes(spark, [("U", 1, "x", None)]), KEYS)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "NestedLoop" not in plan
+
+
+def test_null_key_rules_for_deletes(spark):
+    snap = spark.createDataFrame([(1, "a", "b"), (None, "n", None)], "k bigint, a string, b string")
+    some_delete = changes(spark, [("D", 2, None, None)])
+    null_delete = changes(spark, [("D", None, None, None)])
+    assert bag(phased.apply_deletes(snap, some_delete, KEYS)) == {(1, "a", "b"): 1, (None, "n", None): 1}
+    assert bag(phased.apply_deletes(snap, null_delete, KEYS)) == {(1, "a", "b"): 1, (None, "n", None): 1}
+    # NOT IN semantics: any delete drops null-key rows, a null delete key empties the table.
+    assert bag(phased.apply_deletes(snap, some_delete, KEYS, null_keys="sql")) == {(1, "a", "b"): 1}
+    assert bag(phased.apply_deletes(snap, null_delete, KEYS, null_keys="sql")) == {}
+    no_delete = changes(spark, [("U", 1, "x", None)])
+    assert bag(phased.apply_deletes(snap, no_delete, KEYS, null_keys="sql")) == bag(snap)

@@ -49,14 +49,36 @@ def delete_keys(changes: DataFrame, keys: Sequence[str], op: str = "op") -> Data
 
 
 def apply_deletes(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], op: str = "op"
+    table: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    op: str = "op",
+    null_keys: str = "ignore",
 ) -> DataFrame:
     """Rows of ``table`` whose key has no delete (phase 2).
 
     A left anti join: it can run as a sort-merge join when neither side is
     small, unlike ``NOT IN``, which always broadcasts the subquery.
+
+    ``null_keys="ignore"`` lets a null key match nothing: a delete with a
+    null key removes no row and rows with a null key stay.  ``"sql"``
+    follows ``NOT IN`` for a single-column key instead: one delete with a
+    null key removes every row, and any delete removes the rows whose key
+    is null.  Rejecting null keys outright is :func:`check_batch`'s job.
     """
-    return table.join(delete_keys(changes, keys, op), list(keys), "left_anti")
+    kept = table.join(delete_keys(changes, keys, op), list(keys), "left_anti")
+    if null_keys == "ignore":
+        return kept
+    if null_keys != "sql" or len(keys) != 1:
+        raise ValueError("null_keys must be 'ignore', or 'sql' with a single-column key")
+    flags = filter_op(changes, "D", op).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(keys[0]).isNull(), 1)).alias("n_null")
+    ).first()
+    if flags["n_null"]:
+        return table.where(F.lit(False))
+    if flags["n"]:
+        return kept.where(F.col(keys[0]).isNotNull())
+    return kept
 
 
 def _keep_old(new, old, dtype):
