@@ -131,3 +131,18 @@ def test_null_key_rules_for_deletes(spark):
     assert bag(phased.apply_deletes(snap, null_delete, KEYS, null_keys="sql")) == {}
     no_delete = changes(spark, [("U", 1, "x", None)])
     assert bag(phased.apply_deletes(snap, no_delete, KEYS, null_keys="sql")) == bag(snap)
+
+
+def test_snapshot_at_batch_equals_published_version(spark, work, data_dir):
+    from tidesync.plans import cafe, history
+    from tidesync.plans.batches import apply_batches, stage_batches
+    from tidesync.sources.parquet import read_table, version_name
+
+    folder = f"{data_dir}/sf0.001"
+    snap = cafe.snapshot(spark, folder)
+    chg = cafe.conformed(cafe.change_log(spark, folder).where("batch_no <= 9"), snap)
+    stage_batches(chg, f"{work}/changes")
+    apply_batches(spark, f"{work}/snap", snap, spark.read.parquet(f"{work}/changes"), ["cafekey"], seq="change_seq")
+    for b in (4, 9):
+        published = read_table(spark, f"{work}/snap/{version_name(b)}")
+        assert bag(history.phased_snapshot_at_batch(spark, folder, b)) == bag(published)

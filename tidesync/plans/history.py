@@ -61,6 +61,22 @@ def phased_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phased.replay_phased(snap, changes, cafe.KEYS, cafe.BATCH, cafe.OP, seq=cafe.SEQ)
 
 
+AUDIT_BATCH = 45
+
+
+def phased_snapshot_at_batch(spark: SparkSession, tables_dir: str, batch_no: int = AUDIT_BATCH) -> DataFrame:
+    """The phased table as published after refresh batch ``batch_no``.
+
+    Computed in one pass from the snapshot and the batches up to
+    ``batch_no``, so one day's published state can be audited without
+    reading or replaying the versions written after it.
+    """
+    snap, changes = _inputs(spark, tables_dir)
+    upto = changes.where(F.col(cafe.BATCH) <= batch_no)
+    phased.check_batch(upto, cafe.KEYS, cafe.BATCH, cafe.OP, cafe.SEQ)
+    return phased.replay_phased(snap, upto, cafe.KEYS, cafe.BATCH, cafe.OP, seq=cafe.SEQ)
+
+
 def merge_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose rows differ between the phased and the commit-order merge."""
     diff = compare.key_differences(
