@@ -192,3 +192,22 @@ WITH rows_ AS (
 SELECT cafekey, CASE WHEN has_old = 0 THEN 'I' WHEN has_new = 0 THEN 'D' ELSE 'U' END AS op
 FROM per_key WHERE differs = 1
 """
+
+# Net change per key: the snapshot's distinct rows against the commit-order
+# result, for keys with a valid change.
+NET_CHANGES_SQL = f"""
+WITH after_rows AS ({ORDERED_MERGE_SQL}),
+sides AS (
+  SELECT DISTINCT *, 1 AS in_after, 0 AS in_before FROM after_rows
+  UNION ALL SELECT DISTINCT *, 0, 1 FROM cafe_snapshot
+), per_row AS (
+  SELECT cafekey, MAX(in_after) AS a, MAX(in_before) AS b FROM sides
+  GROUP BY cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, cafeupdatedate
+), per_key AS (
+  SELECT cafekey, MAX(a) AS has_after, MAX(b) AS has_before, MAX(CASE WHEN a <> b THEN 1 ELSE 0 END) AS differs
+  FROM per_row GROUP BY cafekey
+)
+SELECT cafekey, CASE WHEN has_before = 0 THEN 'I' WHEN has_after = 0 THEN 'D' ELSE 'U' END AS net_op
+FROM per_key
+WHERE differs = 1 AND cafekey IN (SELECT cafekey FROM cafe_change_log WHERE op IN ('I', 'U', 'D'))
+"""
