@@ -171,3 +171,26 @@ GROUP BY message_id
 COPIED_ROW_COUNTS_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows FROM {t}" for t in EIGHT_TABLES
 )
+
+# Columns of the eight tables, in stored order, for the null-count SQL.
+TABLE_COLUMNS = {
+    "cafe_change_log": ["change_seq", "batch_no", "changed_at", "op", "cafekey", "customerkey", "cafename",
+                        "cafedivision", "caferegion", "cafeshname", "cafeid", "cafeupdatedate", "attrs",
+                        "legacy_flag"],
+    "cafe_snapshot": ["cafekey", "customerkey", "cafename", "cafedivision", "caferegion", "cafeshname", "cafeid",
+                      "cafeupdatedate"],
+    "cafe_replica": ["cafekey", "customerkey", "cafename", "cafedivision", "caferegion", "cafeshname", "cafeid",
+                     "cafeupdatedate"],
+    "instances": ["instance_id", "platform", "state", "pool", "launched_at", "terminated_at"],
+    "domain_computers": ["hostname", "distinguished_name", "os_name", "created_at"],
+    "queue_messages": ["message_id", "receipt_handle", "body", "sent_at", "received_at", "receive_count"],
+    "acked_messages": ["message_id", "acked_at", "outcome"],
+    "console_output": ["instance_id", "output", "captured_at"],
+}
+
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"COUNT(*) AS n_rows FROM {t}"
+    for t, cols in TABLE_COLUMNS.items()
+    for c in cols
+)
