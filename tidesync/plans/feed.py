@@ -399,3 +399,18 @@ SELECT cafekey, SUM(c) AS n_rows, COUNT(*) AS n_distinct FROM (
   GROUP BY cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, cafeupdatedate
 ) GROUP BY cafekey HAVING SUM(c) > 1
 """
+
+# The seats attribute split by JSON type.
+SEATS_CHOICE_SQL = """
+SELECT change_seq,
+  CASE WHEN attrs IS NULL OR NOT json_valid(attrs) THEN NULL
+       WHEN json_type(attrs) <> 'OBJECT' THEN NULL
+       WHEN json_type(attrs, '$.seats') IS NULL OR json_type(attrs, '$.seats') = 'NULL' THEN NULL
+       ELSE struct_pack(
+         long := CASE WHEN json_type(attrs, '$.seats') IN ('BIGINT', 'UBIGINT')
+                      THEN CAST(json_extract(attrs, '$.seats') AS BIGINT) END,
+         string := CASE WHEN json_type(attrs, '$.seats') = 'VARCHAR'
+                        THEN json_extract_string(attrs, '$.seats') END)
+  END AS seats
+FROM cafe_change_log
+"""
