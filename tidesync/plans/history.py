@@ -211,3 +211,13 @@ SELECT cafekey, CASE WHEN has_before = 0 THEN 'I' WHEN has_after = 0 THEN 'D' EL
 FROM per_key
 WHERE differs = 1 AND cafekey IN (SELECT cafekey FROM cafe_change_log WHERE op IN ('I', 'U', 'D'))
 """
+
+# The streaming replica: the commit-order merge over the changes it accepts,
+# a change being refused when an earlier batch brought a valid change of its
+# key with a sequence number at least as high.
+STREAM_REPLICA_SQL = _ORDERED_MERGE_SQL.format(
+    cutoff="""AND NOT EXISTS (
+    SELECT 1 FROM cafe_change_log b
+    WHERE b.op IN ('I', 'U', 'D') AND b.cafekey = cafe_change_log.cafekey
+      AND b.batch_no < cafe_change_log.batch_no AND b.change_seq >= cafe_change_log.change_seq)"""
+)
