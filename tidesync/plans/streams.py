@@ -92,3 +92,20 @@ def scan_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
         feed = stream_parquet(spark, cafe.table_path(tables_dir, "cafe_change_log"), cafe.CHANGE_LOG_SCHEMA)
         feeds.incremental_scan(feed, f"{work}/landed", f"{work}/checkpoint")
     return read_table(spark, f"{work}/landed").drop("epoch")
+
+
+# Hourly counts with the per-batch watermark: the latest commit time of all
+# earlier batches minus a day; rows behind it are dropped.
+HOURLY_COUNTS_SQL = """
+WITH batch_max AS (
+  SELECT batch_no, MAX(changed_at) AS m FROM cafe_change_log GROUP BY batch_no
+), marks AS (
+  SELECT batch_no,
+         MAX(m) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOUR AS w
+  FROM batch_max
+), accepted AS (
+  SELECT c.* FROM cafe_change_log c JOIN marks USING (batch_no) WHERE marks.w IS NULL OR c.changed_at >= marks.w
+)
+SELECT date_trunc('hour', changed_at) AS window_start, COUNT(*) AS n_rows, COUNT(DISTINCT change_seq) AS n_changes
+FROM accepted GROUP BY 1
+"""
