@@ -221,3 +221,41 @@ STREAM_REPLICA_SQL = _ORDERED_MERGE_SQL.format(
     WHERE b.op IN ('I', 'U', 'D') AND b.cafekey = cafe_change_log.cafekey
       AND b.batch_no < cafe_change_log.batch_no AND b.change_seq >= cafe_change_log.change_seq)"""
 )
+
+# The phased result after every batch (up to a cut-off), stated per row: a
+# row survives from the snapshot when its key was never deleted, or from an
+# insert after the key's last delete; before the last batch it takes the
+# latest non-null update cell from its own batch on; equal rows are then one
+# row, and the last batch's update patches them.
+_PHASED_SQL = """
+WITH feed AS (SELECT * FROM cafe_change_log WHERE batch_no <= {upto}),
+v AS (
+  SELECT DISTINCT change_seq, batch_no, op, cafekey, customerkey, cafename, cafedivision, caferegion,
+         cafeshname, cafeid, CAST(cafeupdatedate AS DATE) AS cafeupdatedate
+  FROM feed WHERE op IN ('I', 'U', 'D')
+), l AS (SELECT MAX(batch_no) AS lb FROM feed),
+dels AS (SELECT cafekey, MAX(batch_no) AS d FROM v WHERE op = 'D' GROUP BY cafekey),
+origins AS (
+  SELECT s.*, -1 AS ob FROM cafe_snapshot s WHERE NOT EXISTS (SELECT 1 FROM dels WHERE dels.cafekey = s.cafekey)
+  UNION ALL
+  SELECT v.cafekey, v.customerkey, v.cafename, v.cafedivision, v.caferegion, v.cafeshname, v.cafeid,
+         v.cafeupdatedate, v.batch_no
+  FROM v LEFT JOIN dels ON dels.cafekey = v.cafekey
+  WHERE v.op = 'I' AND (dels.d IS NULL OR v.batch_no > dels.d)
+), ups AS (SELECT * FROM v WHERE op = 'U'),
+pre AS (
+  SELECT DISTINCT o.cafekey,
+    COALESCE((SELECT u.customerkey FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.customerkey IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.customerkey) AS customerkey,
+    COALESCE((SELECT u.cafename FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.cafename IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.cafename) AS cafename,
+    COALESCE((SELECT u.cafedivision FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.cafedivision IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.cafedivision) AS cafedivision,
+    COALESCE((SELECT u.caferegion FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.caferegion IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.caferegion) AS caferegion,
+    COALESCE((SELECT u.cafeshname FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.cafeshname IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.cafeshname) AS cafeshname,
+    COALESCE((SELECT u.cafeid FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.cafeid IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.cafeid) AS cafeid,
+    COALESCE((SELECT u.cafeupdatedate FROM ups u WHERE u.cafekey = o.cafekey AND u.batch_no >= o.ob AND u.batch_no < l.lb AND u.cafeupdatedate IS NOT NULL ORDER BY u.batch_no DESC LIMIT 1), o.cafeupdatedate) AS cafeupdatedate
+  FROM origins o, l
+)
+SELECT p.cafekey, COALESCE(u.customerkey, p.customerkey) AS customerkey, COALESCE(u.cafename, p.cafename) AS cafename, COALESCE(u.cafedivision, p.cafedivision) AS cafedivision, COALESCE(u.caferegion, p.caferegion) AS caferegion, COALESCE(u.cafeshname, p.cafeshname) AS cafeshname, COALESCE(u.cafeid, p.cafeid) AS cafeid, COALESCE(u.cafeupdatedate, p.cafeupdatedate) AS cafeupdatedate
+FROM pre p LEFT JOIN ups u ON u.cafekey = p.cafekey AND u.batch_no = (SELECT lb FROM l)
+"""
+PHASED_RESULT_SQL = _PHASED_SQL.format(upto="2147483647")
+PHASED_AT_BATCH_SQL = _PHASED_SQL.format(upto=str(AUDIT_BATCH))
