@@ -7,9 +7,10 @@ long results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidesync.llm import byte_pairs, url_rules
+from tidesync.llm import byte_pairs, quality, toxicity, url_rules
 
 #: Host, path and verdict of the rules for crawled pages.
 PAGE_RULES = [
@@ -25,6 +26,36 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _remainder(of: int) -> Column:
+    """The CRC-32 of a document's id, written as text, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def _judged(scored: DataFrame, score_col: str, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col(score_col).alias("score"),
+        (F.col(score_col) >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of three quarters of
+    the ids; the rest is marked as held out."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _remainder(4) == 2
+    voters = quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return _judged(quality.score(docs, voters), "quality_score", held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of two thirds of the
+    ids; the rest is marked as held out."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _remainder(3) == 1
+    weights = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return _judged(toxicity.score(docs, weights), "toxic_score", held_out)
+
+
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
