@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.llm import byte_pairs, quality, toxicity, url_rules
+from tidesync.llm import byte_pairs, leaks, neighbours, privacy, quality, toxicity, url_rules
 
 #: Host, path and verdict of the rules for crawled pages.
 PAGE_RULES = [
@@ -67,3 +67,18 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
 def subword_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Subword ids of every document and the text decoded from them, as digests."""
     return byte_pairs.digests(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, numbers and revealing terms in every document."""
+    return privacy.report(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a test item, with the item."""
+    return leaks.pairs(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
