@@ -132,7 +132,7 @@ def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return data[at]
 
 
-class _Memory:
+class Memory:
     """Merged words of one task, found by their hashes."""
 
     def __init__(self, ranks: Ranks):
@@ -165,7 +165,7 @@ class _Memory:
         return gather(self.ids, self.start[at], self.length[at]), self.length[at]
 
 
-def _encoded(column: pa.Array, memory: _Memory) -> Iterator[np.ndarray]:
+def encoded_rows(column: pa.Array, memory: Memory) -> Iterator[np.ndarray]:
     """The ids of each row of a column of word lists."""
     rows = column.offsets.to_numpy().astype(np.int64)
     words = column.values.slice(rows[0], rows[-1] - rows[0])
@@ -193,8 +193,8 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     defaults to the 50k vocabulary in the folder ``TOKENIZER_DIR``.
     """
 
-    def run(memory: _Memory, batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = list(_encoded(batch.column("words"), memory))
+    def run(memory: Memory, batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = list(encoded_rows(batch.column("words"), memory))
         ends = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
         return pa.RecordBatch.from_arrays(
@@ -207,7 +207,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``data``: the bytes that each row's ``ids`` stand for.
     Null ids give no bytes."""
-    ranks = _ranks(encoded, ranks_path)
+    ranks = shared_ranks(encoded, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,9 +229,9 @@ def digests(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_i
     ``doc_id``, ``n_tokens``, ``ids_sha256`` over the ids as little-endian
     32-bit integers and ``decoded_sha256`` over the decoded bytes."""
 
-    def run(memory: _Memory, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def run(memory: Memory, batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, ids_digests, text_digests = [], [], []
-        for ids in _encoded(batch.column("words"), memory):
+        for ids in encoded_rows(batch.column("words"), memory):
             counts.append(len(ids))
             ids_digests.append(hashlib.sha256(np.ascontiguousarray(ids, "<u4")).hexdigest())
             text_digests.append(hashlib.sha256(decode_ids(ids.astype(np.int64), memory.ranks)).hexdigest())
@@ -245,16 +245,16 @@ def digests(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_i
     )
 
 
-def _ranks(df: DataFrame, path: str | None):
+def shared_ranks(df: DataFrame, path: str | None):
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return df.sparkSession.sparkContext.broadcast(Ranks(read_ranks(path)))
 
 
 def _over_words(docs: DataFrame, ranks_path, id_col, text_col, run, schema: str) -> DataFrame:
-    ranks = _ranks(docs, ranks_path)
+    ranks = shared_ranks(docs, ranks_path)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _Memory(ranks.value)
+        memory = Memory(ranks.value)
         for batch in batches:
             for row in range(0, batch.num_rows, 1024):
                 yield run(memory, batch.slice(row, 1024))

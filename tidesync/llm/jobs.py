@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.llm import byte_pairs, leaks, neighbours, privacy, quality, toxicity, url_rules
+from tidesync.llm import byte_pairs, language_model, leaks, near_duplicates, neighbours, privacy, quality, repeats, toxicity, url_rules
 
 #: Host, path and verdict of the rules for crawled pages.
 PAGE_RULES = [
@@ -82,3 +82,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a test item, with the item."""
     return leaks.pairs(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to, by
+    shingles of four words; the document with the group's least id is kept."""
+    groups = near_duplicates.group(_table(spark, folder, "documents"), size=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once runs of fifty words that earlier
+    documents hold are removed; the kept text as a digest."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learnt from nine tenths of the
+    ids; the rest is marked as held out."""
+    scored = language_model.score(_table(spark, folder, "documents"), _remainder(10) != 0)
+    return scored.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), *[c for c in scored.columns if c not in ("doc_id", "learnt")]
+    )

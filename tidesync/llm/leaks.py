@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.llm.words import Words, mix, slices, split_words
+from tidesync.llm.words import PUNCTUATION, SPACES, Words, mix, slices, split_words
 
 #: Bytes between words: white space and ASCII punctuation.
-BREAKS = b" \t\n\v\f\r" + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+BREAKS = SPACES + PUNCTUATION
 #: A document's passages have this many words and start this far apart, so a
 #: segment of an item always lies whole in one of them.
 PASSAGE, STEP = 128, 64

@@ -154,12 +154,13 @@ def search(
     sizes = rows.groupBy(F.size("vector").alias("size")).count().where("size > 0")
     size = (sizes.orderBy(F.desc("count"), "size").first() or [0])[0]
     folder = new_run_dir(spark, "neighbours")
-    rows = rows.where(_usable(F.col("vector"), size)).distinct()
-    # A distinct vector stands for its rows; no query needs more than this many of them.
+    rows = rows.where(_usable(F.col("vector"), size))
+    # A distinct vector stands for its rows; no query needs more than this many
+    # of them, and Spark drops the others before the shuffle.
     by_vector = Window.partitionBy("vector").orderBy("id")
-    kept = rows.select("id", "vector").distinct().withColumn("n", F.row_number().over(by_vector)).where(F.col("n") <= nearest + 1)
-    distinct = kept.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("key", F.col("ids")[0])
-    distinct.write.parquet(f"{folder}/distinct")
+    kept = rows.select("id", "vector").withColumn("n", F.dense_rank().over(by_vector)).where(F.col("n") <= nearest + 1)
+    distinct = kept.groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    distinct.withColumn("key", F.col("ids")[0]).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, reach = distinct.agg(F.count("*"), F.max(length)).first()
@@ -181,8 +182,10 @@ def search(
         f"{folder}/leaves"
     )
     indexed = spark.read.parquet(f"{folder}/leaves")
-    asked = rows.where("asks").join(distinct.select("vector", "key"), "vector")
-    asking = asked.select("key", "vector").distinct()
+    asked = rows.where("asks").join(distinct.select("vector", "key"), "vector").select("id", "key").distinct()
+    asked.write.parquet(f"{folder}/asked")
+    asked = spark.read.parquet(f"{folder}/asked")
+    asking = distinct.select("key", "vector").join(asked, "key", "left_semi")
     visits = _calibrate(indexed, asking, tree, nearest + 1, recall, probes)
 
     # Blocks of a leaf's vectors meet blocks of the queries that visit it.
@@ -208,12 +211,18 @@ def search(
     blocks = indexed.withColumn("block", dealt(vector_blocks)).withColumn("asking", every(query_blocks))
 
     def compare(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(own):
-            keys, names = own["key"].to_numpy(), queries["key"].to_numpy()
-            for row, at, score in _best(_matrix(queries["vector"]), _matrix(own["vector"]), keys, nearest + 1):
-                found.append(pd.DataFrame({"query": names[row], "key": keys[at], "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "key": [], "score": []})
+        if not len(queries) or not len(own):
+            return pd.DataFrame({"query": [], "key": [], "score": []})
+        keys = own["key"].to_numpy()
+        found = list(_best(_matrix(queries["vector"]), _matrix(own["vector"]), keys, nearest + 1))
+        query = np.repeat([row for row, _, _ in found], [len(at) for _, at, _ in found])
+        return pd.DataFrame(
+            {
+                "query": queries["key"].to_numpy()[query],
+                "key": keys[np.concatenate([at for _, at, _ in found])],
+                "score": np.concatenate([score for _, _, score in found]),
+            }
+        )
 
     at = ["leaf", "block", "asking"]
     near = routed.groupBy(*at).cogroup(blocks.groupBy(*at)).applyInPandas(compare, "query long, key long, score double")
@@ -247,8 +256,11 @@ def _calibrate(indexed: DataFrame, asking: DataFrame, tree, most: int, recall: f
         for part in parts:
             if len(part):
                 keys, leaves = part["key"].to_numpy(), part["leaf"].to_numpy()
-                for row, at, score in _best(queries, _matrix(part["vector"]), keys, most):
-                    yield pd.DataFrame({"query": row, "key": keys[at], "leaf": leaves[at], "score": score})
+                found = list(_best(queries, _matrix(part["vector"]), keys, most))
+                query = np.repeat([row for row, _, _ in found], [len(at) for _, at, _ in found])
+                at = np.concatenate([at for _, at, _ in found])
+                score = np.concatenate([score for _, _, score in found])
+                yield pd.DataFrame({"query": query, "key": keys[at], "leaf": leaves[at], "score": score})
 
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     true = (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.llm.words import slices
+from tidesync.llm.words import PUNCTUATION, SPACES, count_words, slices, split_words
 from tidesync.session import new_run_dir
 
 #: Kinds of spans in the order in which spans with one start are listed; the
@@ -38,7 +38,8 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile(r"\w+")
+_BREAKS = SPACES + PUNCTUATION
+_TERM = re.compile("[^" + re.escape(_BREAKS.decode()) + "]+")
 
 Span = tuple[int, int, int]
 
@@ -90,6 +91,7 @@ def contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, int,
     words = [m.span() for m in _TERM.finditer(text)]
     starts = [a for a, _ in words]
     for start, kind, end in spans:
+        # Words that only a part of the value belongs to are no terms.
         low, high = bisect_left(starts, start), bisect_left(starts, end)
         while low and words[low - 1][1] > start:
             low -= 1
@@ -122,29 +124,25 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
             ]
             names = ["term", "start", "end", "value", "context", "text_key"]
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
-            columns = list(zip(*rows)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)]
+            columns[0] = pa.array(split_words(columns[0], breaks=_BREAKS).hash.view("int64"))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     folder = new_run_dir(spark, "revealing-terms")
-    schema = "term string, start long, end long, value long, context long, text_key string"
+    schema = "term long, start long, end long, value long, context long, text_key string"
     texts.withColumn("text_key", F.md5("text")).mapInArrow(near, schema).write.parquet(f"{folder}/near")
     near_values = spark.read.parquet(f"{folder}/near")
     together = near_values.groupBy("term", "value").agg(F.count_distinct("context").alias("together"))
     together.where(F.col("together") >= SUPPORT).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
-    frequency = (
-        texts.select(F.explode(words).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("often"))
-    )
+    count_words(texts, breaks=_BREAKS).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words").withColumnRenamed("word", "term")
     values = near_values.groupBy("value").agg(F.count_distinct("context").alias("contexts"))
-    total = F.lit(max(2, texts.agg(F.sum(F.length("text"))).first()[0] or 0))
+    total = F.lit(max(2, words.agg(F.sum("often")).first()[0] or 0))
     information = F.log2(total / F.col("contexts"))
     mutual = F.log2(F.col("together") * total / (F.col("often") * F.col("contexts")))
     revealing = (
-        pairs.join(frequency, "term")
+        pairs.join(words, "term")
         .join(values, "value")
         .select("term", "value", (mutual / information).alias("share"))
         .where(F.col("share") >= GENERALISE)

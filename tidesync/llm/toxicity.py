@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.llm.words import Words, mix, slices, split_words
+from tidesync.llm.words import PUNCTUATION, SPACES, Words, mix, slices, split_words
 
-#: Bytes between words: white space and ASCII punctuation.
-BREAKS = b" \t\n\v\f\r" + b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~"
+#: Bytes between words: white space and punctuation other than apostrophe and hyphen.
+BREAKS = SPACES + PUNCTUATION.replace(b"'", b"").replace(b"-", b"")
 #: Features are hashed to this many bits; coordinate 0 is the bias.
 BITS = 20
 

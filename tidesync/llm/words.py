@@ -13,12 +13,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes that end a word: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
 #: Rows in a slice, at most; hashes of shingles leave room for that many row numbers.
 SLICE_ROWS = 2048
 SLICE_BYTES = 4 << 20
+#: ASCII punctuation, which ends a word where only letters and digits matter.
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Distinct words that a task holds before it passes their counts on.
+HELD = 1 << 20
 #: Bits of a shingle's hash: 64 less those that number a slice's rows.
 SHINGLE_BITS = 53
 
@@ -160,5 +166,33 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     keys |= np.concatenate(rows) << np.uint64(SHINGLE_BITS)
     keys.sort()
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    bounds = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(SHINGLE_BITS))
+    starts = np.arange(len(counts), dtype=np.uint64) << np.uint64(SHINGLE_BITS)
+    bounds = np.append(np.searchsorted(keys, starts), len(keys))
     return keys & np.uint64((1 << SHINGLE_BITS) - 1), bounds
+
+
+def count_words(docs: DataFrame, text_col: str = "text", lower: bool = True, breaks: bytes = SPACES) -> DataFrame:
+    """How often each word occurs in all texts: ``word`` (its hash as a signed
+    number) and ``often``.  Tasks add up their own words before the shuffle."""
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        words, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        return words, np.bincount(at, np.concatenate([c for _, c in held]), len(words)).astype(np.int64)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for part in slices(batches, "text"):
+            held.append(np.unique(split_words(part.column("text"), lower, breaks).hash, return_counts=True))
+            if sum(len(w) for w, _ in held) > 2 * HELD:
+                held = [merged(held)]
+                if len(held[0][0]) > HELD:
+                    yield _counted(*held.pop())
+        if held:
+            yield _counted(*merged(held))
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word long, often long")
+    return counted.groupBy("word").agg(F.sum("often").alias("often"))
+
+
+def _counted(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "often"])
