@@ -28,7 +28,7 @@ from tidesync.llm.words import count_words, slices, split_words
 from tidesync.session import new_run_dir
 
 #: Classes of subwords; the last one begins every text.
-CLASSES = 128
+CLASSES = 96
 #: Width of the model, inputs of a window, and those that only give context.
 WIDTH, WINDOW, CONTEXT = 24, 32, 8
 STEP = WINDOW - CONTEXT
@@ -48,7 +48,11 @@ _SHAPES = {
     "bias": (1, CLASSES),
 }
 _SIZES = [a * b for a, b in _SHAPES.values()]
-_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SCALE = np.float32(WIDTH**-0.5)
+#: For each scored place, 1 at itself and at the places before it.
+_PAST = np.tri(STEP, WINDOW, CONTEXT, dtype=np.float32)
+#: Exponents above this count as this.
+_HIGHEST = np.float32(40)
 
 
 def _parts(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -72,53 +76,55 @@ def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray):
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = (x @ w[name] for name in ("query", "key", "value"))
+    """Attention of the scored places to all before them, and how much each
+    class has to say there.  Exponents are bounded, so that no sum overflows."""
+    x = w["embed"][inputs]
+    x += w["place"]
+    late = x[:, CONTEXT:]
+    q, k, v = late @ (w["query"] * _SCALE), x @ w["key"], x @ w["value"]
     weight = q @ k.transpose(0, 2, 1)
-    weight *= np.float32(WIDTH**-0.5)
-    weight += _FUTURE
-    weight -= weight.max(axis=2, keepdims=True)
-    np.exp(weight, out=weight)
-    weight /= weight.sum(axis=2, keepdims=True)
-    seen = (x + weight @ v)[:, CONTEXT:]
-    logits = seen.reshape(-1, WIDTH) @ w["out"]
-    logits += w["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return x, q, k, v, weight, seen, logits
+    np.exp(np.minimum(weight, _HIGHEST, out=weight), out=weight)
+    weight *= _PAST
+    total = weight @ np.ones((WINDOW, 1), weight.dtype)
+    seen = weight @ v
+    seen /= total
+    seen += late
+    odds = seen.reshape(-1, WIDTH) @ w["out"]
+    odds += w["bias"]
+    np.exp(np.minimum(odds, _HIGHEST, out=odds), out=odds)
+    return x, q, k, v, weight, total, seen, odds
 
 
 def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithms of the targets' class probabilities."""
     out = np.empty(targets.shape, np.float64)
-    for a in range(0, len(inputs), 128):
-        logits = _forward(w, inputs[a : a + 128])[-1]
-        own = np.take_along_axis(logits, targets[a : a + 128].reshape(-1, 1), axis=1)[:, 0]
-        np.exp(logits, out=logits)
-        out[a : a + 128] = (own - np.log(logits.sum(axis=1))).reshape(-1, STEP)
+    for a in range(0, len(inputs), 64):
+        odds = _forward(w, inputs[a : a + 64])[-1]
+        own = odds[np.arange(len(odds)), targets[a : a + 64].reshape(-1)]
+        out[a : a + 64] = np.log(own / (odds @ np.ones(CLASSES, odds.dtype))).reshape(-1, STEP)
     return out
 
 
 def _slopes(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
     """The gradient of the mean loss, in one line as the weights are."""
-    x, q, k, v, weight, seen, logits = _forward(w, inputs)
-    error = np.exp(logits)
-    error /= error.sum(axis=1, keepdims=True)
+    x, q, k, v, weight, total, seen, odds = _forward(w, inputs)
+    weight = weight / total
+    error = odds / odds.sum(axis=1, keepdims=True)
     error[np.arange(len(error)), targets.reshape(-1)] -= 1
     error *= (real.reshape(-1, 1) / max(1, real.sum())).astype(np.float32)
     d = {"out": seen.reshape(-1, WIDTH).T @ error, "bias": error.sum(axis=0)}
-    d_seen = np.zeros_like(x)
-    d_seen[:, CONTEXT:] = (error @ w["out"].T).reshape(seen.shape)
+    d_seen = (error @ w["out"].T).reshape(seen.shape)
     d_weight = d_seen @ v.transpose(0, 2, 1)
-    d_weight = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    d_x = d_seen.copy()
-    flat = x.reshape(-1, WIDTH)
-    for name, slope in (
-        ("query", d_weight @ k),
-        ("key", d_weight.transpose(0, 2, 1) @ q),
-        ("value", weight.transpose(0, 2, 1) @ d_seen),
+    d_weight = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
+    d_x = np.zeros_like(x)
+    d_x[:, CONTEXT:] = d_seen
+    for name, source, slope in (
+        ("query", x[:, CONTEXT:], d_weight @ k * _SCALE),
+        ("key", x, d_weight.transpose(0, 2, 1) @ q),
+        ("value", x, weight.transpose(0, 2, 1) @ d_seen),
     ):
-        d[name] = flat.T @ slope.reshape(-1, WIDTH)
-        d_x += slope @ w[name].T
+        d[name] = source.reshape(-1, WIDTH).T @ slope.reshape(-1, WIDTH)
+        d_x[:, WINDOW - source.shape[1] :] += slope @ w[name].T
     d["place"] = d_x.sum(axis=0)
     d["embed"] = np.zeros_like(w["embed"])
     np.add.at(d["embed"], inputs.reshape(-1), d_x.reshape(-1, WIDTH))
