@@ -24,20 +24,25 @@ from tidesync.session import new_run_dir
 
 #: Rounds of pairing; a symbol then stands for about ten words.
 ROUNDS = 8
+#: Words that a symbol should stand for, at least; the next number holds where
+#: a window has no such symbol.
+LEAST = (8, 4, 1)
 #: Ids that are few enough to send to every task.
 FEW = 500_000
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols of each round: names and the bounds of the words that fix them.
+def _levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols of each round: names, the bounds of the words that fix them, and
+    how many words they stand for.
 
     A symbol that the edge of its text had a part in is fixed by no words;
     its bounds reach over the edge.
     """
     name, row = words.hash, np.repeat(np.arange(len(words.row) - 1), np.diff(words.row))
     low, high = np.arange(len(name)), np.arange(1, len(name) + 1)
-    yield name, low, high
+    size = np.ones(len(name), np.int64)
+    yield name, low, high, size
     for level in range(ROUNDS + 1):
         if not len(name):
             return
@@ -51,7 +56,7 @@ def _levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
             last = np.append(at[1:], len(name)) - 1
             length = last - at + 1
             name = np.where(length > 1, mix(name[at] + length.astype(np.uint64) * np.uint64(_BASES[1])), name[at])
-            row, low, high = row[at], before[at], after[last]
+            row, low, high, size = row[at], before[at], after[last], length
         else:
             left = (mix(name + np.uint64(level)) & np.uint64(1)).astype(bool)
             pair = np.append(left[:-1] & ~left[1:] & joined, False)
@@ -62,8 +67,9 @@ def _levels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
             low_at = np.where(paired | is_left, low[at], before[at])
             high_at = np.where(paired | is_left, after[at], high[at])
             name = np.where(paired, mix(mix(name[at]) + name[follower] + np.uint64(level)), name[at])
+            size = size[at] + np.where(paired, size[follower], 0)
             row, low, high = row[at], low_at, high_at
-        yield name, low, high
+        yield name, low, high, size
 
 
 def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,15 +80,20 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     start = np.flatnonzero(np.arange(len(row)) + window <= words.row[row + 1])
     name = np.zeros(len(start), np.uint64)
     waiting = np.arange(len(start))
-    for level, (names, low, high) in reversed(list(enumerate(_levels(words)))):
-        if not len(waiting) or not len(names):
-            break
-        at = np.searchsorted(low, start[waiting])
-        found = at < len(low)
-        at = np.minimum(at, len(low) - 1)
-        found &= high[at] <= start[waiting] + window
-        name[waiting[found]] = mix(names[at[found]] + np.uint64(level))
-        waiting = waiting[~found]
+    levels = list(enumerate(_levels(words)))
+    # Symbols for several words come first: one for a common word is everywhere.
+    for least in LEAST:
+        for level, (names, low, high, size) in reversed(levels):
+            long = size >= least
+            names, low, high = names[long], low[long], high[long]
+            if not len(waiting) or not len(names):
+                continue
+            at = np.searchsorted(low, start[waiting])
+            found = at < len(low)
+            at = np.minimum(at, len(low) - 1)
+            found &= high[at] <= start[waiting] + window
+            name[waiting[found]] = mix(names[at[found]] + np.uint64(level))
+            waiting = waiting[~found]
     return start, row[start], name
 
 
@@ -109,8 +120,18 @@ def _copies(words: Words) -> np.ndarray:
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of some ids; a small table of ids goes to every task."""
-    return docs.join(F.broadcast(ids) if ids.count() <= FEW else ids, "id", how)
+    """Rows that a table of ids names; a small table goes to every task."""
+    return docs.join(F.broadcast(ids) if ids.count() <= FEW else ids, ids.columns, how)
+
+
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """``id`` and ``digest`` of texts that a document with a smaller id has
+    word for word.  They need no windows: all of theirs recur."""
+    texts = docs.where("id is not null").select("id", "digest")
+    first = texts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    path = f"{new_run_dir(docs.sparkSession, 'copies')}/ids"
+    texts.join(first, "digest").where("id > low").select("id", "digest").distinct().write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -172,7 +193,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    starts = repeated_windows(docs, window)
+    docs = docs.withColumn("digest", F.md5("text"))
+    copies = _whole_copies(docs)
+    copied = _only(docs, copies).drop("digest").withColumn("copied", F.lit(True))
+    docs = _only(docs, copies, "left_anti").drop("digest").withColumn("copied", F.lit(False))
+    starts = repeated_windows(docs.select("id", "text"), window)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -187,6 +212,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                         np.add.at(gone, at, 1)
                         np.add.at(gone, at + window, -1)
             left = np.cumsum(gone)[:-1] == 0
+            emptied = np.array(part.column("copied").to_pylist()) & (counts >= window)
+            left &= ~np.repeat(emptied, counts)
             kept = []
             for a, b in zip(words.row[:-1], words.row[1:]):
                 own = np.flatnonzero(left[a:b]) + a
@@ -200,5 +227,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     by_id = starts.groupBy("id").agg(F.collect_list(F.struct("copy", "starts")).alias("found"))
     ids = starts.select("id").distinct()
     touched = _only(docs, ids).join(by_id, "id")
-    whole = _only(docs, ids, "left_anti").withColumn("found", F.lit(None).cast(touched.schema["found"].dataType))
+    whole = _only(docs, ids, "left_anti").unionByName(copied)
+    whole = whole.withColumn("found", F.lit(None).cast(touched.schema["found"].dataType))
     return touched.unionByName(whole).mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept string")
