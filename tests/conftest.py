@@ -14,6 +14,9 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
+# Spark's Python workers import the library from this checkout too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
