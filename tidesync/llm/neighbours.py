@@ -193,8 +193,16 @@ def search(
     vector_blocks = -(-max(sizes.values()) // BLOCK)
     query_blocks = -(-asking.count() // BLOCK)
 
+    # What a query finds in the sample bounds what it can still use elsewhere.
+    known = spark.sparkContext.broadcast(_matrix(chosen["vector"]))
+
+    def enough(vector: np.ndarray) -> float:
+        score = known.value @ vector
+        return float(np.partition(score, -nearest - 1)[-nearest - 1]) if len(score) > nearest else -np.inf
+
     def route(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
+            part = part.assign(least=[enough(np.array(v)) for v in part["vector"]])
             leaves = [
                 [leaf for leaf, _ in zip(tree.value.visits(np.array(v)), range(visits))] for v in part["vector"]
             ]
@@ -206,7 +214,7 @@ def search(
     def dealt(n: int) -> Column:
         return F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
 
-    routed = asking.mapInPandas(route, "key long, vector array<double>, leaf long")
+    routed = asking.mapInPandas(route, "key long, vector array<double>, least double, leaf long")
     routed = routed.withColumn("asking", dealt(query_blocks)).withColumn("block", every(vector_blocks))
     blocks = indexed.withColumn("block", dealt(vector_blocks)).withColumn("asking", every(query_blocks))
 
@@ -216,11 +224,13 @@ def search(
         keys = own["key"].to_numpy()
         found = list(_best(_matrix(queries["vector"]), _matrix(own["vector"]), keys, nearest + 1))
         query = np.repeat([row for row, _, _ in found], [len(at) for _, at, _ in found])
+        score, least = np.concatenate([score for _, _, score in found]), queries["least"].to_numpy()[query]
+        useful = score >= least - 1e-9 * np.maximum(1.0, np.abs(least))
         return pd.DataFrame(
             {
-                "query": queries["key"].to_numpy()[query],
-                "key": keys[np.concatenate([at for _, at, _ in found])],
-                "score": np.concatenate([score for _, _, score in found]),
+                "query": queries["key"].to_numpy()[query[useful]],
+                "key": keys[np.concatenate([at for _, at, _ in found])[useful]],
+                "score": score[useful],
             }
         )
 
