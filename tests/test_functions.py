@@ -38,3 +38,12 @@ def test_delivery_instant_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2026, 7, 4)
+
+
+def test_base64_with_a_trailing_newline_is_corrupt(spark):
+    from tidesync.functions.text import is_strict_base64
+
+    row = spark.createDataFrame([("YWJj", "YWJj\n")], "good string, bad string").select(
+        is_strict_base64("good").alias("good"), is_strict_base64("bad").alias("bad")
+    )
+    assert tuple(row.first()) == (True, False)

@@ -15,9 +15,9 @@ from tidesync.sources.parquet import read_table, read_versioned, version_name
 
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the change table in the catalog and read it by name."""
-    db = "cafepoc"
+    db = "tidesync_sources"
     run = new_run_dir(spark, "scan_catalog")
-    table = f"dbo_cafe_refresh_{run.rsplit('-', 1)[1]}"
+    table = f"change_log_{run.rsplit('-', 1)[1]}"
     catalog.register_table(spark, db, table, cafe.table_path(tables_dir, "cafe_change_log"), f"{run}/{db}.db")
     return catalog.scan_catalog(spark, db, table)
 
