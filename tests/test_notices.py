@@ -176,3 +176,18 @@ def test_queue_drain_over_micro_batches_equals_cleanup(spark, data_dir, work):
     got = sorted(tuple(r) for r in job.handled().collect())
     expected = sorted(tuple(r) for r in cleanup.termination_cleanup(spark, d).collect())
     assert got == expected
+
+
+def test_second_run_handles_only_new_notices(spark, data_dir, work):
+    tables = [cleanup._t(spark, f"{data_dir}/sf0.001", t) for t in ("queue_messages", "acked_messages", "console_output", "domain_computers")]
+    messages, *others = tables
+    early = messages.where(F.crc32("message_id") % 2 == 0)
+    first = spark.read.parquet(cleanup.run_cleanup(spark, early, *others, f"{work}/1", f"{work}/shared"))
+    logged = set(spark.read.parquet(f"{work}/shared/log").inputFiles())
+    second = spark.read.parquet(cleanup.run_cleanup(spark, messages, *others, f"{work}/2", f"{work}/shared"))
+    ids = [{r.message_id for r in run.collect()} for run in (first, second)]
+    pending = messages.join(others[0], "message_id", "left_anti").select("message_id").distinct()
+    assert ids[0] and ids[1] and not ids[0] & ids[1]
+    assert ids[0] | ids[1] == {r.message_id for r in pending.collect()}
+    log = spark.read.parquet(f"{work}/shared/log")
+    assert logged < set(log.inputFiles()) and log.count() == len(ids[0]) + len(ids[1])

@@ -54,7 +54,6 @@ def test_merges_broadcast_nothing_when_broadcasting_is_off(spark):
                 feed_rows.where("op = 'I'"),
                 phased.batch_key_summary(feed_rows, ["k"], ["a", "b"], "batch", seq="seq").drop("batch"),
                 ["k"],
-                broadcast=False,
             ),
         ):
             df.collect()

@@ -56,10 +56,10 @@ def test_append_leaves_earlier_files_untouched(spark, work):
 
 def test_partition_overwrite_replaces_only_written_partitions(spark, work):
     path = f"{work}/t"
-    first = spark.createDataFrame([(1, "N"), (2, None), (3, "S")], "k bigint, region string")
+    first = spark.createDataFrame([(1, "N"), (2, None), (3, "S"), (4, "")], "k bigint, region string")
     sink.overwrite_partitions(first, path, ["region"])
     sink.overwrite_partitions(spark.createDataFrame([(9, "N")], "k bigint, region string"), path, ["region"])
-    assert bag(spark.read.parquet(path).select("k", "region")) == {(9, "N"): 1, (2, None): 1, (3, "S"): 1}
+    assert bag(spark.read.parquet(path).select("k", "region")) == {(9, "N"): 1, (2, None): 1, (3, "S"): 1, (4, ""): 1}
 
 
 def test_copy_flattens_nested_folders(spark, work):

@@ -169,14 +169,13 @@ def terminations_per_pool_day(instances: DataFrame) -> DataFrame:
 def message_latency(messages: DataFrame) -> DataFrame:
     """Per day of sending: distinct notices and their mean and maximum
     seconds from sending to first receipt."""
-    from tidesync.operators.feed import seconds_between
-
     per = distinct_notices(messages).select(
         F.col("sent_at").cast("date").alias("day"),
-        seconds_between(F.col("sent_at"), F.col("received_at")).alias("lat"),
+        F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")).alias("lat"),
     )
+    # Whole microseconds add up exactly in any order, so the mean is the same in every run.
     return per.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.avg("lat").alias("avg_latency_s"),
-        F.max("lat").alias("max_latency_s"),
+        (F.avg("lat") / 1_000_000).alias("avg_latency_s"),
+        (F.max("lat") / 1_000_000).alias("max_latency_s"),
     )

@@ -425,7 +425,6 @@ def merge_batch_touched(
     touched: DataFrame,
     keys: Sequence[str],
     counts: PhaseCounts | None = None,
-    broadcast: bool = True,
 ) -> DataFrame:
     """One phased batch for a table that is distinct except where the
     previous batch's updates made rows equal.
@@ -433,15 +432,13 @@ def merge_batch_touched(
     ``touched`` is the batch's part of :func:`touched_key_summary`.  Rows of
     keys not in it pass through an anti join and are written as they are;
     only the rows of touched keys and the batch's inserts are shuffled for
-    the distinct.  With ``broadcast`` the key table (whose size the caller
-    has measured) is broadcast once and used by all three joins, so the
-    untouched bulk of the table is never shuffled.
+    the distinct.  Pass ``touched`` as a written table: Spark then knows its
+    bytes and, where they are few enough, broadcasts it once for all three
+    joins, so that the untouched bulk of the table is not shuffled.
     """
     cols = table.columns
     payload = [c for c in cols if c not in keys]
     info = touched.select(*keys, _HAS_D, *[_U + c for c in payload])
-    if broadcast:
-        info = F.broadcast(info)
     clean_rows = Observation("clean") if counts is not None else None
     clean = _count(table.join(info, list(keys), "left_anti"), clean_rows)
     moved = _count(table.join(info, list(keys), "left_semi"), counts and counts.before)

@@ -49,19 +49,6 @@ def stage_batches(changes: DataFrame, path: str, batch: str = "batch_no") -> Non
     changes.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
 
 
-# Largest number of keys a batch may touch for its key list to be broadcast
-# to every task (8 bytes per key: 16 MB); beyond it the merge shuffles.
-BROADCAST_KEYS = 2_000_000
-
-# Target size of one snapshot file; each version is written with about
-# (size of the previous version / this) files.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    return max(1, -(-fs.content_bytes(spark, path) // TARGET_FILE_BYTES))
-
-
 def apply_batches(
     spark: SparkSession,
     root: str,
@@ -92,10 +79,10 @@ def apply_batches(
     this function published is distinct except where the previous batch's
     updates made rows equal, so later merges shuffle just the rows of keys
     named by the current or the previous batch; the other rows pass through
-    an anti join against that key list, broadcast when the batch's measured
-    key count allows.  When several batches are pending, the per-batch key
-    tables are built in one pass over the feed (written below ``work``, by
-    default next to ``root``).
+    an anti join against that key list.  The per-batch key tables are built
+    in one pass over the feed and written below ``work`` (by default next to
+    ``root``), so Spark knows their bytes and broadcasts those that are
+    within ``spark.sql.autoBroadcastJoinThreshold``.
 
     After each publish ``on_published(batch, n_rows, watched)`` receives the
     version's row count and its rows matching ``watch``, both observed while
@@ -125,10 +112,10 @@ def apply_batches(
         keys,
         batch,
     )
-    if len(pending) > 1:
-        path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}-{uuid.uuid4().hex[:8]}"
-        summaries.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
-        summaries = spark.read.parquet(path)
+    path = f"{work or root + '/_work'}/key_summary-{pending[0]}-{pending[-1]}-{uuid.uuid4().hex[:8]}"
+    written_schema = summaries.schema
+    summaries.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
+    summaries = spark.read.schema(written_schema).parquet(path)
     schema = base.schema
     applied = []
     # The previous batch's updates must be known to merge only touched keys;
@@ -140,19 +127,13 @@ def apply_batches(
         if not prev_known:
             merged = merge_batch(table, changes.where(F.col(batch) == b), keys, op, counts, seq)
         else:
-            small = key_counts.get(b, 0) + key_counts.get(current, 0) <= BROADCAST_KEYS
             merged = merge_batch_touched(
                 table,
                 changes.where((F.col(batch) == b) & (F.col(op) == "I")),
                 summaries.where(F.col(batch) == b).drop(batch),
                 keys,
                 counts,
-                broadcast=small,
             )
-            # Untouched rows keep the previous version's file split; without
-            # a cap every version would add the touched rows' files to it.
-            # Coalescing merges partitions without a shuffle.
-            merged = merged.coalesce(file_count(spark, f"{root}/{version_name(current)}"))
         seen = Observation("watched")
         if watch is not None:
             merged = merged.observe(seen, F.collect_list(F.when(watch, F.struct(*schema.names))).alias("rows"))

@@ -49,11 +49,15 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the snapshot, then replace it by the replica while reading
-    the root being replaced; the replica becomes visible only when whole."""
+    the root being replaced; the replica becomes visible only when whole.
+
+    Rows that the current version already has are carried over from it and
+    the others come from the replica, repeated rows as often as there."""
     root = f"{new_run_dir(spark, 'sink_overwrite')}/snapshot"
     sink.publish_version(spark, cafe.snapshot(spark, tables_dir), root, 1)
     current = read_versioned(spark, root, cafe.SNAPSHOT_SCHEMA)
-    replacement = cafe.replica(spark, tables_dir).unionByName(current.where(F.lit(False)))
+    replica = cafe.replica(spark, tables_dir).select(*current.columns)
+    replacement = current.intersectAll(replica).unionAll(replica.exceptAll(current))
     sink.publish_version(spark, replacement, root, 2)
     return read_versioned(spark, root, cafe.SNAPSHOT_SCHEMA)
 

@@ -13,10 +13,11 @@ a failed attempt stays where it is, under a name readers skip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tidesync.sources import fs
 from tidesync.sources.parquet import MARKER, version_name
 
@@ -71,13 +72,17 @@ def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Partitions that ``df`` does not touch keep their files.  Null partition
-    values get Spark's default null partition of their own.
+    Partitions that ``df`` does not touch keep their files.  Nulls get a
+    partition of their own.  Folders are named by derived columns
+    (``<column>_part``) and the columns themselves stay in the files, because
+    a folder name cannot tell an empty text from a null.
     """
+    folders = {f"{c}_part": F.concat(F.lit("is-"), F.col(c).cast("string")) for c in partition_by}
     (
-        df.write.mode("overwrite")
+        df.withColumns(folders)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(*folders)
         .parquet(path)
     )
 

@@ -44,9 +44,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not jfs.exists(parent):
         jfs.mkdirs(parent)
     return bool(jfs.rename(p, q))
-
-
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files below ``path`` (a metadata call)."""
-    jfs, p = _fs_and_path(spark, path)
-    return int(jfs.getContentSummary(p).getLength()) if jfs.exists(p) else 0

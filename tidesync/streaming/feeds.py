@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidesync.functions.changes import hour_start
-from tidesync.sinks.parquet import publish_version, write_once, write_once
+from tidesync.sinks.parquet import publish_version, write_once
 from tidesync.sources.parquet import complete_versions, read_table, version_name
 from tidesync.streaming.files import run_available
 
@@ -72,6 +72,11 @@ class HourlyCounts:
         latest = read_table(self.spark, f"{self.mark_root}/{v}").first()[0]
         return read_table(self.spark, f"{self.open_root}/{v}", self.open_schema), latest
 
+    def _instant(self, value: dt.datetime | None) -> Column:
+        """A zone-free literal, built from text: a Python datetime would pass
+        through the time zone of this process."""
+        return F.lit(value and value.isoformat(" ")).cast("timestamp_ntz")
+
     def _lag(self, col):
         return F.timestamp_add("HOUR", F.lit(-self.delay), col)
 
@@ -87,7 +92,7 @@ class HourlyCounts:
 
     def _apply(self, rows: DataFrame, epoch_id: int, version: int) -> None:
         open_hours, latest = self._state()
-        latest_col = F.lit(latest).cast("timestamp_ntz")
+        latest_col = self._instant(latest)
         per_batch = rows.groupBy(self.batch).agg(F.max(self.time_col).alias("__bmax"))
         earlier = Window.orderBy(self.batch).rowsBetween(Window.unboundedPreceding, -1)
         marks = per_batch.select(
@@ -103,7 +108,7 @@ class HourlyCounts:
         merged = open_hours.unionByName(new).groupBy("window_start", self.seq).agg(F.sum("n").cast("long").alias("n"))
         batch_latest = rows.agg(F.max(self.time_col)).first()[0]
         latest = max(x for x in (latest, batch_latest) if x is not None) if (latest or batch_latest) else None
-        cut = self._lag(F.lit(latest).cast("timestamp_ntz"))
+        cut = self._lag(self._instant(latest))
         ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
         finished = merged.where(ends <= cut) if latest is not None else merged.where(F.lit(False))
         write_once(self.spark, summarize(finished, self.seq), f"{self.done_root}/epoch={epoch_id}")
