@@ -98,6 +98,24 @@ def test_groups_equal_comparing_all_pairs(docs, texts):
     assert near_duplicates.group(empty(docs.sparkSession)).count() == 0
 
 
+def test_groups_of_a_family_around_the_threshold(spark):
+    """Edited copies of one text, many of them just too far apart to link."""
+    base, family = prose(150), []
+    for i in range(150):
+        share = RANDOM.choice([0.01, 0.03, 0.05])
+        family.append((i, " ".join(f"{w}{i % 40}" if RANDOM.random() < share else w for w in base)))
+    sets = {i: {tuple(text.split()[k : k + 4]) for k in range(len(base) - 3)} for i, text in family}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert 10 < len(set(group.values())) < 140
+    found = near_duplicates.group(spark.createDataFrame(family, "doc_id long, text string"), size=4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 def test_removed_words_equal_comparing_all_windows(docs, texts):
     seen, expected = {}, {}
     for i, text in texts:

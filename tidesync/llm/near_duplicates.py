@@ -30,8 +30,11 @@ BANDS, ROWS = 40, 5
 COORDINATES = BANDS * ROWS
 #: Places of the ring.
 RING = 1 << 20
-#: One bit of every coordinate, packed into so many 64-bit numbers.
-SKETCH = -(-COORDINATES // 64)
+#: Coordinates in a document's sketch, which holds so many bits of each; the
+#: first ``COORDINATES`` of them make the bands.
+DRAWN, PLANES = 400, 2
+#: 64-bit numbers that hold one bit of every coordinate drawn.
+SKETCH = -(-DRAWN // 64)
 #: Pairs of ids that are small enough to send to every task.
 FEW = 500_000
 
@@ -43,13 +46,13 @@ class Circulant:
         random = np.random.default_rng(11)
         self.scatter = random.permutation(RING)
         values = random.permutation(RING).astype(np.uint32)
-        values = np.concatenate((values, values[:COORDINATES]))
-        self.turns = np.lib.stride_tricks.sliding_window_view(values, COORDINATES)
+        values = np.concatenate((values, values[:DRAWN]))
+        self.turns = np.lib.stride_tricks.sliding_window_view(values, DRAWN)
 
     def signature(self, found: np.ndarray) -> np.ndarray:
         """The least value over a set of shingles, for every turn of the ring."""
         places = self.scatter[(found % np.uint64(RING)).astype(np.int64)]
-        out = np.full(COORDINATES, np.iinfo(np.uint32).max, np.uint32)
+        out = np.full(DRAWN, np.iinfo(np.uint32).max, np.uint32)
         for k in range(0, len(places), 8192):
             np.minimum(out, self.turns[places[k : k + 8192]].min(axis=0), out=out)
         return out
@@ -67,11 +70,13 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
             signatures = np.stack([ring.signature(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
             buckets = np.tile(band, (len(count), 1))
             for k in range(ROWS):
-                buckets = mix(buckets * np.uint64(0x9E3779B97F4A7C15) + signatures[:, k::ROWS].astype(np.uint64))
-            bits = np.zeros((len(count), SKETCH * 64), np.uint8)
+                buckets = mix(buckets * np.uint64(0x9E3779B97F4A7C15) + signatures[:, k:COORDINATES:ROWS].astype(np.uint64))
+            bits = np.zeros((len(count), PLANES, SKETCH * 64), np.uint8)
             # Each value is mixed first: the least of many values has few bits of its own.
-            bits[:, :COORDINATES] = mix(signatures.astype(np.uint64)) & np.uint64(1)
-            sketch = np.packbits(bits, axis=1).view(np.int64)
+            mixed = mix(signatures.astype(np.uint64))
+            for plane in range(PLANES):
+                bits[:, plane, :DRAWN] = mixed >> np.uint64(plane) & np.uint64(1)
+            sketch = np.packbits(bits.reshape(len(count), -1), axis=1).view(np.int64)
             # Two sums over the set's mixed shingles tell sets apart.
             prints = [
                 np.append(np.cumsum(mix(found ^ np.uint64(salt))), np.uint64(0)) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)
@@ -99,6 +104,26 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, found binary")
 
 
+def _own(sets: DataFrame) -> DataFrame:
+    """How many shingles of a set no other set holds: ``id`` and ``own``, for
+    sets that have any.  A batch's sets are added up before the shuffle."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("found")]
+            if found:
+                row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                shingle, at, often = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle.view(np.int64)), batch.column("id").take(pa.array(row[at])), pa.array(often)],
+                    ["shingle", "id", "often"],
+                )
+
+    held = sets.mapInArrow(run, f"shingle long, id {sets.schema['id'].dataType.simpleString()}, often long")
+    held = held.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("often").alias("often"))
+    return held.where("often = 1").groupBy("id").agg(F.count("*").alias("own"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets have that similarity."""
 
@@ -152,10 +177,14 @@ def _few(df: DataFrame) -> DataFrame:
 
 
 def _unlike(one: str, other: str) -> Column:
-    """Bits in which two sketches differ."""
-    return reduce(
-        Column.__add__, [F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(SKETCH)]
-    )
+    """Coordinates in which two sketches differ."""
+
+    def differing(word: int) -> Column:
+        places = range(word, PLANES * SKETCH, SKETCH)
+        planes = [F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k]) for k in places]
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+
+    return reduce(Column.__add__, [differing(word) for word in range(SKETCH)])
 
 
 def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -180,7 +209,7 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     copies = spark.read.parquet(f"{folder}/copies")
 
     one_each = named.join(firsts.select("print", F.col("first").alias("id")), ["print", "id"], "left_semi")
-    members = one_each.select("id", "n", "sketch", F.explode("buckets").alias("bucket"))
+    members = one_each.select("id", "n", "sketch", F.explode("buckets").alias("bucket"), F.lit(0).cast("long").alias("own"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members.join(shared, "bucket").distinct().withColumn("component", F.col("id")).write.parquet(f"{folder}/members-0")
     members = spark.read.parquet(f"{folder}/members-0")
@@ -188,17 +217,19 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["id"])
 
     links = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    # A pair of the wished similarity differs in a tenth of its sketch's bits;
-    # one that differs in over six standard deviations more is none.
-    share = (1 - percent / 100) / 2
-    most = int(COORDINATES * share + 6 * (COORDINATES * share * (1 - share)) ** 0.5) + 1
+    # Two sets of the wished similarity differ in this share of their sketches;
+    # a pair that differs by over six standard deviations more is none.
+    share = (1 - percent / 100) * (1 - 0.5**PLANES)
+    most = int(DRAWN * share + 6 * (DRAWN * share * (1 - share)) ** 0.5) + 1
     turn, pivots, groups = 0, 2, None
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id")
         chosen = members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= pivots)
+        # Two sets share no more than what either has in common with any other.
+        common = F.least(F.col("m.n") - F.col("m.own"), F.col("p.n") - F.col("p.own"))
         near = (
             (F.col("m.component") != F.col("p.component"))
-            & (100 * F.least("m.n", "p.n") >= percent * F.greatest("m.n", "p.n"))
+            & ((100 + percent) * common >= percent * (F.col("m.n") + F.col("p.n")))
             & (_unlike("m", "p") <= most)
         )
         pairs = members.alias("m").join(chosen.alias("p"), (F.col("m.bucket") == F.col("p.bucket")) & near)
@@ -222,7 +253,11 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         left = left.join(mixed.where("low != high").select("bucket"), "bucket", "left_semi")
         turn, pivots = turn + 1, pivots * 32
-        left.select("bucket", "id", "n", "sketch", "component").write.parquet(f"{folder}/members-{turn}")
+        left.select("bucket", "id", "n", "sketch", "component").write.parquet(f"{folder}/left-{turn}")
+        left = spark.read.parquet(f"{folder}/left-{turn}")
+        own = _own(sets.join(_few(left.select("id").distinct()), "id", "left_semi"))
+        left = left.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+        left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).write.parquet(f"{folder}/members-{turn}")
         members = spark.read.parquet(f"{folder}/members-{turn}")
     if groups is None:
         groups = components(links, f"{folder}/groups")
