@@ -262,3 +262,22 @@ def test_model_slopes_and_base_score(docs, texts):
         base = sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
+
+
+def test_model_learns_from_whole_texts(spark):
+    # A made-up text in which every word fills a page of its own.
+    own = [" water", " house", " green", " music", " night", " paper", " river", " stone", " table", " white"]
+    docs = spark.createDataFrame([(1, "".join(w * 300 for w in own))], "doc_id long, text string")
+    model, ranks = language_model.fit(docs), byte_pairs.shared_ranks(docs, None).value
+    data = np.frombuffer("".join(own).encode(), np.uint8)
+    ids, _ = byte_pairs.merge_words(data, np.cumsum([0, *map(len, own)]), ranks)
+    assert set(model.class_of[ids]) == set(range(len(own)))
+
+
+def test_portions_of_a_long_text_equal_its_windows(monkeypatch):
+    text = np.random.default_rng(4).integers(0, 90, 1000)
+    monkeypatch.setattr(language_model, "HELD", 5 * language_model.STEP)
+    parts = list(language_model.portions([text, text[:7]]))
+    whole = [language_model.windows(text), language_model.windows(text[:7])]
+    assert len(parts) > 5
+    assert all((np.concatenate(a) == np.concatenate(b)).all() for a, b in zip(zip(*parts), zip(*whole)))

@@ -2,8 +2,8 @@
 
 The model reads subword ids.  It predicts the class of the next subword from
 the classes before it; frequent subwords are classes of their own, and within
-a shared class a subword has its share of the corpus.  Every training document
-contributes a stretch of text.  Tasks train copies of the model side by side
+a shared class a subword has its share of the corpus.  It learns from the whole
+text of every training document.  Tasks train copies of the model side by side
 on their own documents, and after each round the copies are averaged.
 
 Texts of any length are cut into windows that overlap, so that every subword
@@ -32,8 +32,8 @@ CLASSES = 96
 #: Width of the model, inputs of a window, and those that only give context.
 WIDTH, WINDOW, CONTEXT = 24, 32, 8
 STEP = WINDOW - CONTEXT
-#: Characters of the stretch that a document adds to the training text.
-STRETCH = 240
+#: Subwords whose windows a task holds at a time while it trains.
+HELD = STEP << 14
 ROUNDS, BATCH, RATE = 3, 32, 0.01
 #: Frequent words whose counts every task holds; the others are joined.
 HEAD = 1 << 20
@@ -64,17 +64,35 @@ def initial_weights() -> np.ndarray:
     return np.random.default_rng(3).normal(0, 0.15, sum(_SIZES)).astype(np.float32)
 
 
-def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs and targets of one text's windows, and which targets are real."""
+def windows(classes: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs and targets of one text's windows, and which targets are real.
+    For a later part of a text, ``before`` holds what the windows look back at."""
     n = len(classes)
     count = -(-n // STEP)
     line = np.full(CONTEXT + 1 + count * STEP, CLASSES - 1, np.int64)
     line[CONTEXT + 1 : CONTEXT + 1 + n] = classes
+    if before is not None:
+        line[: CONTEXT + 1] = before
     at = np.arange(count)[:, None] * STEP + np.arange(WINDOW)
     real = (np.arange(count * STEP) < n).reshape(count, STEP)
     return line[at], line[at[:, CONTEXT:] + 1], real
 
 
+def portions(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The windows of all texts, about ``HELD`` subwords at a time."""
+    cut, held = [], 0
+    for text in texts:
+        for a in range(0, len(text), HELD):
+            part = text[a : a + HELD]
+            cut.append(windows(part, text[a - CONTEXT - 1 : a] if a else None))
+            held += len(part)
+            if held >= HELD:
+                yield tuple(np.concatenate(x) for x in zip(*cut))
+                cut, held = [], 0
+    if cut:
+        yield tuple(np.concatenate(x) for x in zip(*cut))
+
+
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray):
     """Attention of the scored places to all before them, and how much each
     class has to say there.  Exponents are bounded, so that no sum overflows."""
@@ -169,27 +187,27 @@ def _split(text: Column) -> Column:
 
 
 def fit(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> Model:
-    """Train on one stretch of every document, from a place that depends on
-    the text.  Without any document the model knows no difference between
-    subwords."""
+    """Count the subwords of all texts and train on all their windows.  Without
+    any document the model knows no difference between subwords."""
     spark = docs.sparkSession
     ranks = shared_ranks(docs, ranks_path)
     size = ranks.value.size + 1
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - STRETCH, F.lit(0)) + 1).cast("int") + 1
-    stretches = docs.select(_split(F.substring(text, start, F.lit(STRETCH))).alias("words"))
+    words = docs.select(_split(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = Memory(ranks.value)
         for batch in batches:
-            ids = [x.astype(np.int32).tolist() + [size - 1] for x in encoded_rows(batch.column("words"), memory)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["ids"])
+            for row in range(0, batch.num_rows, 256):
+                ids = [np.append(x, size - 1) for x in encoded_rows(batch.column("words").slice(row, 256), memory)]
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([lists], ["ids"])
 
     folder = new_run_dir(spark, "language-model")
-    stretches.mapInArrow(encode, "ids array<int>").write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
+    words.mapInArrow(encode, "ids array<int>").write.parquet(f"{folder}/encoded")
+    encoded = spark.read.parquet(f"{folder}/encoded")
     # At most one row for each subword of the vocabulary.
-    counted = stretches.select(F.explode("ids").alias("id")).groupBy("id").count().toPandas()
+    counted = encoded.select(F.explode("ids").alias("id")).groupBy("id").count().toPandas()
     often = np.full(size, 0.1)
     often[counted["id"]] += counted["count"]
     own = CLASSES - 1 - 16
@@ -205,15 +223,15 @@ def fit(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None)
     for turn in range(ROUNDS if len(counted) else 0):
 
         def learn(batches: Iterable[pa.RecordBatch], flat=flat, turn=turn) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cut = [windows(class_of[x.values.to_numpy()]) for x in batch.column("ids")]
-                if cut:
-                    flat_, weight = train(flat, *(np.concatenate(x) for x in zip(*cut)), seed=turn), float(len(cut))
-                    index = pa.array(np.arange(len(flat_)))
-                    columns = [index, pa.array(flat_ * weight, pa.float64()), pa.array(np.full(len(flat_), weight))]
-                    yield pa.RecordBatch.from_arrays(columns, ["index", "sum", "weight"])
-
-        mean = stretches.mapInArrow(learn, "index long, sum double, weight double").groupBy("index")
+            texts = (class_of[x.values.to_numpy()] for batch in batches for x in batch.column("ids"))
+            own, weight = flat, 0.0
+            for inputs, targets, real in portions(texts):
+                own, weight = train(own, inputs, targets, real, seed=turn), weight + real.sum()
+            if weight:
+                columns = [np.arange(len(own)), own.astype(np.float64) * weight, np.full(len(own), weight)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["index", "sum", "weight"])
+
+        mean = encoded.mapInArrow(learn, "index long, sum double, weight double").groupBy("index")
         found = mean.agg((F.sum("sum") / F.sum("weight")).alias("mean")).toPandas().sort_values("index")
         flat = found["mean"].to_numpy(np.float32)
     return Model(flat, class_of, within)
