@@ -211,6 +211,14 @@ def test_vector_search_reaches_the_wished_recall(spark):
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_returns_as_many_vectors_as_wished(spark):
+    vectors = np.random.default_rng(6).normal(size=(1500, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for recall in (0.1, 0.8):
+        found = neighbours.search(table, F.col("vec_id") % 20 == 0, recall=recall).groupBy("query_id").count()
+        assert [r["count"] for r in found.collect()] == [20] * 75
+
+
 def test_url_rules_equal_trying_every_rule(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("b.a.com", "/en/", "allow"), ("net", "/fr/", "block")]
     hosts, paths = ["a.com", "B.a.com", "c.b.a.com", "xa.com", "net", "q.NET"], ["", "/", "/en/1", "/en", "/fr/?q#z"]

@@ -193,20 +193,32 @@ def search(
     vector_blocks = -(-max(sizes.values()) // BLOCK)
     query_blocks = -(-asking.count() // BLOCK)
 
-    # What a query finds in the sample bounds what it can still use elsewhere.
-    known = spark.sparkContext.broadcast(_matrix(chosen["vector"]))
-
-    def enough(vector: np.ndarray) -> float:
-        score = known.value @ vector
+    # What a query finds among the sample's vectors in the leaves that it visits
+    # bounds what it can still use from these leaves.
+    placed = indexed.orderBy(F.xxhash64("key"), "key").limit(sample).select("vector", "leaf").toPandas()
+    known = spark.sparkContext.broadcast((_matrix(placed["vector"]), placed["leaf"].to_numpy()))
+
+    def visited(vector: np.ndarray) -> list[int]:
+        """The best leaves, and more while they hold too few vectors."""
+        leaves, held = [], 0
+        for leaf in tree.value.visits(vector):
+            if len(leaves) >= visits and held > nearest:
+                break
+            leaves.append(leaf)
+            held += sizes.get(leaf, 0)
+        return leaves
+
+    def enough(vector: np.ndarray, leaves: list[int]) -> float:
+        vectors, leaf = known.value
+        score = (vectors @ vector)[np.isin(leaf, leaves)]
         return float(np.partition(score, -nearest - 1)[-nearest - 1]) if len(score) > nearest else -np.inf
 
     def route(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            part = part.assign(least=[enough(np.array(v)) for v in part["vector"]])
-            leaves = [
-                [leaf for leaf, _ in zip(tree.value.visits(np.array(v)), range(visits))] for v in part["vector"]
-            ]
-            yield part.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
+            queries = [np.array(v) for v in part["vector"]]
+            leaves = [visited(v) for v in queries]
+            part = part.assign(least=[enough(*x) for x in zip(queries, leaves)], leaf=leaves)
+            yield part.explode("leaf").astype({"leaf": "int64"})
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
