@@ -289,3 +289,13 @@ def test_portions_of_a_long_text_equal_its_windows(monkeypatch):
     whole = [language_model.windows(text), language_model.windows(text[:7])]
     assert len(parts) > 5
     assert all((np.concatenate(a) == np.concatenate(b)).all() for a, b in zip(zip(*parts), zip(*whole)))
+
+
+def test_names_beside_a_value_with_few_mentions_are_judged(spark):
+    # A made-up nickname beside a made-up address in three contexts, one of them copied.
+    rows = [" ".join([*prose(9), "Quimbert", "qb@mail.example", *prose(9)]) for _ in range(3)]
+    rows += rows[:1] * 5 + [" ".join(prose(40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert not [t for t in got.values() if "Quimbert" in t]
+    assert all(got[i] == rows[i] for i in range(8, len(rows)))

@@ -5,7 +5,9 @@ the corpus says about them: if a word keeps turning up beside one protected
 value and rarely elsewhere, reading the word reveals the value.  The measure
 is pointwise mutual information between word and value as a share of the
 value's own information; terms above one threshold are generalised and terms
-above a higher one removed.
+above a higher one removed.  How likely the value is beside the word is taken
+at the lower end of its confidence interval, so that values with few mentions
+are judged too, but by less than what a few coincidences could show.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterable, Iterator
 from hashlib import blake2b, sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +30,8 @@ from tidesync.session import new_run_dir
 KINDS = ("email", "ip", "card", "phone", "general", "remove")
 #: Words on either side of a protected value that count as its context.
 REACH = 4
-#: Different contexts in which a term must accompany a value.
-SUPPORT = 5
+#: Standard deviations to the lower end of the confidence interval (95%, one-sided).
+SURE = 1.645
 GENERALISE, REMOVE = 0.8, 0.95
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -103,11 +105,17 @@ def contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, int,
             yield text[a:b].lower(), a, b, value, context
 
 
+def _at_least(share: Column, n: Column) -> Column:
+    """Lower end of Wilson's interval for a share seen in ``n`` cases."""
+    spread = F.sqrt(share * (1 - share) / n + SURE**2 / (4 * n * n))
+    return (share + SURE**2 / (2 * n) - SURE * spread) / (1 + SURE**2 / n)
+
+
 def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``text_key`` (MD5 of the text) and ``terms``: the places of terms that
     reveal a protected value beside them.
 
-    Copies of a text, or of the words around a value, count as one context.
+    Copies of a text, or of the words around a value, count as one case.
     A term's frequency is counted over all texts.  The result is a written
     table, so that Spark knows its size when it plans the join with the texts.
     """
@@ -116,31 +124,35 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            rows = [
-                (*found, key)
-                for text, key in zip(part.column("text").to_pylist(), part.column("text_key").to_pylist())
-                if (spans := find_spans(text))
-                for found in contexts(text, spans)
-            ]
-            names = ["term", "start", "end", "value", "context", "text_key"]
-            types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
+            rows = []
+            for text, key in zip(part.column("text").to_pylist(), part.column("text_key").to_pylist()):
+                seen = set()
+                for term, start, end, value, context in contexts(text, find_spans(text)):
+                    # A term between two mentions of a value is beside it once.
+                    rows.append((term, start, end, value, context, int((start, value) not in seen), key))
+                    seen.add((start, value))
+            names = ["term", "start", "end", "value", "context", "fresh", "text_key"]
+            types = [pa.string(), *[pa.int64()] * 5, pa.string()]
             columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)]
             columns[0] = pa.array(split_words(columns[0], breaks=_BREAKS).hash.view("int64"))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     folder = new_run_dir(spark, "revealing-terms")
-    schema = "term long, start long, end long, value long, context long, text_key string"
+    schema = "term long, start long, end long, value long, context long, fresh long, text_key string"
     texts.withColumn("text_key", F.md5("text")).mapInArrow(near, schema).write.parquet(f"{folder}/near")
     near_values = spark.read.parquet(f"{folder}/near")
-    together = near_values.groupBy("term", "value").agg(F.count_distinct("context").alias("together"))
-    together.where(F.col("together") >= SUPPORT).write.parquet(f"{folder}/pairs")
+    by_context = near_values.groupBy("term", "value", "context").agg(F.sum("fresh").alias("beside"))
+    together = by_context.groupBy("term", "value").agg(F.count("*").alias("together"), F.sum("beside").alias("beside"))
+    together.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     count_words(texts, breaks=_BREAKS).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words").withColumnRenamed("word", "term")
     values = near_values.groupBy("value").agg(F.count_distinct("context").alias("contexts"))
     total = F.lit(max(2, words.agg(F.sum("often")).first()[0] or 0))
     information = F.log2(total / F.col("contexts"))
-    mutual = F.log2(F.col("together") * total / (F.col("often") * F.col("contexts")))
+    # Copies raise both counts of the share, but not the number of cases.
+    cases = F.col("often") * F.col("together") / F.greatest("beside", "together")
+    mutual = information + F.log2(_at_least(F.least(F.lit(1.0), F.col("beside") / F.col("often")), cases))
     revealing = (
         pairs.join(words, "term")
         .join(values, "value")
