@@ -299,3 +299,15 @@ def test_names_beside_a_value_with_few_mentions_are_judged(spark):
     got = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
     assert not [t for t in got.values() if "Quimbert" in t]
     assert all(got[i] == rows[i] for i in range(8, len(rows)))
+
+
+def test_revealing_terms_go_wherever_they_stand(spark):
+    # A made-up nickname beside a made-up address, far from it, and in a text without it.
+    rows = [" ".join([*prose(9), "Zorblax", "zb@mail.example", *prose(9)]) for _ in range(12)]
+    rows += ["é 🎉 " + rows.pop() + " zorblax", "日本 (Zorblax) " + " ".join(prose(9)), f"{VOCABULARY[0]} zorblax@other.example"]
+    plain = [" ".join(prose(40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows + plain)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert not [t for t in got.values() if "zorblax" in t.lower()]
+    assert re.fullmatch(r"日本 \((\[term\])?\) .*", got[12]) and got[12].endswith(rows[12][15:])
+    assert got[13] == f"{VOCABULARY[0]} [email]" and [got[i] for i in range(14, len(got))] == plain

@@ -16,13 +16,15 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b, sha256
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.llm.words import PUNCTUATION, SPACES, count_words, slices, split_words
+from tidesync.llm.words import PUNCTUATION, SPACES, count_words, slices, split_words, string_buffers
 from tidesync.session import new_run_dir
 
 #: Kinds of spans in the order in which spans with one start are listed; the
@@ -33,6 +35,8 @@ REACH = 4
 #: Standard deviations to the lower end of the confidence interval (95%, one-sided).
 SURE = 1.645
 GENERALISE, REMOVE = 0.8, 0.95
+#: Numbers of 64 bits that tell which words may be revealing terms.
+MARKS = 1 << 18
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -112,8 +116,8 @@ def _at_least(share: Column, n: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``text_key`` (MD5 of the text) and ``terms``: the places of terms that
-    reveal a protected value beside them.
+    """``text_key`` (MD5 of the text) and ``terms``: all places of terms that
+    reveal a protected value, also those far from it or in texts without it.
 
     Copies of a text, or of the words around a value, count as one case.
     A term's frequency is counted over all texts.  The result is a written
@@ -139,7 +143,8 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     folder = new_run_dir(spark, "revealing-terms")
     schema = "term long, start long, end long, value long, context long, fresh long, text_key string"
-    texts.withColumn("text_key", F.md5("text")).mapInArrow(near, schema).write.parquet(f"{folder}/near")
+    keyed = texts.withColumn("text_key", F.md5("text"))
+    keyed.mapInArrow(near, schema).write.parquet(f"{folder}/near")
     near_values = spark.read.parquet(f"{folder}/near")
     by_context = near_values.groupBy("term", "value", "context").agg(F.sum("fresh").alias("beside"))
     together = by_context.groupBy("term", "value").agg(F.count("*").alias("together"), F.sum("beside").alias("beside"))
@@ -156,11 +161,37 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     revealing = (
         pairs.join(words, "term")
         .join(values, "value")
-        .select("term", "value", (mutual / information).alias("share"))
+        .groupBy("term")
+        .agg(F.max(mutual / information).alias("share"))
         .where(F.col("share") >= GENERALISE)
     )
+    revealing.write.parquet(f"{folder}/revealing")
+    revealing = spark.read.parquet(f"{folder}/revealing")
+    # One bit for each term that may be revealing spares the join most words.
+    marks = revealing.select(F.col("term").bitwiseAND(MARKS - 1).alias("at"), F.shiftrightunsigned("term", 58).alias("bit"))
+    marks = marks.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, cast(bit as int))")).alias("bits")).toPandas()
+    bits = np.zeros(MARKS, np.int64)
+    bits[marks["at"].to_numpy(np.int64)] = marks["bits"]
+    shared = spark.sparkContext.broadcast(bits.view(np.uint64))
+
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            words = split_words(part.column("text"), breaks=_BREAKS)
+            own = shared.value[words.hash & np.uint64(MARKS - 1)]
+            hit = np.flatnonzero((own >> (words.hash >> np.uint64(58))) & np.uint64(1))
+            if len(hit):
+                data, offsets = string_buffers(part.column("text"))
+                # Places count code points, of which each has one byte that continues none.
+                points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                row = np.searchsorted(words.row, hit, "right") - 1
+                start, end = (points[x[hit]] - points[offsets[row]] for x in (words.start, words.end))
+                columns = [pa.array(words.hash[hit].view(np.int64)), pa.array(start), pa.array(end)]
+                keys = part.column("text_key").take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*columns, keys], ["term", "start", "end", "text_key"])
+
+    found = keyed.mapInArrow(occurrences, "term long, start long, end long, text_key string")
     kind = F.when(F.col("share") >= REMOVE, KINDS.index("remove")).otherwise(KINDS.index("general"))
-    places = near_values.join(revealing, ["term", "value"]).groupBy("text_key", "start", "end").agg(F.max(kind).alias("kind"))
+    places = found.join(revealing, "term").groupBy("text_key", "start", "end").agg(F.max(kind).alias("kind"))
     places.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms")).write.parquet(
         f"{folder}/terms"
     )
@@ -174,7 +205,13 @@ def _with_terms(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _all_spans(text: str | None, terms: list[dict] | None) -> list[Span]:
-    return sorted([*find_spans(text or ""), *((t["start"], t["kind"], t["end"]) for t in terms or [])])
+    """Addresses, numbers, and the revealing terms outside them."""
+    spans = find_spans(text or "")
+    if not terms:
+        return spans
+    starts, ends = [a for a, _, _ in spans], [0, *accumulate((b for _, _, b in spans), max)]
+    outside = [t for t in terms if ends[bisect_left(starts, t["end"])] <= t["start"]]
+    return sorted([*spans, *((t["start"], t["kind"], t["end"]) for t in outside)])
 
 
 def _listed(spans: Iterable[Span]) -> str:
