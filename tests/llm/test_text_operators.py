@@ -311,3 +311,10 @@ def test_revealing_terms_go_wherever_they_stand(spark):
     assert not [t for t in got.values() if "zorblax" in t.lower()]
     assert re.fullmatch(r"日本 \((\[term\])?\) .*", got[12]) and got[12].endswith(rows[12][15:])
     assert got[13] == f"{VOCABULARY[0]} [email]" and [got[i] for i in range(14, len(got))] == plain
+
+
+def test_revealing_names_may_begin_with_any_capital(spark):
+    # Made-up names that never occur in small letters, beside made-up addresses.
+    rows = [" ".join([*prose(9), name, f"{at}@mail.example", *prose(9)]) for name, at in (("Élodarn", "e"), ("Жорблак", "z")) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(rows + [" ".join(prose(40)) for _ in range(40)])), "doc_id long, text string")
+    assert not [r.text for r in privacy.sanitise(docs).collect() if "lodarn" in r.text or "орблак" in r.text]

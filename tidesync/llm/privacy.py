@@ -92,7 +92,7 @@ def _number(*parts: str) -> int:
 
 
 def contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, int, int]]:
-    """Terms around each span: the term in lower case, its start and end, and
+    """Terms around each span: the term as written, its start and end, and
     numbers for the protected value and for the words of the context."""
     words = [m.span() for m in _TERM.finditer(text)]
     starts = [a for a, _ in words]
@@ -106,7 +106,7 @@ def contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, int,
         value = _number(KINDS[kind], text[start:end].lower())
         context = _number(*(text[a:b].lower() for a, b in near))
         for a, b in near:
-            yield text[a:b].lower(), a, b, value, context
+            yield text[a:b], a, b, value, context
 
 
 def _at_least(share: Column, n: Column) -> Column:
@@ -138,6 +138,7 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
             names = ["term", "start", "end", "value", "context", "fresh", "text_key"]
             types = [pa.string(), *[pa.int64()] * 5, pa.string()]
             columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)]
+            # Hashed as in the counts of all words, where only A to Z change case.
             columns[0] = pa.array(split_words(columns[0], breaks=_BREAKS).hash.view("int64"))
             yield pa.RecordBatch.from_arrays(columns, names)
 
