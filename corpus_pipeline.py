@@ -2,7 +2,7 @@
 
 Documents of low quality go; of each group of near-equal documents one stays;
 documents that hold test items go; personal data is taken out of the texts;
-what remains is encoded.  Every stage reads what the one before it wrote.
+what remains is encoded, and decoded again.  Every stage reads what the one before it wrote.
 """
 
 from __future__ import annotations
@@ -45,8 +45,9 @@ def take_out_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Subword ids of every document."""
-    return byte_pairs.encode(docs)
+    """Subword ids of every document, and the text decoded from them."""
+    decoded = byte_pairs.decode(byte_pairs.encode(docs))
+    return decoded.withColumn("text", F.col("data").cast("string")).drop("data")
 
 
 STAGES = [

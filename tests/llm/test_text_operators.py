@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidesync.llm import (
     byte_pairs,
     language_model,
@@ -318,3 +319,9 @@ def test_revealing_names_may_begin_with_any_capital(spark):
     rows = [" ".join([*prose(9), name, f"{at}@mail.example", *prose(9)]) for name, at in (("Élodarn", "e"), ("Жорблак", "z")) for _ in range(12)]
     docs = spark.createDataFrame(list(enumerate(rows + [" ".join(prose(40)) for _ in range(40)])), "doc_id long, text string")
     assert not [r.text for r in privacy.sanitise(docs).collect() if "lodarn" in r.text or "орблак" in r.text]
+
+
+def test_last_stage_returns_ids_and_decoded_texts(docs, texts):
+    rows = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in texts}
+    assert all(len(r.ids) == r.n_tokens for r in rows)

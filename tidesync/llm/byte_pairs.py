@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidesync.llm.words import hash_spans, mix, string_buffers
 
@@ -205,7 +206,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``doc_id`` and ``data``: the bytes that each row's ``ids`` stand for.
+    """The same rows with ``data``: the bytes that each row's ``ids`` stand for.
     Null ids give no bytes."""
     ranks = shared_ranks(encoded, ranks_path)
 
@@ -214,10 +215,9 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
             data = [
                 decode_ids(np.array(x.as_py() or [], np.int64), ranks.value).tobytes() for x in batch.column("ids")
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], ["doc_id", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, data binary")
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("data", T.BinaryType())]))
 
 
 def decode_ids(ids: np.ndarray, ranks: Ranks) -> np.ndarray:
