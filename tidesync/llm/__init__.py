@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
 * :mod:`near_duplicates`: groups of near-equal documents
 * :mod:`leaks`: passages of test items inside training documents
 * :mod:`byte_pairs`: byte-level subword ids and back
+* :mod:`spelling`: frequent words one letter apart, with their usual spelling
+* :mod:`infill`: examples for filling in the middle of a text
+* :mod:`set_join`: groups of documents that share most of their shingles
 
 :mod:`words` holds the shared tokenisation of Arrow text columns and
 :mod:`jobs` the queries over the document tables.

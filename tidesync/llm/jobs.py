@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.llm import byte_pairs, language_model, leaks, near_duplicates, neighbours, privacy, quality, repeats, toxicity, url_rules
+from tidesync.llm import (
+    byte_pairs,
+    infill,
+    language_model,
+    leaks,
+    near_duplicates,
+    neighbours,
+    privacy,
+    quality,
+    repeats,
+    set_join,
+    toxicity,
+    url_rules,
+)
 
 #: Host, path and verdict of the rules for crawled pages.
 PAGE_RULES = [
@@ -105,3 +118,21 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learnt")).alias("held_out"), *[c for c in scored.columns if c not in ("doc_id", "learnt")]
     )
+
+
+def fill_in_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and turned for filling in its middle; the example
+    and the text rebuilt from it as digests."""
+    made = infill.rearrange(_table(spark, folder, "documents"))
+    text = infill.restored(F.col("output"), F.col("form"))
+    return made.select(
+        *[c for c in made.columns if c != "output"],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share four fifths of their five-word
+    shingles, for every document."""
+    return set_join.group(_table(spark, folder, "documents"))
