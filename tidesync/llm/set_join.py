@@ -37,10 +37,11 @@ LENGTH_WEIGHT = 0.0085
 
 
 class Lists:
-    """Inverted lists over documents added one by one."""
+    """Inverted lists over documents added one by one, none of which has
+    fewer than ``smallest`` shingles."""
 
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
+    def __init__(self, percent: int, smallest: int) -> None:
+        self.percent, self.smallest = percent, smallest
         self.sizes: list[int] = []
         self.held: defaultdict[int, dict[int, list[int]]] = defaultdict(dict)
         self.joined: list[int] = []
@@ -53,11 +54,14 @@ class Lists:
     def add(self, found: list[int], size: int) -> list[int]:
         """Add a set, of whose ``size`` shingles ``found`` can occur in others.
         Returns earlier documents linked to it, one for each group of them."""
+        partner = max(self.smallest, -(-self.percent * size // 100))
+        least = -(-self.percent * (size + partner) // (100 + self.percent))
+        if len(found) < least:
+            return []
         lists: defaultdict[int, list[list[int]]] = defaultdict(list)
         for shingle in found:
             for cell, ids in self.held[shingle].items():
                 lists[cell].append(ids)
-        least = -(-self.percent * size // 100)
         links: dict[int, int] = {}
         home = None
         for cell, shared in lists.items():
@@ -207,14 +211,23 @@ def _search(items: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of each item, enough to join all that belong together."""
 
     def run(table: pa.Table) -> pa.Table:
-        prints, sizes = table["print"].to_numpy(), table["n"].to_pylist()
+        prints, sizes, clusters = table["print"].to_numpy(), table["n"].to_pylist(), table["cluster"].to_pylist()
         found = [np.frombuffer(x.as_buffer(), np.int64) for x in table["found"]]
         shingle, at, often = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        lists, links, done = Lists(percent), [], 0
-        for k, size in enumerate(sizes):
+        smallest: dict[int, int] = {}
+        for cluster, size in zip(clusters, sizes):
+            smallest[cluster] = min(size, smallest.get(cluster, size))
+        searched = {cluster: Lists(percent, size) for cluster, size in smallest.items()}
+        members: defaultdict[int, list[int]] = defaultdict(list)
+        links, done = [], 0
+        for k, (cluster, size) in enumerate(zip(clusters, sizes)):
             mine = at[done : done + size]
             done += size
-            links += [(prints[k], prints[other]) for other in lists.add(mine[often[mine] > 1].tolist(), size)]
+            lists, members_here = searched[cluster], members[cluster]
+            for other in lists.add(mine[often[mine] > 1].tolist(), size):
+                links.append((prints[k], prints[members_here[other]]))
+            if len(lists.sizes) > len(members_here):
+                members_here.append(k)
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -260,10 +273,10 @@ def group(
     held = held.withColumn("block", F.pmod(F.xxhash64("print"), "blocks"))
     # Small clusters share items; a large one has its first block in each of its items.
     together = held.where("blocks = 1").select(
-        F.pmod(F.xxhash64("cluster"), F.lit(small // block + 1)).alias("home"), F.lit(-1).cast("long").alias("part"), "print", "n", "found"
+        F.pmod(F.xxhash64("cluster"), F.lit(small // block + 1)).alias("home"), F.lit(-1).cast("long").alias("part"), "cluster", "print", "n", "found"
     )
     parts = F.when(F.col("block") == 0, F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    apart = held.where("blocks > 1").select(F.col("cluster").alias("home"), F.explode(parts).alias("part"), "print", "n", "found")
+    apart = held.where("blocks > 1").select(F.col("cluster").alias("home"), F.explode(parts).alias("part"), "cluster", "print", "n", "found")
     links = written(_search(together.union(apart), percent), "links")
     groups = written(components(links, f"{folder}/groups"), "grouped")
     large = held.where("blocks > 1")
@@ -281,7 +294,7 @@ def group(
         asked = named.where("left").withColumn("chunk", F.pmod(F.xxhash64("print", F.lit(1)), "chunks"))
         asked = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("of"))
         items = met.unionByName(asked).select(
-            F.col("cluster").alias("home"), (F.col("chunk") * F.col("blocks") + F.col("of")).alias("part"), "print", "n", "found"
+            F.col("cluster").alias("home"), (F.col("chunk") * F.col("blocks") + F.col("of")).alias("part"), "cluster", "print", "n", "found"
         )
         links = links.union(_search(items.dropDuplicates(["home", "part", "print"]), percent))
         groups = written(components(links, f"{folder}/regroups"), "regrouped")
