@@ -19,8 +19,10 @@ types (see :func:`tidesync.operators.schema.conform_schema`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -75,7 +77,8 @@ def apply_deletes(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(keys[0]).isNull(), 1)).alias("n_null")
     ).first()
     if flags["n_null"]:
-        return table.where(F.lit(False))
+        # No row has a negative number.  A plain "false" would drop the earlier phases' row counts from the plan.
+        return table.where(F.monotonically_increasing_id() < 0)
     if flags["n"]:
         return kept.where(F.col(keys[0]).isNotNull())
     return kept
@@ -89,17 +92,22 @@ def _keep_old(new, old, dtype):
 
 
 def patch(
-    table: DataFrame, patches: DataFrame, keys: Sequence[str], how: str = "left"
+    table: DataFrame, patches: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """Overwrite ``table`` cells with the non-null cells of ``patches``.
 
     ``patches`` holds at most one row per key and any subset of the table's
     payload columns.  Rows without a patch are returned unchanged; the
-    output keeps the table's column order and types.
+    output keeps the table's column order and types.  With ``null_safe`` a
+    null key matches a null key, else nothing.
     """
     payload = [c for c in patches.columns if c not in keys]
-    renamed = patches.select(*keys, *[F.col(c).alias(_U + c) for c in payload])
-    joined = table.join(renamed, list(keys), how)
+    if null_safe:
+        renamed = patches.select(*[F.col(c).alias(_U + c) for c in patches.columns])
+        joined = table.join(renamed, [F.col(k).eqNullSafe(F.col(_U + k)) for k in keys], how)
+    else:
+        renamed = patches.select(*keys, *[F.col(c).alias(_U + c) for c in payload])
+        joined = table.join(renamed, list(keys), how)
     types = dict((f.name, f.dataType) for f in table.schema.fields)
     cols = []
     for c in table.columns:
@@ -119,15 +127,21 @@ def batch_updates(
 
 
 def apply_updates(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], op: str = "op", seq: str | None = None
+    table: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    op: str = "op",
+    seq: str | None = None,
+    null_keys: str = "ignore",
 ) -> DataFrame:
     """Patch rows with the update rows of one batch (phase 3).
 
     The batch must hold at most one update per key; see
-    :func:`duplicate_updates`.
+    :func:`duplicate_updates`.  With ``null_keys="sql"`` an update without a
+    key patches the rows without one.
     """
     updates = batch_updates(changes, keys, op, seq).select(*table.columns)
-    return patch(table, updates, keys)
+    return patch(table, updates, keys, null_safe=null_keys == "sql")
 
 
 def latest_cells(
@@ -211,15 +225,21 @@ def batch_stats(
     )
 
 
+def lacks_key(keys: Sequence[str]) -> Column:
+    """Whether any of a row's key columns is null."""
+    return reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+
+
 def check_batch(
     changes: DataFrame,
     keys: Sequence[str],
     batch: str | None = None,
     op: str = "op",
     seq: str | None = None,
+    null_keys: str = "error",
 ) -> dict:
-    """Raise ``ValueError`` when a batch holds two updates for a key or a
-    change with a null key.  Returns the number of keys each batch names
+    """Raise ``ValueError`` when a batch holds two updates for a key or, with
+    ``null_keys="error"``, a change with a null key.  Returns the number of keys each batch names
     (``{batch: n}``, or ``{None: n}`` without ``batch``), a measured bound
     for broadcasting its key tables."""
     rows = batch_stats(changes, keys, batch, op, seq).collect()
@@ -227,33 +247,52 @@ def check_batch(
         if r["max_updates"] and r["max_updates"] > 1:
             dups = duplicate_updates(changes, keys, batch, op, seq).limit(5).collect()
             raise ValueError(f"batch holds several updates for one key, e.g. {dups}")
-        if r["null_keys"]:
+        if r["null_keys"] and null_keys == "error":
             raise ValueError(f"change with a null key in batch {r[batch] if batch else ''}")
     return {(r[batch] if batch else None): r["n_keys"] for r in rows}
 
 
+class RowCount:
+    """The number of a frame's rows, observed while a plan that holds it runs."""
+
+    def __init__(self, name: str) -> None:
+        self._seen = Observation(name)
+        self._rows: DataFrame | None = None
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        self._rows = df
+        return df.observe(self._seen, F.count(F.lit(1)).alias("n"))
+
+    def value(self) -> int:
+        try:
+            return int(self._seen.get["n"])
+        except Py4JJavaError:
+            # Adaptive execution drops a part of the plan, with its count, where a later part turns out to be empty.
+            return self._rows.count()
+
+
 class PhaseCounts:
     """Row counts observed while a merged table is written."""
 
     def __init__(self) -> None:
-        self.before = Observation("before")
-        self.after_insert = Observation("after_insert")
-        self.after_delete = Observation("after_delete")
-        self.after_update = Observation("after_update")
+        self.before = RowCount("before")
+        self.after_insert = RowCount("after_insert")
+        self.after_delete = RowCount("after_delete")
+        self.after_update = RowCount("after_update")
         # Rows merged outside the observed plan (for example rows of keys a
         # batch does not touch), added to every phase's count.
-        self.offset: Observation | None = None
+        self.offset: RowCount | None = None
 
     def rows(self) -> list[tuple[str, int]]:
-        extra = int(self.offset.get["n"]) if self.offset is not None else 0
+        extra = self.offset.value() if self.offset is not None else 0
         return [
-            (name, int(getattr(self, name).get["n"]) + extra)
+            (name, getattr(self, name).value() + extra)
             for name in ("before", "after_insert", "after_delete", "after_update")
         ]
 
 
-def _count(df: DataFrame, obs: Observation | None) -> DataFrame:
-    return df if obs is None else df.observe(obs, F.count(F.lit(1)).alias("n"))
+def _count(df: DataFrame, count: RowCount | None) -> DataFrame:
+    return df if count is None else count.watch(df)
 
 
 def merge_batch(
@@ -263,9 +302,13 @@ def merge_batch(
     op: str = "op",
     counts: PhaseCounts | None = None,
     seq: str | None = None,
+    null_keys: str = "ignore",
 ) -> DataFrame:
     """Apply one batch with the three phases; output in the table's columns.
 
+    ``null_keys`` is that of :func:`apply_deletes`; with ``"ignore"`` leave
+    changes without a key out beforehand, or their inserts are added.
+
     The distinct hashes whole rows, so a key holding a large share of the
     table still spreads over many tasks; the joins on the key that follow
     are left to adaptive execution, which broadcasts the small change side
@@ -275,10 +318,8 @@ def merge_batch(
     inserts = filter_op(valid, "I", op).select(*table.columns)
     unioned = _count(table, counts and counts.before).unionByName(inserts)
     distinct = unioned.dropDuplicates()
-    kept = _count(distinct, counts and counts.after_insert).join(
-        delete_keys(valid, keys, op), list(keys), "left_anti"
-    )
-    updated = apply_updates(_count(kept, counts and counts.after_delete), valid, keys, op, seq)
+    kept = apply_deletes(_count(distinct, counts and counts.after_insert), valid, keys, op, null_keys)
+    updated = apply_updates(_count(kept, counts and counts.after_delete), valid, keys, op, seq, null_keys)
     return _count(updated, counts and counts.after_update)
 
 
@@ -439,7 +480,7 @@ def merge_batch_touched(
     cols = table.columns
     payload = [c for c in cols if c not in keys]
     info = touched.select(*keys, _HAS_D, *[_U + c for c in payload])
-    clean_rows = Observation("clean") if counts is not None else None
+    clean_rows = RowCount("clean") if counts is not None else None
     clean = _count(table.join(info, list(keys), "left_anti"), clean_rows)
     moved = _count(table.join(info, list(keys), "left_semi"), counts and counts.before)
     distinct = _count(moved.unionByName(inserts.select(*cols)).dropDuplicates(), counts and counts.after_insert)

@@ -22,11 +22,12 @@ from tidesync.operators.phased import (
     PhaseCounts,
     batch_key_summary,
     check_batch,
+    lacks_key,
     merge_batch,
     merge_batch_touched,
     touched_key_summary,
 )
-from tidesync.sinks.parquet import publish_version
+from tidesync.sinks.parquet import overwrite_partitions, publish_version
 from tidesync.sources import fs
 from tidesync.sources.parquet import complete_versions, read_table, version_name
 
@@ -63,6 +64,7 @@ def apply_batches(
     work: str | None = None,
     watch: Column | None = None,
     key_counts: dict | None = None,
+    null_keys: str = "error",
 ) -> list[int]:
     """Merge every staged batch not yet published into the snapshot at ``root``.
 
@@ -71,10 +73,16 @@ def apply_batches(
     ``base``'s columns plus the change code and ``batch``; it must also hold
     the batch of the newest published version when there is one.  The
     pending batches are validated in one aggregate before anything is
-    written: a batch with two updates for one key or a change with a null
-    key stops the run.  With ``seq``, redelivered copies of one change count
+    written: a batch with two updates for one key stops the run.  With ``seq``, redelivered copies of one change count
     as that one change.
 
+    ``null_keys`` says what becomes of rows without a key.  ``"error"`` stops
+    the run before it writes if a pending change or ``base`` has any.
+    ``"ignore"`` sets such changes aside in the table ``_rejects`` below
+    ``root`` and leaves table rows without a key as they are.  ``"sql"``
+    compares keys like SQL's ``NOT IN``: a delete without a key empties the
+    table, and any delete removes the rows without one.
+
     Only the first merge from ``base`` shuffles the whole table.  A version
     this function published is distinct except where the previous batch's
     updates made rows equal, so later merges shuffle just the rows of keys
@@ -90,6 +98,8 @@ def apply_batches(
     the batches were already validated, with their key counts.  Returns the
     batches applied by this call.
     """
+    if null_keys not in ("error", "ignore", "sql"):
+        raise ValueError(f"unknown way to treat null keys: {null_keys}")
     if batches is None:
         batches = sorted(r[0] for r in changes.select(batch).distinct().collect())
     versions = complete_versions(spark, root)
@@ -99,8 +109,16 @@ def apply_batches(
         return []
     current = versions[-1] if versions else None
     wanted = pending + ([current] if current is not None else [])
+    if null_keys == "error" and current is None and not base.where(lacks_key(keys)).isEmpty():
+        raise ValueError("the table has rows with a null key")
+    feed = changes
+    if null_keys == "ignore":
+        changes = changes.where(~lacks_key(keys))
     if key_counts is None or any(b not in key_counts for b in pending):
-        key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq)
+        key_counts = check_batch(changes.where(F.col(batch).isin(wanted)), keys, batch, op, seq, null_keys)
+    if null_keys == "ignore":
+        ignored = feed.where(lacks_key(keys) & F.col(batch).isin(pending))
+        overwrite_partitions(ignored, f"{root}/_rejects", [batch])
     payload = [c for c in base.columns if c not in keys]
     order = ([current] if current is not None else []) + list(pending)
     next_batch = spark.createDataFrame(
@@ -124,8 +142,9 @@ def apply_batches(
     for b in pending:
         table = read_table(spark, f"{root}/{version_name(current)}", schema) if current is not None else base
         counts = PhaseCounts()
-        if not prev_known:
-            merged = merge_batch(table, changes.where(F.col(batch) == b), keys, op, counts, seq)
+        if not prev_known or null_keys == "sql":
+            null_rule = "sql" if null_keys == "sql" else "ignore"
+            merged = merge_batch(table, changes.where(F.col(batch) == b), keys, op, counts, seq, null_rule)
         else:
             merged = merge_batch_touched(
                 table,

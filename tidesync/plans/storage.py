@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidesync.plans import cafe
 from tidesync.plans.audit import EIGHT_TABLES
 from tidesync.session import new_run_dir
+from tidesync.sinks import compaction
 from tidesync.sinks import parquet as sink
 from tidesync.sources import catalog
 from tidesync.sources.parquet import read_table, read_versioned, version_name
@@ -116,6 +117,24 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migrate(spark, sources, target)
 
 
+#: Files that a compacted snapshot has at most.
+SNAPSHOT_FILES = 20
+
+
+def compact_stores(spark: SparkSession, changes_path: str, snapshot_path: str) -> DataFrame:
+    """Compact a staging folder to one file per refresh batch and a snapshot
+    folder to twenty files at most; report the files and rows of each batch
+    and of the snapshot (as batch 0), read back."""
+    compaction.compact(spark, changes_path, by=cafe.BATCH, schema=cafe.CHANGE_LOG_SCHEMA)
+    rows = compaction.read_compacted(spark, snapshot_path, cafe.SNAPSHOT_SCHEMA).count()
+    compaction.compact(spark, snapshot_path, files=max(1, min(SNAPSHOT_FILES, rows)), schema=cafe.SNAPSHOT_SCHEMA)
+    batches = compaction.file_counts(
+        compaction.read_compacted(spark, changes_path, cafe.CHANGE_LOG_SCHEMA), cafe.BATCH
+    ).select(F.lit("changes").alias("store"), cafe.BATCH, "n_files", "n_rows")
+    snapshot = compaction.file_counts(compaction.read_compacted(spark, snapshot_path, cafe.SNAPSHOT_SCHEMA))
+    return batches.unionByName(snapshot.withColumns({"store": F.lit("snapshot"), cafe.BATCH: F.lit(0)}))
+
+
 # What each storage job reads back, stated over the source tables.
 CHANGE_LOG_ROWS_SQL = "SELECT * FROM cafe_change_log"
 SNAPSHOT_ROWS_SQL = "SELECT * FROM cafe_snapshot"
