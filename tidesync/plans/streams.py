@@ -17,6 +17,7 @@ from tidesync.session import new_run_dir
 from tidesync.sources.parquet import read_table
 from tidesync.streaming import feeds
 from tidesync.streaming.files import stream_parquet
+from tidesync.streaming.late import LateLag
 from tidesync.streaming.queue import QueueDrain
 from tidesync.streaming.replica import ReplicaStream
 
@@ -84,6 +85,18 @@ def stream_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_counts(spark, cafe.table_path(tables_dir, "cafe_change_log"))
 
 
+def late_lag(spark: SparkSession, feed_path: str, max_files: int | None = None) -> DataFrame:
+    """Late changes of the feed at ``feed_path`` with how far each came behind."""
+    work = new_run_dir(spark, "stream_late_lag")
+    job = LateLag(spark, work, cafe.KEYS, cafe.SEQ, cafe.BATCH, "changed_at", cafe.OP)
+    job.run(stream_parquet(spark, feed_path, cafe.CHANGE_LOG_SCHEMA, max_files), f"{work}/checkpoint")
+    return job.late()
+
+
+def stream_late_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_lag(spark, cafe.table_path(tables_dir, "cafe_change_log"))
+
+
 def scan_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two runs over the feed with one remembered position; the second run
     finds nothing new.  Returns what both runs landed."""
@@ -109,3 +122,14 @@ WITH batch_max AS (
 SELECT date_trunc('hour', changed_at) AS window_start, COUNT(*) AS n_rows, COUNT(DISTINCT change_seq) AS n_changes
 FROM accepted GROUP BY 1
 """
+
+# Each late change with the newest change of its cafe in earlier batches.
+LATE_LAG_SQL = """
+WITH v AS (SELECT DISTINCT change_seq, cafekey, batch_no, changed_at FROM cafe_change_log WHERE op IN ('I', 'U', 'D'))
+SELECT a.change_seq, a.cafekey, a.batch_no, MAX(b.change_seq) AS newer_seq,
+       a.batch_no - arg_max(b.batch_no, b.change_seq) AS batches_late,
+       (epoch_us(arg_max(b.changed_at, b.change_seq)) - epoch_us(a.changed_at)) / 3600000000 AS hours_late
+FROM v a JOIN v b ON a.cafekey = b.cafekey AND b.batch_no < a.batch_no
+GROUP BY a.change_seq, a.cafekey, a.batch_no, a.changed_at
+HAVING MAX(b.change_seq) > a.change_seq
+"""

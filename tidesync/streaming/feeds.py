@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidesync.functions.changes import hour_start
 from tidesync.sinks.parquet import publish_version, write_once
 from tidesync.sources.parquet import complete_versions, read_table, version_name
+from tidesync.streaming.barrier import WholeBatches
 from tidesync.streaming.files import run_available
 
 
@@ -45,7 +46,8 @@ class HourlyCounts:
     in a versioned state table; an hour that ends at or before the latest
     watermark can receive no more rows, so it is finished, moved to the
     result and dropped from the state.  The watermark is computed per batch
-    number, so results do not depend on how batches group into micro-batches.
+    number, and a batch that arrives in pieces is held back until it is whole,
+    so results do not depend on how rows group into micro-batches.
     """
 
     def __init__(
@@ -59,6 +61,7 @@ class HourlyCounts:
     ) -> None:
         self.spark, self.time_col, self.seq, self.batch = spark, time_col, seq, batch
         self.delay = delay_hours
+        self.held_root = f"{work}/held"
         self.open_root = f"{work}/open_hours"
         self.mark_root = f"{work}/latest_event"
         self.done_root = f"{work}/finished_hours"
@@ -119,7 +122,7 @@ class HourlyCounts:
         )
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        run_available(stream.writeStream.foreachBatch(self.process), checkpoint)
+        WholeBatches(self.spark, self.held_root, self.batch, self.process).run(stream, checkpoint)
 
     def result(self) -> DataFrame:
         """Finished hours plus the hours still open after the last batch."""

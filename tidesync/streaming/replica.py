@@ -8,8 +8,9 @@ above what an earlier batch already brought for its key is late: it is not
 applied and goes to the rejects table with changes of unknown code.
 
 Lateness depends on batch numbers, not on how batches are grouped into
-micro-batches, so the replica is the same whether batches arrive one per
-micro-batch or several at once, and after any restart.
+micro-batches: a batch that arrives in pieces is held back until it is whole.
+So the replica is the same whether batches arrive one per micro-batch, several
+at once or in several files each, and after any restart.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tidesync.operators.feed import prior_batch_max
 from tidesync.operators.ordered import merge_ordered
 from tidesync.sinks.parquet import publish_version, write_once
 from tidesync.sources.parquet import complete_versions, read_table, version_name
-from tidesync.streaming.files import run_available
+from tidesync.streaming.barrier import WholeBatches
+
 
 class ReplicaStream:
     """Folders of one replica: ``replica`` and ``keystate`` versions, and
@@ -96,7 +98,7 @@ class ReplicaStream:
         publish_version(self.spark, merged, self.replica_root, version)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        run_available(stream.writeStream.foreachBatch(self.process), checkpoint)
+        WholeBatches(self.spark, f"{self.work}/held", self.batch, self.process).run(stream, checkpoint)
 
     def replica(self) -> DataFrame:
         replica, _ = self._current()
