@@ -176,3 +176,35 @@ def row_versions(
         F.coalesce(F.lead("__time").over(version), F.col("__seg_end")).alias("valid_to"),
     )
     return out.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def present_per_day(versions: DataFrame, key: str, by: str, first_day: Column, last_day: Column) -> DataFrame:
+    """How many keys have a row with each value of ``by`` at the end of each day.
+
+    ``versions`` is a history as :func:`row_versions` gives it.  A version
+    counts on the days between its start and the day before its end.  A key's
+    versions with one value may overlap; they are merged first, so the key
+    counts once.  Arrivals and departures are then added up along the days.
+    Returns ``day``, ``by`` and ``n``; a value without keys has no row.
+    """
+    spans = versions.select(
+        key,
+        by,
+        F.coalesce(F.col("valid_from").cast("date"), first_day).alias("start"),
+        F.coalesce(F.col("valid_to").cast("date"), F.date_add(last_day, 1)).alias("end"),
+    ).where("start < end")
+    edges = F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("step")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("step")))
+    steps = spans.select(key, by, F.explode(edges).alias("edge")).groupBy(key, by, F.col("edge.day").alias("day"))
+    steps = steps.agg(F.sum("edge.step").alias("step"))
+    rows = F.sum("step").over(Window.partitionBy(key, by).orderBy("day"))
+    moves = steps.withColumn("rows", rows).select(
+        by, "day", ((F.col("rows") > 0).cast("int") - (F.col("rows") > F.col("step")).cast("int")).alias("move")
+    )
+    # From here on there is one row for each value and day.
+    days = Window.partitionBy(by).orderBy("day")
+    totals = moves.groupBy(by, "day").agg(F.sum("move").alias("move"))
+    totals = totals.select(by, "day", F.sum("move").over(days).alias("n"), F.lead("day").over(days).alias("next"))
+    until = F.coalesce(F.date_sub("next", 1), last_day)
+    return totals.where((F.col("n") > 0) & (F.col("day") <= last_day)).select(
+        F.explode(F.sequence("day", until)).alias("day"), by, "n"
+    )

@@ -93,6 +93,23 @@ def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_versions(snap, changes, "cafekey", cafe.SEQ, "changed_at", cafe.OP)
 
 
+def cafes_per_region_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cafes in each region at the end of every day that the feed covers.
+
+    The table of a day holds the changes committed up to its end; commit times
+    follow the commit sequence, so it is the history cut at midnight.
+    """
+    from tidesync.operators.history import present_per_day, row_versions
+
+    snap, changes = _inputs(spark, tables_dir)
+    first, last = changes.agg(F.min("changed_at").cast("date"), F.max("changed_at").cast("date")).first()
+    if first is None:
+        return spark.createDataFrame([], "day date, caferegion string, n_cafes bigint")
+    versions = row_versions(snap, changes, "cafekey", cafe.SEQ, "changed_at", cafe.OP)
+    counts = present_per_day(versions, "cafekey", "caferegion", F.lit(first), F.lit(last))
+    return counts.select("day", "caferegion", F.col("n").alias("n_cafes"))
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A change feed between two copies: new is the snapshot, old the replica."""
     return compare.set_changes(cafe.snapshot(spark, tables_dir), cafe.replica(spark, tables_dir), cafe.KEYS)

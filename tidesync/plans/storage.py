@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidesync.operators.compare import multiset_difference
 from tidesync.plans import cafe
 from tidesync.plans.audit import EIGHT_TABLES
 from tidesync.session import new_run_dir
 from tidesync.sinks import compaction
 from tidesync.sinks import parquet as sink
 from tidesync.sources import catalog
-from tidesync.sources.parquet import read_table, read_versioned, version_name
+from tidesync.sources.parquet import latest_version, read_table, read_versioned, version_name
 
 
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +96,6 @@ def migrate(spark: SparkSession, sources: dict[str, DataFrame], target_root: str
     """
     from pyspark.sql import Observation
 
-    from tidesync.sources.parquet import latest_version
-
     rows = []
     for name, df in sources.items():
         obs = Observation(f"rows_{name}")
@@ -117,6 +116,61 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migrate(spark, sources, target)
 
 
+def repair_copies(
+    spark: SparkSession, sources: dict[str, tuple[DataFrame, Column]], target_root: str
+) -> DataFrame:
+    """Carry a half-finished migration through: every table of ``sources``
+    (its rows and its key) has a right copy below ``target_root`` afterwards.
+
+    A missing copy is made and a wrong one replaced whole, as a new version
+    that readers switch to at once; a right one is not touched, so a second
+    run writes nothing.  Copies are compared with their source as multisets
+    of whole rows, new ones too.  Then the key is tried on each copy.  Returns
+    ``table_name``, ``action``, ``rows_before``, ``rows_after``,
+    ``repeated_keys`` and ``key_created``, true where no key repeats.
+    """
+    report = []
+    for name, (source, key) in sources.items():
+        root = f"{target_root}/{name}"
+        version = latest_version(spark, root)
+        before, action = 0, "copied"
+        if version is not None:
+            copy = read_versioned(spark, root, source.schema)
+            before = copy.count()
+            # Equal counts come first: they are cheap, and comparing rows shuffles both tables.
+            same = before == source.count() and multiset_difference(source, copy).isEmpty()
+            action = "kept" if same else "replaced"
+        if action != "kept":
+            sink.publish_version(spark, source, root, (version or 0) + 1)
+            if not multiset_difference(source, read_versioned(spark, root, source.schema)).isEmpty():
+                raise RuntimeError(f"the new copy of {name} differs from its source")
+        copy = read_versioned(spark, root, source.schema)
+        repeated = copy.groupBy(key.alias("key")).count().where("key is not null and count > 1").count()
+        report.append((name, action, before, copy.count(), repeated, repeated == 0))
+    return spark.createDataFrame(
+        report,
+        "table_name string, action string, rows_before bigint, rows_after bigint, repeated_keys bigint, key_created boolean",
+    )
+
+
+#: The tables of a migration in their order, each with its key; host names ignore case.
+MIGRATED_KEYS = {
+    "cafe_snapshot": "cafekey",
+    "cafe_change_log": "change_seq",
+    "instances": "instance_id",
+    "domain_computers": "lower(hostname)",
+    "queue_messages": "receipt_handle",
+    "acked_messages": "message_id",
+    "console_output": "instance_id",
+}
+
+
+def migrate_and_verify(spark: SparkSession, tables_dir: str, target_root: str) -> DataFrame:
+    """Finish the migration of all source tables to ``target_root``."""
+    sources = {name: (cafe.read(spark, tables_dir, name), F.expr(key)) for name, key in MIGRATED_KEYS.items()}
+    return repair_copies(spark, sources, target_root)
+
+
 #: Files that a compacted snapshot has at most.
 SNAPSHOT_FILES = 20
 
