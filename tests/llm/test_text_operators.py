@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -321,6 +322,35 @@ def test_revealing_names_may_begin_with_any_capital(spark):
     assert not [r.text for r in privacy.sanitise(docs).collect() if "lodarn" in r.text or "орблак" in r.text]
 
 
+def test_harmless_words_stay_however_large_the_corpus(spark):
+    # "harbour" stands beside a made-up address in three texts and away from it in seventeen.
+    beside = [" ".join([*prose(9), "harbour", "port@mail.example", *prose(9)]) for _ in range(3)]
+    away = [" ".join([*prose(9), "harbour", *prose(9)]) for _ in range(17)]
+    other = [" ".join(f"other{k * 400 + i}" for i in range(400)) for k in range(500)]
+    seen = []
+    for more in ([], other):
+        docs = spark.createDataFrame(list(enumerate(beside + away + more)), "doc_id long, text string")
+        got = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+        assert len(got) == len(beside + away + more) and all("harbour" in got[i] for i in range(20))
+        seen.append([got[i] for i in range(20)])
+    assert seen[0] == seen[1]
+
+
+def test_contexts_of_many_addresses_take_linear_time():
+    text = " ".join(f"word{k} user{k}@mail.example" for k in range(8000))
+    start = time.process_time()
+    found = list(privacy.contexts(text, privacy.find_spans(text)))
+    assert len(found) > 8000 and {term for term, *_ in found} == {f"word{k}" for k in range(8000)}
+    assert time.process_time() - start < 5
+
+
+def test_an_item_of_few_words_is_only_a_leak_as_a_whole_text(spark):
+    texts = ["the harbour lies there", "Harbour!", "harbour", "two words", "say two words now", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "harbour"), (2, "two words")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.pairs(docs, items).collect()} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_last_stage_returns_ids_and_decoded_texts(docs, texts):
     rows = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in texts}

@@ -221,6 +221,9 @@ def leaks_in(index: Index, words: Words) -> Iterator[tuple[int, int, float, floa
         size, question, answer = index.parts[item]
         if (row, size) not in there:
             there = {(row, size): rolled(words.hash[words.row[row] : words.row[row + 1]], size)}
+        if not len(question) and len(there[row, size]) > 1:
+            # An item of one shingle has no question apart; it leaks only where it is the whole text.
+            continue
         asked, answered = (
             float(np.isin(x, there[row, size]).mean()) if len(x) else 1.0 for x in (question, answer)
         )

@@ -3,9 +3,10 @@
 Addresses and numbers are found by their form.  Other terms are judged by what
 the corpus says about them: if a word keeps turning up beside one protected
 value and rarely elsewhere, reading the word reveals the value.  The measure
-is pointwise mutual information between word and value as a share of the
-value's own information; terms above one threshold are generalised and terms
-above a higher one removed.  How likely the value is beside the word is taken
+is the information that is still missing once the word is read: the value's own
+less the pointwise mutual information of word and value.  It depends on the
+word's own occurrences alone, so a growing corpus does not shift it.  Terms that
+leave few bits of doubt are generalised, and those that leave fewer removed.  How likely the value is beside the word is taken
 at the lower end of its confidence interval, so that values with few mentions
 are judged too, but by less than what a few coincidences could show.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b, sha256
 from itertools import accumulate
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.llm.words import PUNCTUATION, SPACES, count_words, slices, split_words, string_buffers
+from tidesync.llm.words import PUNCTUATION, SPACES, Words, count_words, slices, split_words, string_buffers
 from tidesync.session import new_run_dir
 
 #: Kinds of spans in the order in which spans with one start are listed; the
@@ -34,7 +35,8 @@ KINDS = ("email", "ip", "card", "phone", "general", "remove")
 REACH = 4
 #: Standard deviations to the lower end of the confidence interval (95%, one-sided).
 SURE = 1.645
-GENERALISE, REMOVE = 0.8, 0.95
+#: Bits of doubt about the value that a term leaves at most to be generalised, or removed.
+GENERALISE, REMOVE = 2.0, 1.0
 #: Numbers of 64 bits that tell which words may be revealing terms.
 MARKS = 1 << 18
 
@@ -96,13 +98,14 @@ def contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, int,
     numbers for the protected value and for the words of the context."""
     words = [m.span() for m in _TERM.finditer(text)]
     starts = [a for a, _ in words]
+    taken, ends = [a for a, _, _ in spans], [0, *accumulate((b for _, _, b in spans), max)]
     for start, kind, end in spans:
         # Words that only a part of the value belongs to are no terms.
         low, high = bisect_left(starts, start), bisect_left(starts, end)
         while low and words[low - 1][1] > start:
             low -= 1
         near = words[max(0, low - REACH) : low] + words[high : high + REACH]
-        near = [(a, b) for a, b in near if not any(a < e and b > s for s, _, e in spans)] if len(spans) > 1 else near
+        near = [(a, b) for a, b in near if ends[bisect_left(taken, b)] <= a]
         value = _number(KINDS[kind], text[start:end].lower())
         context = _number(*(text[a:b].lower() for a, b in near))
         for a, b in near:
@@ -115,9 +118,16 @@ def _at_least(share: Column, n: Column) -> Column:
     return (share + SURE**2 / (2 * n) - SURE * spread) / (1 + SURE**2 / n)
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _hits(words: Words, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words whose bit is set, and their rows."""
+    hit = np.flatnonzero((bits[words.hash & np.uint64(MARKS - 1)] >> (words.hash >> np.uint64(58))) & np.uint64(1))
+    return hit, np.searchsorted(words.row, hit, "right") - 1
+
+
+def revealing_terms(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Callable[[Column], Column]]:
     """``text_key`` (MD5 of the text) and ``terms``: all places of terms that
     reveal a protected value, also those far from it or in texts without it.
+    With it comes a function that tells which texts can have any.
 
     Copies of a text, or of the words around a value, count as one case.
     A term's frequency is counted over all texts.  The result is a written
@@ -153,19 +163,11 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     pairs = spark.read.parquet(f"{folder}/pairs")
     count_words(texts, breaks=_BREAKS).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words").withColumnRenamed("word", "term")
-    values = near_values.groupBy("value").agg(F.count_distinct("context").alias("contexts"))
-    total = F.lit(max(2, words.agg(F.sum("often")).first()[0] or 0))
-    information = F.log2(total / F.col("contexts"))
     # Copies raise both counts of the share, but not the number of cases.
     cases = F.col("often") * F.col("together") / F.greatest("beside", "together")
-    mutual = information + F.log2(_at_least(F.least(F.lit(1.0), F.col("beside") / F.col("often")), cases))
-    revealing = (
-        pairs.join(words, "term")
-        .join(values, "value")
-        .groupBy("term")
-        .agg(F.max(mutual / information).alias("share"))
-        .where(F.col("share") >= GENERALISE)
-    )
+    likely = _at_least(F.least(F.lit(1.0), F.col("beside") / F.col("often")), cases)
+    revealing = pairs.join(words, "term").groupBy("term").agg(F.min(-F.log2(likely)).alias("doubt"))
+    revealing = revealing.where(F.col("doubt") <= GENERALISE)
     revealing.write.parquet(f"{folder}/revealing")
     revealing = spark.read.parquet(f"{folder}/revealing")
     # One bit for each term that may be revealing spares the join most words.
@@ -178,31 +180,43 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = split_words(part.column("text"), breaks=_BREAKS)
-            own = shared.value[words.hash & np.uint64(MARKS - 1)]
-            hit = np.flatnonzero((own >> (words.hash >> np.uint64(58))) & np.uint64(1))
+            hit, row = _hits(words, shared.value)
             if len(hit):
                 data, offsets = string_buffers(part.column("text"))
                 # Places count code points, of which each has one byte that continues none.
                 points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                row = np.searchsorted(words.row, hit, "right") - 1
                 start, end = (points[x[hit]] - points[offsets[row]] for x in (words.start, words.end))
                 columns = [pa.array(words.hash[hit].view(np.int64)), pa.array(start), pa.array(end)]
                 keys = part.column("text_key").take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*columns, keys], ["term", "start", "end", "text_key"])
 
     found = keyed.mapInArrow(occurrences, "term long, start long, end long, text_key string")
-    kind = F.when(F.col("share") >= REMOVE, KINDS.index("remove")).otherwise(KINDS.index("general"))
+    kind = F.when(F.col("doubt") <= REMOVE, KINDS.index("remove")).otherwise(KINDS.index("general"))
     places = found.join(revealing, "term").groupBy("text_key", "start", "end").agg(F.max(kind).alias("kind"))
     places.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms")).write.parquet(
         f"{folder}/terms"
     )
-    return spark.read.parquet(f"{folder}/terms")
+
+    @F.arrow_udf("boolean")
+    def marked(text: pa.Array) -> pa.Array:
+        out = []
+        for part in slices([pa.RecordBatch.from_arrays([text], ["text"])], "text"):
+            found = np.zeros(part.num_rows, bool)
+            found[_hits(split_words(part.column("text"), breaks=_BREAKS), shared.value)[1]] = True
+            out.append(found)
+        return pa.array(np.concatenate(out) if out else np.empty(0, bool))
+
+    return spark.read.parquet(f"{folder}/terms"), marked
 
 
 def _with_terms(docs: DataFrame, text_col: str) -> DataFrame:
-    keyed = docs.withColumn("__key", F.md5(F.coalesce(F.col(text_col), F.lit(""))))
-    terms = revealing_terms(docs, text_col).select(F.col("text_key").alias("__key"), F.col("terms").alias("__terms"))
-    return keyed.join(terms, "__key", "left").drop("__key")
+    """The rows with the places of revealing terms.  Only texts that may have
+    some meet the table of places; the others never leave their task."""
+    terms, marked = revealing_terms(docs, text_col)
+    terms = terms.select(F.col("text_key").alias("__key"), F.col("terms").alias("__terms"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    held = docs.where(marked(text)).withColumn("__key", F.md5(text)).join(terms, "__key", "left").drop("__key")
+    return held.unionByName(docs.where(~marked(text)).withColumn("__terms", F.lit(None).cast(terms.schema["__terms"].dataType)))
 
 
 def _all_spans(text: str | None, terms: list[dict] | None) -> list[Span]:
