@@ -182,36 +182,47 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _clusters(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """``print`` and ``cluster`` of sets that may have a link.
+    """``set`` and ``cluster`` of sets that may have a link.
 
     In order of frequency, two similar sets have one of their first shingles in
     common; the rarest come first, so frequent passages join no clusters."""
+    spark = sets.sparkSession
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, n, found in zip(batch["print"], batch["n"], batch["found"]):
+            for one, found in zip(batch["set"], batch["found"]):
                 shingle = np.frombuffer(found.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle), pa.repeat(one, len(shingle)), pa.repeat(n, len(shingle))], ["shingle", "print", "n"]
-                )
-
-    each = sets.mapInArrow(run, "shingle long, print long, n long")
-    often = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("print").alias("head")).where("often > 1")
-    order = Window.partitionBy("print").orderBy("often", "shingle")
-    own = F.col("n") - F.count("*").over(Window.partitionBy("print"))
-    ranked = each.join(often, "shingle").select("print", "head", "n", own.alias("own"), F.row_number().over(order).alias("rank"))
-    joined = ranked.where(F.col("own") + F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-    joined.select(F.col("print").alias("a"), F.col("head").alias("b")).distinct().write.parquet(f"{folder}/joined")
-    found = components(sets.sparkSession.read.parquet(f"{folder}/joined"), f"{folder}/clusters")
-    heads = found.select(F.col("component").alias("print"), F.col("component").alias("cluster")).distinct()
-    return found.select(F.col("id").alias("print"), F.col("component").alias("cluster")).union(heads)
+                yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.repeat(one, len(shingle))], ["shingle", "set"])
+
+    def each(some: DataFrame) -> DataFrame:
+        return some.select("set", "found").mapInArrow(run, "shingle long, set long")
+
+    # A shingle's head is one of the sets that hold it; all of them are tied to it.
+    often = each(sets).groupBy("shingle").agg(F.count("*").alias("often"), F.min("set").alias("head"))
+    often.write.parquet(f"{folder}/often")
+    often = spark.read.parquet(f"{folder}/often")
+    own = often.where("often = 1").groupBy(F.col("head").alias("set")).agg(F.count("*").alias("own"))
+    # How many shared shingles come first, after those of the set's own.
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.coalesce("own", F.lit(0))
+    able = sets.join(own, "set", "left").withColumn("first", first).where("first > 0")
+    able.select("set", "first", "found").write.parquet(f"{folder}/able")
+    able = spark.read.parquet(f"{folder}/able")
+    # Shingles of equal frequency and head lead to the same cluster, so their order does not matter.
+    order = Window.partitionBy("set").orderBy("often", "head")
+    shared = each(able).join(often.where("often > 1"), "shingle").select("set", "often", "head")
+    ranked = shared.withColumn("rank", F.row_number().over(order)).join(able.select("set", "first"), "set")
+    joined = ranked.where("rank <= first").select(F.col("set").alias("a"), F.col("head").alias("b")).distinct()
+    joined.write.parquet(f"{folder}/joined")
+    found = components(spark.read.parquet(f"{folder}/joined"), f"{folder}/clusters")
+    heads = found.select(F.col("component").alias("set"), F.col("component").alias("cluster")).distinct()
+    return found.select(F.col("id").alias("set"), F.col("component").alias("cluster")).union(heads)
 
 
 def _search(items: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of each item, enough to join all that belong together."""
 
     def run(table: pa.Table) -> pa.Table:
-        prints, sizes, clusters = table["print"].to_numpy(), table["n"].to_pylist(), table["cluster"].to_pylist()
+        names, sizes, clusters = table["set"].to_numpy(), table["n"].to_pylist(), table["cluster"].to_pylist()
         found = [np.frombuffer(x.as_buffer(), np.int64) for x in table["found"]]
         shingle, at, often = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
         smallest: dict[int, int] = {}
@@ -225,7 +236,7 @@ def _search(items: DataFrame, percent: int) -> DataFrame:
             done += size
             lists, members_here = searched[cluster], members[cluster]
             for other in lists.add(mine[often[mine] > 1].tolist(), size):
-                links.append((prints[k], prints[members_here[other]]))
+                links.append((names[k], names[members_here[other]]))
             if len(lists.sizes) > len(members_here):
                 members_here.append(k)
         pairs = np.array(links, np.int64).reshape(-1, 2)
@@ -261,29 +272,30 @@ def group(
     # Copies share all shingles and are one set from here on.
     first = sized.where("print is not null").groupBy("print").agg(F.min("id").alias("id"), F.min("spare").alias("spare"))
     hopeful = first.join(_unshared(named, size, percent), "print", "left").where("coalesce(own, 0) <= spare")
-    hopeful = written(hopeful.select("id").distinct(), "hopeful")
-    sets = _sets(named.join(hopeful, "id", "left_semi"), size)
-    sets = written(sets.where("n > 0").dropDuplicates(["print"]), "sets")
+    hopeful = written(hopeful.select("id", "print"), "hopeful")
+    sets = _sets(named.join(hopeful.select("id").distinct(), "id", "left_semi"), size)
+    sets = sets.where("n > 0").dropDuplicates(["print"])
+    sets = written(sets.withColumn("set", F.monotonically_increasing_id()), "sets")
 
     clusters = written(_clusters(sets, percent, folder), "clustered")
-    weights = sets.select("print", "n").join(clusters, "print").groupBy("cluster").agg(F.sum("n").alias("weight"))
+    weights = sets.select("set", "n").join(clusters, "set").groupBy("cluster").agg(F.sum("n").alias("weight"))
     weights = written(weights.withColumn("blocks", F.ceil(F.col("weight") / block)), "weights")
     small = weights.where("blocks = 1").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
-    held = sets.join(clusters.join(weights, "cluster"), "print")
-    held = held.withColumn("block", F.pmod(F.xxhash64("print"), "blocks"))
+    held = sets.join(clusters.join(weights, "cluster"), "set")
+    held = held.withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
     # Small clusters share items; a large one has its first block in each of its items.
     together = held.where("blocks = 1").select(
-        F.pmod(F.xxhash64("cluster"), F.lit(small // block + 1)).alias("home"), F.lit(-1).cast("long").alias("part"), "cluster", "print", "n", "found"
+        F.pmod(F.xxhash64("cluster"), F.lit(small // block + 1)).alias("home"), F.lit(-1).cast("long").alias("part"), "cluster", "set", "n", "found"
     )
     parts = F.when(F.col("block") == 0, F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    apart = held.where("blocks > 1").select(F.col("cluster").alias("home"), F.explode(parts).alias("part"), "cluster", "print", "n", "found")
+    apart = held.where("blocks > 1").select(F.col("cluster").alias("home"), F.explode(parts).alias("part"), "cluster", "set", "n", "found")
     links = written(_search(together.union(apart), percent), "links")
     groups = written(components(links, f"{folder}/groups"), "grouped")
     large = held.where("blocks > 1")
     if not large.isEmpty():
         # Of a large cluster's sets, those outside its largest group still have to meet all blocks.
-        named = large.join(groups.withColumnRenamed("id", "print"), "print", "left")
-        named = named.withColumn("component", F.coalesce("component", "print"))
+        named = large.join(groups.withColumnRenamed("id", "set"), "set", "left")
+        named = named.withColumn("component", F.coalesce("component", "set"))
         main = named.groupBy("cluster", "component").agg(F.sum("n").alias("weight"))
         main = main.groupBy("cluster").agg(F.max_by("component", F.struct("weight", "component")).alias("main"))
         named = written(named.join(main, "cluster").withColumn("left", F.col("component") != F.col("main")), "named")
@@ -291,17 +303,18 @@ def group(
         named = named.join(rest, "cluster")
         every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
         met = named.select("*", F.explode(every).alias("chunk")).select("*", F.col("block").alias("of"))
-        asked = named.where("left").withColumn("chunk", F.pmod(F.xxhash64("print", F.lit(1)), "chunks"))
+        asked = named.where("left").withColumn("chunk", F.pmod(F.xxhash64("set", F.lit(1)), "chunks"))
         asked = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("of"))
         items = met.unionByName(asked).select(
-            F.col("cluster").alias("home"), (F.col("chunk") * F.col("blocks") + F.col("of")).alias("part"), "cluster", "print", "n", "found"
+            F.col("cluster").alias("home"), (F.col("chunk") * F.col("blocks") + F.col("of")).alias("part"), "cluster", "set", "n", "found"
         )
-        links = links.union(_search(items.dropDuplicates(["home", "part", "print"]), percent))
+        links = links.union(_search(items.dropDuplicates(["home", "part", "set"]), percent))
         groups = written(components(links, f"{folder}/regroups"), "regrouped")
 
-    named = sized.join(groups.withColumnRenamed("id", "print"), "print", "left")
-    named = named.select("id", "n", F.coalesce("component", "print").alias("component"))
-    least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
-    return named.join(least, "component", "left").select(
+    grouped = sets.select("set", "print").join(hopeful, "print").join(groups.withColumnRenamed("id", "set"), "set", "left")
+    grouped = grouped.select("print", "id", F.coalesce("component", "set").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("id").alias("least"))
+    grouped = written(grouped.join(least, "component").select("print", "least"), "least")
+    return sized.join(grouped, "print", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")
     )
