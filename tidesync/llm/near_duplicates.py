@@ -209,12 +209,18 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     copies = spark.read.parquet(f"{folder}/copies")
 
     one_each = named.join(firsts.select("print", F.col("first").alias("id")), ["print", "id"], "left_semi")
-    members = one_each.select("id", "n", "sketch", F.explode("buckets").alias("bucket"), F.lit(0).cast("long").alias("own"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members.join(shared, "bucket").distinct().withColumn("component", F.col("id")).write.parquet(f"{folder}/members-0")
-    members = spark.read.parquet(f"{folder}/members-0")
-    _sets(docs.join(members.select("id").distinct(), "id", "left_semi"), size).write.parquet(f"{folder}/sets")
+    # Only ids go through the buckets; sketches follow for those that share one.
+    places = one_each.select("id", F.explode("buckets").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    places.join(shared.select("bucket"), "bucket").distinct().write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    _sets(docs.join(places.select("id").distinct(), "id", "left_semi"), size).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["id"])
+    # A document with too many shingles of its own has no link, whatever its buckets say.
+    able = one_each.select("id", "n", "sketch").join(_own(sets), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    able = able.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).dropDuplicates(["id"])
+    places.join(able, "id").withColumn("component", F.col("id")).write.parquet(f"{folder}/members-0")
+    members = spark.read.parquet(f"{folder}/members-0")
 
     links = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     # Two sets of the wished similarity differ in this share of their sketches;
