@@ -136,7 +136,7 @@ def test_null_key_rules_for_deletes(spark):
 def test_snapshot_at_batch_equals_published_version(spark, work, data_dir):
     from tidesync.plans import cafe, history
     from tidesync.plans.batches import apply_batches, stage_batches
-    from tidesync.sources.parquet import read_table, version_name
+    from tidesync.sources.parquet import read_finished, version_name
 
     folder = f"{data_dir}/sf0.001"
     snap = cafe.snapshot(spark, folder)
@@ -144,16 +144,17 @@ def test_snapshot_at_batch_equals_published_version(spark, work, data_dir):
     stage_batches(chg, f"{work}/changes")
     apply_batches(spark, f"{work}/snap", snap, spark.read.parquet(f"{work}/changes"), ["cafekey"], seq="change_seq")
     for b in (4, 9):
-        published = read_table(spark, f"{work}/snap/{version_name(b)}")
+        published = read_finished(spark, f"{work}/snap/{version_name(b)}")
         assert bag(history.phased_snapshot_at_batch(spark, folder, b)) == bag(published)
 
 
 def test_file_count_stays_steady_over_many_batches(spark, work):
     from tidesync.plans.batches import apply_batches, stage_batches
+    from tidesync.sources.parquet import read_finished
 
     snap = spark.range(2000).selectExpr("id AS k", "'a' AS a", "'b' AS b")
     chg = changes(spark, [("U", k, f"x{k}", None) for k in range(20)], batch_of=lambda i: i)
     stage_batches(chg, f"{work}/changes", "batch")
     apply_batches(spark, f"{work}/snap", snap, spark.read.parquet(f"{work}/changes"), KEYS, batch="batch", seq="seq")
-    files = [len(spark.read.parquet(f"{work}/snap/v{b:08d}").inputFiles()) for b in range(1, 21)]
+    files = [len(read_finished(spark, f"{work}/snap/v{b:08d}").inputFiles()) for b in range(1, 21)]
     assert max(files[10:]) <= max(files[:10]) + 1

@@ -11,7 +11,7 @@ from helpers import bag
 from tidesync.plans import cafe, storage
 from tidesync.sinks import parquet as sink
 from tidesync.sources import fs
-from tidesync.sources.parquet import read_versioned, version_name
+from tidesync.sources.parquet import read_parts, read_versioned, version_name
 
 SCHEMA = "k bigint, v string"
 
@@ -43,6 +43,19 @@ def test_failed_publish_keeps_previous_version(spark, work):
     assert not sink.publish_version(spark, current, root, 2)
 
 
+def test_only_the_attempt_that_finished_first_is_read(spark, work):
+    def attempt(name, rows, done):
+        df = spark.createDataFrame(rows, SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(done).lower())
+        df.parquet(f"{work}/part=7/attempt-{name}")
+
+    attempt("a", [(1, "half")], False)
+    assert read_parts(spark, work) is None
+    assert sink.write_once(spark, spark.createDataFrame([(1, "whole")], SCHEMA), f"{work}/part=7")
+    assert not sink.write_once(spark, spark.createDataFrame([(1, "again")], SCHEMA), f"{work}/part=7")
+    attempt("0", [(1, "slow")], True)
+    assert bag(read_parts(spark, work)) == {(1, "whole", 7): 1}
+
+
 def test_append_leaves_earlier_files_untouched(spark, work):
     path = f"{work}/staging"
     sink.append(spark.createDataFrame([(1, "a")], SCHEMA), path)

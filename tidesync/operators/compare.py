@@ -66,6 +66,26 @@ def set_changes(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
+def repair_changes(source: DataFrame, copy: DataFrame, keys: Sequence[str], batch: str = "batch_no", op: str = "op") -> DataFrame:
+    """A change feed that brings ``copy`` level with ``source`` in the phased merge.
+
+    Updates cannot clear a cell, and a batch deletes after it inserts, so batch
+    1 deletes every key for which the copy has a row that the source lacks, and
+    batch 2 inserts the source rows that are missing then.  Rows are compared as
+    sets.  Keys must not be null.
+    """
+    rows = row_counts(source, copy)
+    wrong = rows.where("n_left = 0").select(*keys).distinct()
+    missing = rows.where("n_left > 0").join(wrong.withColumn("__wrong", F.lit(True)), list(keys), "left")
+    deletes = wrong.select(
+        F.lit(1).alias(batch),
+        F.lit("D").alias(op),
+        *[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema.fields],
+    )
+    inserts = missing.where("n_right = 0 or __wrong").select(F.lit(2).alias(batch), F.lit("I").alias(op), *source.columns)
+    return deletes.unionByName(inserts)
+
+
 def cell_differences(
     source: DataFrame, target: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

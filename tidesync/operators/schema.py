@@ -13,7 +13,7 @@ from tidesync.operators.columns import resolve
 
 
 def _cast(col, target, strict: bool):
-    return col.cast(target) if strict else F.try_cast(col, target)
+    return col.cast(target) if strict else col.try_cast(target)
 
 
 def apply_mapping(

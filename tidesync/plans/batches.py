@@ -29,7 +29,7 @@ from tidesync.operators.phased import (
 )
 from tidesync.sinks.parquet import overwrite_partitions, publish_version
 from tidesync.sources import fs
-from tidesync.sources.parquet import complete_versions, read_table, version_name
+from tidesync.sources.parquet import complete_versions, read_finished, version_name
 
 AUDIT_SCHEMA = "batch_no int, phase string, n_rows bigint"
 
@@ -140,7 +140,7 @@ def apply_batches(
     # after a restart that holds when the feed still carries that batch.
     prev_known = current is not None and current in key_counts
     for b in pending:
-        table = read_table(spark, f"{root}/{version_name(current)}", schema) if current is not None else base
+        table = read_finished(spark, f"{root}/{version_name(current)}", schema) if current is not None else base
         counts = PhaseCounts()
         if not prev_known or null_keys == "sql":
             null_rule = "sql" if null_keys == "sql" else "ignore"

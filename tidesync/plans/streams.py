@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidesync.plans import cafe
+from tidesync.plans.feed import STREAM_REJECTS_SQL
+from tidesync.plans.history import ORDERED_MERGE_SQL, STREAM_REPLICA_SQL
 from tidesync.plans.refresh import stage
 from tidesync.session import new_run_dir
-from tidesync.sources.parquet import read_table
+from tidesync.sources.parquet import read_parts, read_table
 from tidesync.streaming import feeds
+from tidesync.streaming.captures import CaptureMatches
 from tidesync.streaming.files import stream_parquet
 from tidesync.streaming.late import LateLag
 from tidesync.streaming.queue import QueueDrain
@@ -25,6 +28,7 @@ QUEUE_SCHEMA = (
     "message_id string, receipt_handle string, body string, sent_at timestamp_ntz, "
     "received_at timestamp_ntz, receive_count int"
 )
+CONSOLE_SCHEMA = "instance_id string, captured_at timestamp_ntz, output string"
 
 
 def replica_stream(spark: SparkSession, feed_path: str, snapshot: DataFrame, max_files: int | None = None) -> ReplicaStream:
@@ -43,6 +47,30 @@ def cdc_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.replica()
 
 
+def reprocess_late_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cafes repaired because the replica stream had refused changes of
+    theirs as late."""
+    snap = cafe.snapshot(spark, tables_dir)
+    job = replica_stream(spark, cafe.table_path(tables_dir, "cafe_change_log"), snap)
+    return job.take_up_late(cafe.conformed(cafe.change_log(spark, tables_dir), snap))
+
+
+def capture_matches(spark: SparkSession, tables_dir: str, queue_path: str, console_path: str, work: str) -> CaptureMatches:
+    """Run the match of notices and captures over what is there; a later call
+    with the same ``work`` folder goes on where this one ended."""
+    acked, directory = (cafe.read(spark, tables_dir, t) for t in ("acked_messages", "domain_computers"))
+    job = CaptureMatches(spark, work, acked, directory)
+    messages = stream_parquet(spark, queue_path, QUEUE_SCHEMA)
+    job.run(messages, stream_parquet(spark, console_path, CONSOLE_SCHEMA), f"{work}/checkpoint")
+    return job
+
+
+def stream_match_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts removed once both their notice and their capture had come."""
+    paths = (cafe.table_path(tables_dir, t) for t in ("queue_messages", "console_output"))
+    return capture_matches(spark, tables_dir, *paths, new_run_dir(spark, "stream_match_captures")).removed()
+
+
 def queue_drain(spark: SparkSession, tables_dir: str, queue_path: str, max_files: int | None = None) -> QueueDrain:
     def t(name: str) -> DataFrame:
         return cafe.read(spark, tables_dir, name)
@@ -104,7 +132,7 @@ def scan_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         feed = stream_parquet(spark, cafe.table_path(tables_dir, "cafe_change_log"), cafe.CHANGE_LOG_SCHEMA)
         feeds.incremental_scan(feed, f"{work}/landed", f"{work}/checkpoint")
-    return read_table(spark, f"{work}/landed").drop("epoch")
+    return read_parts(spark, f"{work}/landed").drop("epoch")
 
 
 # Hourly counts with the per-batch watermark: the latest commit time of all
@@ -133,3 +161,19 @@ FROM v a JOIN v b ON a.cafekey = b.cafekey AND b.batch_no < a.batch_no
 GROUP BY a.change_seq, a.cafekey, a.batch_no, a.changed_at
 HAVING MAX(b.change_seq) > a.change_seq
 """
+
+# Cafes with a change refused as late: their rows in the replica and in the commit-order table.
+LATE_REPAIRS_SQL = f"""
+WITH late AS (
+  SELECT cafekey, COUNT(DISTINCT change_seq) AS n_late FROM ({STREAM_REJECTS_SQL}) WHERE reason = 'late' GROUP BY cafekey
+), both_tables AS (
+  SELECT *, 1 AS b, 0 AS a FROM ({STREAM_REPLICA_SQL}) UNION ALL SELECT *, 0, 1 FROM ({ORDERED_MERGE_SQL})
+), per_row AS (
+  SELECT cafekey, SUM(b) AS b, SUM(a) AS a FROM both_tables
+  GROUP BY cafekey, customerkey, cafename, cafedivision, caferegion, cafeshname, cafeid, cafeupdatedate
+), per_cafe AS (
+  SELECT cafekey, SUM(b) AS b, SUM(a) AS a, bool_or(a <> b) AS changed FROM per_row GROUP BY cafekey
+)
+SELECT cafekey, n_late, COALESCE(b, 0) AS rows_before, COALESCE(a, 0) AS rows_after, COALESCE(changed, FALSE) AS changed
+FROM late LEFT JOIN per_cafe USING (cafekey)
+"""

@@ -18,14 +18,13 @@ from pyspark.sql.types import StructType
 
 from tidesync.operators.layout import repartition_output
 from tidesync.sinks.parquet import publish_version, write_once
-from tidesync.sources import fs
-from tidesync.sources.parquet import MARKER, latest_version, read_table, version_name
+from tidesync.sources.parquet import finished, latest_version, read_finished, read_table, version_name
 
 COMPACTED = "_compacted"
 
 
 def _replaced(spark: SparkSession, path: str, version: int) -> set[str]:
-    listed = spark.read.parquet(f"{path}/{COMPACTED}/_replaced/{version_name(version)}")
+    listed = read_finished(spark, f"{path}/{COMPACTED}/_replaced/{version_name(version)}")
     return {row["file"] for row in listed.collect()}
 
 
@@ -37,7 +36,7 @@ def _read(
     reader = reader if schema is None else reader.schema(schema)
     if version is None:
         return reader.parquet(*files)
-    compacted = read_table(spark, f"{path}/{COMPACTED}/{version_name(version)}", schema)
+    compacted = read_finished(spark, f"{path}/{COMPACTED}/{version_name(version)}", schema)
     return compacted.unionByName(reader.parquet(*files)) if files else compacted
 
 
@@ -97,7 +96,7 @@ def compact(
     current = latest_version(spark, root)
     version = (current or 0) + 1
     listed = f"{root}/_replaced/{version_name(version)}"
-    if not fs.exists(spark, f"{listed}/{MARKER}"):
+    if finished(spark, listed) is None:
         present = read_table(spark, path).inputFiles()
         write_once(spark, spark.createDataFrame([(file,) for file in present], "file string").coalesce(1), listed)
     # An attempt that failed after listing its files is taken up with the same ones.

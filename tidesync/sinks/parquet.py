@@ -6,9 +6,10 @@ place.  Overwriting the folder being read would delete the input files before
 the job has read them, and a failed overwrite would leave no readable table.
 
 Writes that must land exactly once (versions, per-batch and per-micro-batch
-folders) go to a fresh attempt folder below ``_attempts`` and are moved to
-their final name only when complete.  Nothing already written is deleted:
-a failed attempt stays where it is, under a name readers skip.
+folders) go to an attempt folder of their own, which counts from the moment
+Spark marks it as complete.  Nothing is moved or deleted: a failed attempt
+stays where it is, and readers (:func:`tidesync.sources.parquet.read_finished`)
+skip it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.sources import fs
-from tidesync.sources.parquet import MARKER, version_name
+from tidesync.sources.parquet import ATTEMPT_PREFIX, MARKER, finished, version_name
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -50,22 +51,16 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: int)
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete write is already there.
 
-    The rows are written to a fresh attempt folder next to ``path`` and moved
-    to ``path`` once Spark has committed them, so ``path`` only ever holds a
-    whole result and a rerun lands every row exactly once.  Returns False
-    when skipped.
+    The rows go to a fresh attempt folder in ``path``, which readers take once
+    Spark has committed it, so a rerun lands every row exactly once.  Returns
+    False when skipped.
     """
-    if fs.exists(spark, f"{path}/{MARKER}"):
+    if finished(spark, path) is not None:
         return False
-    if fs.exists(spark, path):
-        raise RuntimeError(f"{path} exists without a commit marker; it was not written by write_once")
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{path}/{ATTEMPT_PREFIX}{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(attempt)
     if not fs.exists(spark, f"{attempt}/{MARKER}"):
         fs.touch(spark, f"{attempt}/{MARKER}")
-    if not fs.rename(spark, attempt, path):
-        raise RuntimeError(f"could not move {attempt} to {path}")
     return True
 
 

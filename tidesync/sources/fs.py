@@ -36,11 +36,7 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` (a metadata operation on HDFS and local disks)."""
-    jfs, p = _fs_and_path(spark, src)
-    _, q = _fs_and_path(spark, dst)
-    parent = q.getParent()
-    if parent is not None and not jfs.exists(parent):
-        jfs.mkdirs(parent)
-    return bool(jfs.rename(p, q))
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When ``path`` was last written, in milliseconds; None if it is missing."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None

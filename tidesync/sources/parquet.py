@@ -1,9 +1,11 @@
 """Parquet scans, including roots that hold several snapshot versions.
 
 A snapshot root holds one folder per version, ``v00000001``, ``v00000002``
-and so on.  A version counts only once its ``_SUCCESS`` marker exists, which
-Spark's commit protocol writes after every task's files are in place.  Readers
-take the highest complete version, so a failed or running write is never seen.
+and so on.  Every attempt to write a version has a folder of its own in there
+and counts only once its ``_SUCCESS`` marker exists, which Spark's commit
+protocol writes after every task's files are in place.  Readers take the
+highest version with a finished attempt, so a failed or running write is never
+seen and no folder is ever moved, which object stores cannot do at once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from tidesync.sources import fs
 
 VERSION_PREFIX = "v"
 MARKER = "_SUCCESS"
+ATTEMPT_PREFIX = "attempt-"
 
 
 def version_name(n: int) -> str:
@@ -35,12 +38,43 @@ def read_table(
     return reader.parquet(path)
 
 
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder with the rows of a finished write to ``path``, None without one.
+
+    That is ``path`` itself where Spark wrote it directly, else the attempt
+    that finished first: a slow writer that ends later changes nothing.
+    """
+    if fs.exists(spark, f"{path}/{MARKER}"):
+        return path
+    attempts = [f"{path}/{name}" for name in fs.list_dirs(spark, path) if name.startswith(ATTEMPT_PREFIX)]
+    ended = [(at, attempt) for attempt in attempts if (at := fs.modified(spark, f"{attempt}/{MARKER}")) is not None]
+    return min(ended)[1] if ended else None
+
+
+def read_finished(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Rows of the finished write to ``path``."""
+    found = finished(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no finished write at {path}")
+    return read_table(spark, found, schema)
+
+
+def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of every finished write to a folder below ``root``, None without any.
+
+    Folder names like ``epoch=3`` become a column.
+    """
+    parts = [finished(spark, f"{root}/{name}") for name in fs.list_dirs(spark, root) if "=" in name]
+    found = [part for part in parts if part is not None]
+    return spark.read.option("basePath", root).parquet(*found) if found else None
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers below ``root`` whose write finished, ascending."""
     out = []
     for name in fs.list_dirs(spark, root):
         if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(spark, f"{root}/{name}/{MARKER}"):
+            if finished(spark, f"{root}/{name}") is not None:
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -61,7 +95,7 @@ def read_versioned(
     """
     latest = latest_version(spark, root)
     if latest is not None:
-        return read_table(spark, f"{root}/{version_name(latest)}", schema)
+        return read_finished(spark, f"{root}/{version_name(latest)}", schema)
     if not fs.list_dirs(spark, root) and fs.exists(spark, root):
         return read_table(spark, root, schema)
     if schema is None:

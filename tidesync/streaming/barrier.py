@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidesync.sinks.parquet import publish_version
 from tidesync.sources import fs
-from tidesync.sources.parquet import latest_version, read_table, version_name
+from tidesync.sources.parquet import latest_version, read_finished, version_name
 from tidesync.streaming.files import run_available
 
 
@@ -34,7 +34,7 @@ class WholeBatches:
         self.spark, self.work, self.batch, self.handle = spark, work, batch, handle
 
     def _held(self, version: int) -> DataFrame:
-        return read_table(self.spark, f"{self.work}/{version_name(version)}")
+        return read_finished(self.spark, f"{self.work}/{version_name(version)}")
 
     def _ended(self, version: int) -> str:
         return f"{self.work}/_ended-{version_name(version)}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidesync.functions.changes import hour_start
 from tidesync.sinks.parquet import publish_version, write_once
-from tidesync.sources.parquet import complete_versions, read_table, version_name
+from tidesync.sources.parquet import complete_versions, read_finished, read_parts, version_name
 from tidesync.streaming.barrier import WholeBatches
 from tidesync.streaming.files import run_available
 
@@ -72,8 +72,8 @@ class HourlyCounts:
         if not versions:
             return self.spark.createDataFrame([], self.open_schema), None
         v = version_name(versions[-1])
-        latest = read_table(self.spark, f"{self.mark_root}/{v}").first()[0]
-        return read_table(self.spark, f"{self.open_root}/{v}", self.open_schema), latest
+        latest = read_finished(self.spark, f"{self.mark_root}/{v}").first()[0]
+        return read_finished(self.spark, f"{self.open_root}/{v}", self.open_schema), latest
 
     def _instant(self, value: dt.datetime | None) -> Column:
         """A zone-free literal, built from text: a Python datetime would pass
@@ -128,12 +128,8 @@ class HourlyCounts:
         """Finished hours plus the hours still open after the last batch."""
         open_hours, _ = self._state()
         out = summarize(open_hours, self.seq)
-        from tidesync.sources import fs
-
-        if fs.exists(self.spark, self.done_root):
-            done = self.spark.read.parquet(self.done_root).drop("epoch")
-            out = done.unionByName(out)
-        return out
+        done = read_parts(self.spark, self.done_root)
+        return out if done is None else done.drop("epoch").unionByName(out)
 
 
 def summarize(counts: DataFrame, seq: str) -> DataFrame:
@@ -147,8 +143,8 @@ def incremental_scan(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Land the input rows not read by an earlier run.
 
     The checkpoint remembers which files were read; each run takes only new
-    files and writes them under ``path`` one folder per micro-batch (a
-    replayed micro-batch overwrites its own folder).
+    files and writes them under ``path`` one folder per micro-batch, each once
+    (read them with :func:`tidesync.sources.parquet.read_parts`).
     """
 
     def land(df: DataFrame, epoch_id: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidesync.functions.changes import is_valid_op
 from tidesync.sinks.parquet import publish_version, write_once
-from tidesync.sources.parquet import latest_version, read_table, version_name
+from tidesync.sources.parquet import latest_version, read_finished, read_parts, version_name
 from tidesync.streaming.barrier import WholeBatches
 
 
@@ -52,7 +52,7 @@ class LateLag:
         )
         newest = brought.select(*self.keys, "top")
         if last is not None:
-            known = read_table(self.spark, f"{self.newest_root}/{version_name(last)}")
+            known = read_finished(self.spark, f"{self.newest_root}/{version_name(last)}")
             measured = measured.join(known, self.keys, "left").withColumn("newer", F.greatest("newer", "top"))
             newest = known.unionByName(newest)
         newer = F.col("newer")
@@ -71,4 +71,4 @@ class LateLag:
         WholeBatches(self.spark, f"{self.work}/held", self.batch, self.process).run(stream, checkpoint)
 
     def late(self) -> DataFrame:
-        return self.spark.read.parquet(self.late_root).drop("number")
+        return read_parts(self.spark, self.late_root).drop("number")

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tidesync.operators import notices as nt
 from tidesync.sinks.parquet import publish_version, write_once
-from tidesync.sources import fs
-from tidesync.sources.parquet import complete_versions, read_table, version_name
+from tidesync.sources.parquet import complete_versions, read_finished, read_parts, version_name
 from tidesync.streaming.files import run_available
 
 OUTCOME_COLUMNS = ["message_id", "instance_id", "hostname", "outcome", "removed_hostname"]
@@ -35,16 +34,14 @@ class QueueDrain:
         self.rejects = f"{work}/rejects"
 
     def _handled_before(self, epoch_id: int) -> DataFrame | None:
-        if not fs.exists(self.spark, self.handled_root):
-            return None
-        handled = self.spark.read.parquet(self.handled_root)
-        return handled.where(F.col("epoch") < epoch_id)
+        handled = read_parts(self.spark, self.handled_root)
+        return None if handled is None else handled.where(F.col("epoch") < epoch_id)
 
     def _directory(self) -> DataFrame:
         versions = complete_versions(self.spark, self.directory_root)
         if not versions:
             return self.directory
-        return read_table(self.spark, f"{self.directory_root}/{version_name(versions[-1])}", self.directory.schema)
+        return read_finished(self.spark, f"{self.directory_root}/{version_name(versions[-1])}", self.directory.schema)
 
     def process(self, messages: DataFrame, epoch_id: int) -> None:
         version = epoch_id + 1
@@ -57,7 +54,7 @@ class QueueDrain:
         directory = self._directory()
         target = f"{self.handled_root}/epoch={epoch_id}"
         write_once(self.spark, nt.resolve_notices(pending, self.console, directory), target)
-        resolved = self.spark.read.parquet(target)
+        resolved = read_finished(self.spark, target)
         removed = resolved.where(F.col("outcome") == "removed").select(F.col("removed_hostname").alias("hostname"))
         kept, _ = nt.prune_directory(directory, removed)
         write_once(
@@ -72,4 +69,4 @@ class QueueDrain:
 
     def handled(self) -> DataFrame:
         """Every handled notice with its outcome, over all micro-batches."""
-        return self.spark.read.parquet(self.handled_root).select(*OUTCOME_COLUMNS)
+        return read_parts(self.spark, self.handled_root).select(*OUTCOME_COLUMNS)

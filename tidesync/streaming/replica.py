@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.functions.changes import is_valid_op
+from tidesync.operators.compare import key_differences
 from tidesync.operators.feed import prior_batch_max
 from tidesync.operators.ordered import merge_ordered
 from tidesync.sinks.parquet import publish_version, write_once
-from tidesync.sources.parquet import complete_versions, read_table, version_name
+from tidesync.sources.parquet import complete_versions, finished, latest_version, read_finished, read_parts, version_name
 from tidesync.streaming.barrier import WholeBatches
 
 
@@ -47,6 +48,7 @@ class ReplicaStream:
         self.replica_root = f"{work}/replica"
         self.state_root = f"{work}/keystate"
         self.rejects = f"{work}/rejects"
+        self.repairs = f"{work}/repairs"
 
     def _current(self) -> tuple[DataFrame, DataFrame]:
         versions = complete_versions(self.spark, self.replica_root)
@@ -56,9 +58,11 @@ class ReplicaStream:
             )
             return self.base.dropDuplicates(), state
         v = versions[-1]
+        repaired = f"{self.repairs}/{version_name(v)}/replica"
+        whole = repaired if finished(self.spark, repaired) else f"{self.replica_root}/{version_name(v)}"
         return (
-            read_table(self.spark, f"{self.replica_root}/{version_name(v)}", self.base.schema),
-            read_table(self.spark, f"{self.state_root}/{version_name(v)}"),
+            read_finished(self.spark, whole, self.base.schema),
+            read_finished(self.spark, f"{self.state_root}/{version_name(v)}"),
         )
 
     def process(self, changes: DataFrame, epoch_id: int) -> None:
@@ -106,4 +110,53 @@ class ReplicaStream:
 
     def rejected(self) -> DataFrame:
         """Refused changes of every micro-batch (``epoch`` is the micro-batch)."""
-        return self.spark.read.parquet(self.rejects)
+        return read_parts(self.spark, self.rejects)
+
+    def open_late(self) -> DataFrame | None:
+        """Changes refused as late that no repair has taken up, each once."""
+        refused = read_parts(self.spark, self.rejects)
+        if refused is None:
+            return None
+        late = refused.where("reason = 'late'").select(self.seq, *self.keys).dropDuplicates([self.seq])
+        settled = read_parts(self.spark, f"{self.rejects}-settled")
+        return late if settled is None else late.join(settled, self.seq, "left_anti")
+
+    def take_up_late(self, changes: DataFrame) -> DataFrame:
+        """Give every key with an open late change the rows that all of its
+        changes make in commit order.
+
+        ``changes`` are those streamed so far.  Only these keys' rows are merged
+        again.  The repaired replica takes the place of the version it was made
+        from, and the stream goes on from it.  The late changes are then marked
+        as settled.  Returns a row per repaired key: ``n_late``, its rows before
+        and after, and whether they ``changed``.  What a repair found is written
+        before it acts, so one that stopped midway ends with the same report.
+        """
+        schema = ", ".join(f"{k} {self.base.schema[k].dataType.simpleString()}" for k in self.keys)
+        nothing = self.spark.createDataFrame([], f"{schema}, n_late bigint, rows_before bigint, rows_after bigint, changed boolean")
+        late, version = self.open_late(), latest_version(self.spark, self.replica_root)
+        if late is None or version is None or late.isEmpty():
+            return nothing
+        work = f"{self.repairs}/{version_name(version)}"
+        write_once(self.spark, late, f"{work}/late")
+        late = read_finished(self.spark, f"{work}/late")
+        touched = late.groupBy(*self.keys).agg(F.count("*").alias("n_late"))
+        keys = touched.select(*self.keys)
+        replica = self.replica()
+        rows = merge_ordered(
+            self.base.join(keys, self.keys, "left_semi"), changes.join(keys, self.keys, "left_semi"), self.keys, self.seq, self.op
+        )
+        write_once(self.spark, rows.select(*self.base.columns), f"{work}/rows")
+        rows = read_finished(self.spark, f"{work}/rows", self.base.schema)
+        compared = key_differences(replica.join(keys, self.keys, "left_semi").select(*rows.columns), rows, self.keys, multiset=True)
+        report = touched.join(compared, self.keys, "left").select(
+            *self.keys,
+            "n_late",
+            F.coalesce("n_left", F.lit(0)).cast("long").alias("rows_before"),
+            F.coalesce("n_right", F.lit(0)).cast("long").alias("rows_after"),
+            F.coalesce("differs", F.lit(False)).alias("changed"),
+        )
+        write_once(self.spark, report, f"{work}/report")
+        write_once(self.spark, replica.join(keys, self.keys, "left_anti").unionByName(rows), f"{work}/replica")
+        write_once(self.spark, late.select(self.seq), f"{self.rejects}-settled/version={version}")
+        return read_finished(self.spark, f"{work}/report")
