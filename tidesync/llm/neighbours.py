@@ -136,6 +136,7 @@ def search(
     sample: int = 20_000,
     recall: float = 0.97,
     probes: int = 200,
+    block: int = BLOCK,
 ) -> DataFrame:
     """The ``nearest`` rows of each query row, itself left out.
 
@@ -143,7 +144,8 @@ def search(
     inner product in double precision; ties go to the smaller id.  The tree is
     fitted on at most ``sample`` vectors, every vector is indexed, and the
     number of visits is set so that ``probes`` queries find the share
-    ``recall`` of their true neighbours.  Vectors that are null, zero, of
+    ``recall`` of their true neighbours.  A task compares at most about
+    ``block`` vectors with as many queries.  Vectors that are null, zero, of
     another length than most, or hold a null or a non-finite number take no
     part, nor do rows without an id; repeated rows count once.
     """
@@ -188,10 +190,7 @@ def search(
     asking = distinct.select("key", "vector").join(asked, "key", "left_semi")
     visits = _calibrate(indexed, asking, tree, nearest + 1, recall, probes)
 
-    # Blocks of a leaf's vectors meet blocks of the queries that visit it.
     sizes = dict(indexed.groupBy("leaf").count().collect())
-    vector_blocks = -(-max(sizes.values()) // BLOCK)
-    query_blocks = -(-asking.count() // BLOCK)
 
     # What a query finds among the sample's vectors in the leaves that it visits
     # bounds what it can still use from these leaves.
@@ -217,18 +216,11 @@ def search(
         for part in parts:
             queries = [np.array(v) for v in part["vector"]]
             leaves = [visited(v) for v in queries]
-            part = part.assign(least=[enough(*x) for x in zip(queries, leaves)], leaf=leaves)
-            yield part.explode("leaf").astype({"leaf": "int64"})
+            yield part.assign(least=[enough(*x) for x in zip(queries, leaves)], leaves=leaves)
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def dealt(n: int) -> Column:
-        return F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
-
-    routed = asking.mapInPandas(route, "key long, vector array<double>, least double, leaf long")
-    routed = routed.withColumn("asking", dealt(query_blocks)).withColumn("block", every(vector_blocks))
-    blocks = indexed.withColumn("block", dealt(vector_blocks)).withColumn("asking", every(query_blocks))
+    routed = asking.mapInPandas(route, "key long, vector array<double>, least double, leaves array<long>")
+    routed.write.parquet(f"{folder}/routed")
+    queries, blocks = meetings(spark.read.parquet(f"{folder}/routed"), indexed, block)
 
     def compare(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(own):
@@ -247,7 +239,7 @@ def search(
         )
 
     at = ["leaf", "block", "asking"]
-    near = routed.groupBy(*at).cogroup(blocks.groupBy(*at)).applyInPandas(compare, "query long, key long, score double")
+    near = queries.groupBy(*at).cogroup(blocks.groupBy(*at)).applyInPandas(compare, "query long, key long, score double")
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     near = near.withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= nearest + 1)
     by_row = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -263,6 +255,30 @@ def search(
     )
 
 
+def meetings(routed: DataFrame, indexed: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors, each with the ``leaf``, ``block`` and ``asking`` where they meet.
+
+    The vectors of a leaf are dealt into blocks, and so are the queries that
+    visit it.  A vector is sent once for each block of its own leaf's visitors,
+    and not at all where nobody comes.
+    """
+    visits = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    # One row for each leaf; the tree has fewer of them than its sample has vectors.
+    sizes = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    visitors = visits.groupBy("leaf").agg(F.ceil(F.count("*") / block).cast("int").alias("askings"))
+    plan = F.broadcast(sizes.join(visitors, "leaf"))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def dealt(n: str) -> Column:
+        return F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+
+    queries = visits.join(plan, "leaf").withColumn("asking", dealt("askings")).withColumn("block", every("blocks"))
+    vectors = indexed.join(plan, "leaf").withColumn("block", dealt("blocks")).withColumn("asking", every("askings"))
+    return queries.drop("blocks", "askings"), vectors.drop("blocks", "askings")
+
+
 def _calibrate(indexed: DataFrame, asking: DataFrame, tree, most: int, recall: float, probes: int) -> int:
     """Leaves that a query must visit to find ``recall`` of its neighbours.
 
