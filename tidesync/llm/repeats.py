@@ -27,8 +27,9 @@ ROUNDS = 8
 #: Words that a symbol should stand for, at least; the next number holds where
 #: a window has no such symbol.
 LEAST = (8, 4, 1)
-#: Ids that are few enough to send to every task.
-FEW = 500_000
+#: A key with more than one in so many rows is common; there are fewer common
+#: keys than this, whatever the size of the table.
+COMMON = 1000
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -119,19 +120,34 @@ def _copies(words: Words) -> np.ndarray:
     return (sums[words.row[1:]] - sums[words.row[:-1]]).view(np.int64)
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows that a table of ids names; a small table goes to every task."""
-    return docs.join(F.broadcast(ids) if ids.count() <= FEW else ids, ids.columns, how)
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written and read again, so that Spark knows their size when it
+    picks a join."""
+    path = f"{new_run_dir(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def join_repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key two ids share, each with the key's least id as ``low``.
+
+    The few common keys go to all tasks and their rows stay where they are, so
+    that no task gets all rows of one key; the others are joined by key.
+    """
+    found = rows.groupBy(*keys).agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("often"))
+    repeated = _stored(found.where("low < high").select(*keys, "low", "often"), "repeated-keys")
+    is_common = F.col("often") * COMMON > rows.count()
+    common = F.broadcast(repeated.where(is_common).drop("often"))
+    others = rows.join(common, keys, "left_anti").join(repeated.where(~is_common).drop("often"), keys)
+    return rows.join(common, keys).unionByName(others)
 
 
 def _whole_copies(docs: DataFrame) -> DataFrame:
     """``id`` and ``digest`` of texts that a document with a smaller id has
     word for word.  They need no windows: all of theirs recur."""
     texts = docs.where("id is not null").select("id", "digest")
-    first = texts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    path = f"{new_run_dir(docs.sparkSession, 'copies')}/ids"
-    texts.join(first, "digest").where("id > low").select("id", "digest").distinct().write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    later = join_repeated(texts, ["digest"]).where("id > low")
+    return _stored(later.select("id", "digest").distinct(), "copies")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -151,10 +167,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     named = docs.mapInArrow(name, f"id {kind}, name long")
     named.write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
-    shared = named.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = named.join(shared.select("name"), "name").groupBy("id").agg(F.collect_set("name").alias("names"))
-    wanted.write.parquet(f"{folder}/wanted")
-    wanted = spark.read.parquet(f"{folder}/wanted")
+    wanted = _stored(join_repeated(named, ["name"]).groupBy("id").agg(F.collect_set("name").alias("names")), "wanted")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", most=1 << 20):
@@ -172,13 +185,12 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             )
 
     schema = f"id {kind}, copy long, start long, one long, other long"
-    found = _only(docs, wanted.select("id")).join(wanted, "id").select("id", "text", "names").mapInArrow(compare, schema)
+    asked = docs.join(_stored(wanted.select("id"), "wanted-ids"), "id", "left_semi")
+    found = asked.join(wanted, "id").select("id", "text", "names").mapInArrow(compare, schema)
     found.write.parquet(f"{folder}/windows")
     found = spark.read.parquet(f"{folder}/windows")
-    earliest = found.groupBy("one", "other").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = found.join(earliest.select("one", "other", "low"), ["one", "other"]).where("id > low")
-    later.groupBy("id", "copy").agg(F.collect_set("start").alias("starts")).write.parquet(f"{folder}/later")
-    return spark.read.parquet(f"{folder}/later")
+    later = join_repeated(found, ["one", "other"]).where("id > low")
+    return _stored(later.groupBy("id", "copy").agg(F.collect_set("start").alias("starts")), "later")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,8 +207,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     kind = docs.schema["id"].dataType.simpleString()
     docs = docs.withColumn("digest", F.md5("text"))
     copies = _whole_copies(docs)
-    copied = _only(docs, copies).drop("digest").withColumn("copied", F.lit(True))
-    docs = _only(docs, copies, "left_anti").drop("digest").withColumn("copied", F.lit(False))
+    copied = docs.join(copies, copies.columns, "left_semi").drop("digest").withColumn("copied", F.lit(True))
+    docs = docs.join(copies, copies.columns, "left_anti").drop("digest").withColumn("copied", F.lit(False))
     starts = repeated_windows(docs.select("id", "text"), window)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +237,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             )
 
     by_id = starts.groupBy("id").agg(F.collect_list(F.struct("copy", "starts")).alias("found"))
-    ids = starts.select("id").distinct()
-    touched = _only(docs, ids).join(by_id, "id")
-    whole = _only(docs, ids, "left_anti").unionByName(copied)
+    ids = _stored(starts.select("id").distinct(), "touched")
+    touched = docs.join(ids, "id", "left_semi").join(by_id, "id")
+    whole = docs.join(ids, "id", "left_anti").unionByName(copied)
     whole = whole.withColumn("found", F.lit(None).cast(touched.schema["found"].dataType))
     return touched.unionByName(whole).mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept string")
