@@ -251,17 +251,22 @@ def test_classifiers_on_held_out_texts(spark):
 
 
 def test_model_slopes_and_base_score(docs, texts):
-    weights = language_model.initial_weights().astype(np.float64)
-    inputs, targets, real = language_model.windows(np.random.default_rng(0).integers(0, 90, 60))
-
-    def loss(flat):
-        return -(language_model.class_scores(language_model._parts(flat), inputs, targets) * real).sum() / real.sum()
-
-    slopes = language_model._slopes(language_model._parts(weights), inputs, targets, real)
-    for at in range(50, len(weights), 601):
-        step = np.zeros_like(weights)
-        step[at] = 1e-4
-        assert abs(slopes[at] - (loss(weights + step) - loss(weights - step)) / 2e-4) < 1e-5
+    size = 500
+    often = 1e4 / np.arange(1, size + 1)
+    weights = {name: x.astype(np.float64) for name, x in language_model.initial_weights(often).items()}
+    inputs, targets, real = language_model.windows(np.random.default_rng(0).integers(0, size, 60), size)
+
+    def loss():
+        return -(language_model.subword_scores(weights, inputs, targets) * real).sum() / real.sum()
+
+    for name, slope in language_model.slopes(weights, inputs, targets, real).items():
+        for at in np.random.default_rng(1).integers(0, slope.size, 12):
+            value, ends = weights[name].flat[at], []
+            for step in (1e-5, -1e-5):
+                weights[name].flat[at] = value + step
+                ends.append(loss())
+            weights[name].flat[at] = value
+            assert abs(slope.flat[at] - (ends[0] - ends[1]) / 2e-5) < 1e-5, name
     counts: dict = {}
     for i, t in texts:
         for w in [*words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), 0] if i % 5 else []:
@@ -274,6 +279,32 @@ def test_model_slopes_and_base_score(docs, texts):
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
 
 
+def test_scores_equal_reading_subword_by_subword():
+    size, source = 700, np.random.default_rng(6)
+    w = language_model.initial_weights(1e4 / np.arange(1, size + 1))
+    model = language_model.Model(w, source.permutation(size))
+    texts = [source.integers(0, size - 1, n) for n in (0, 1, 24, 75)]
+
+    def share(scores, at):
+        return np.exp(scores[at]) / np.exp(scores).sum()
+
+    classes = language_model.class_of(np.arange(size))
+    for text, got in zip(texts, model.score(texts)):
+        line = [size] * (language_model.CONTEXT + 1) + list(model.number[[*text, size - 1]])
+        total = 0.0
+        for i in range(len(text) + 1):
+            end = i + language_model.CONTEXT + 1
+            past = line[i // language_model.STEP * language_model.STEP : end]
+            x = np.array([w["embed"][s] + w["place"][p] for p, s in enumerate(past)], float)
+            pull = np.exp(x @ w["key"] @ (x[-1] @ w["query"]) / language_model.WIDTH**0.5)
+            seen = pull / pull.sum() @ (x @ w["value"]) + x[-1]
+            state = np.maximum(seen @ w["up"], 0) @ w["down"]
+            own = np.flatnonzero(classes == classes[line[end]])
+            total += np.log10(share(state @ w["out"] + w["class_bias"], classes[line[end]]))
+            total += np.log10(share(w["embed"][own] @ state + w["bias"][own], line[end] - own[0]))
+        assert abs(got - total) < 1e-4 * abs(total)
+
+
 def test_model_learns_from_whole_texts(spark):
     # A made-up text in which every word fills a page of its own.
     own = [" water", " house", " green", " music", " night", " paper", " river", " stone", " table", " white"]
@@ -281,14 +312,14 @@ def test_model_learns_from_whole_texts(spark):
     model, ranks = language_model.fit(docs), byte_pairs.shared_ranks(docs, None).value
     data = np.frombuffer("".join(own).encode(), np.uint8)
     ids, _ = byte_pairs.merge_words(data, np.cumsum([0, *map(len, own)]), ranks)
-    assert set(model.class_of[ids]) == set(range(len(own)))
+    assert set(model.number[ids]) == set(range(len(own)))
 
 
 def test_portions_of_a_long_text_equal_its_windows(monkeypatch):
     text = np.random.default_rng(4).integers(0, 90, 1000)
     monkeypatch.setattr(language_model, "HELD", 5 * language_model.STEP)
-    parts = list(language_model.portions([text, text[:7]]))
-    whole = [language_model.windows(text), language_model.windows(text[:7])]
+    parts = list(language_model.portions([text, text[:7]], 90))
+    whole = [language_model.windows(text, 90), language_model.windows(text[:7], 90)]
     assert len(parts) > 5
     assert all((np.concatenate(a) == np.concatenate(b)).all() for a, b in zip(zip(*parts), zip(*whole)))
 

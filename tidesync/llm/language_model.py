@@ -1,10 +1,11 @@
 """Log-probability of texts under a small causal self-attention model.
 
-The model reads subword ids.  It predicts the class of the next subword from
-the classes before it; frequent subwords are classes of their own, and within
-a shared class a subword has its share of the corpus.  It learns from the whole
-text of every training document.  Tasks train copies of the model side by side
-on their own documents, and after each round the copies are averaged.
+The model reads and predicts subword ids, each with an embedding of its own.
+A prediction has two steps, both from the context: a class, then the subword
+among those of its class.  It starts from the subwords' shares of the training
+texts and learns from every window of them.  Tasks train copies of the model
+side by side on their own documents, and after each round the copies are
+averaged.
 
 Texts of any length are cut into windows that overlap, so that every subword
 is scored once and has earlier ones to look back at.
@@ -14,6 +15,7 @@ A plain word model is the yardstick: word counts over all training texts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,64 +29,80 @@ from tidesync.llm.byte_pairs import SPLIT_PATTERN, Memory, encoded_rows, shared_
 from tidesync.llm.words import count_words, slices, split_words
 from tidesync.session import new_run_dir
 
-#: Classes of subwords; the last one begins every text.
-CLASSES = 96
+#: The most frequent subwords are classes of their own; the others share
+#: classes of so many, by frequency.
+OWN, GROUP = 128, 256
 #: Width of the model, inputs of a window, and those that only give context.
-WIDTH, WINDOW, CONTEXT = 24, 32, 8
+WIDTH, HIDDEN, WINDOW, CONTEXT = 32, 64, 32, 8
 STEP = WINDOW - CONTEXT
 #: Subwords whose windows a task holds at a time while it trains.
 HELD = STEP << 14
-ROUNDS, BATCH, RATE = 3, 32, 0.01
+#: Each round trains on its own share of all windows.
+ROUNDS, BATCH, RATE = 4, 256, 0.05
 #: Frequent words whose counts every task holds; the others are joined.
-HEAD = 1 << 20
-
-_SHAPES = {
-    "embed": (CLASSES, WIDTH),
-    "place": (WINDOW, WIDTH),
-    "query": (WIDTH, WIDTH),
-    "key": (WIDTH, WIDTH),
-    "value": (WIDTH, WIDTH),
-    "out": (WIDTH, CLASSES),
-    "bias": (1, CLASSES),
-}
-_SIZES = [a * b for a, b in _SHAPES.values()]
+HEAD = 1 << 14
+#: Weights that are averaged together.
+BLOCK = 1 << 14
+
 _SCALE = np.float32(WIDTH**-0.5)
 #: For each scored place, 1 at itself and at the places before it.
 _PAST = np.tri(STEP, WINDOW, CONTEXT, dtype=np.float32)
 #: Exponents above this count as this.
 _HIGHEST = np.float32(40)
 
-
-def _parts(flat: np.ndarray) -> dict[str, np.ndarray]:
-    cuts = np.split(flat, np.cumsum(_SIZES)[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), cuts)}
-
-
-def initial_weights() -> np.ndarray:
-    return np.random.default_rng(3).normal(0, 0.15, sum(_SIZES)).astype(np.float32)
-
-
-def windows(classes: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+Weights = dict[str, np.ndarray]
+
+
+def class_of(subwords: np.ndarray) -> np.ndarray:
+    """The class of subwords that are numbered by falling frequency."""
+    return np.where(subwords < OWN, subwords, OWN + (subwords - OWN) // GROUP)
+
+
+def initial_weights(often: np.ndarray) -> Weights:
+    """Weights that predict each subword by its share of the texts, whatever
+    stands before it.  ``often`` falls from the first subword to the last."""
+    random, size = np.random.default_rng(3), len(often)
+    classes = class_of(np.arange(size))
+    by_class = np.bincount(classes, often)
+    shapes = {
+        "embed": (size + 1, WIDTH),
+        "place": (WINDOW, WIDTH),
+        "query": (WIDTH, WIDTH),
+        "key": (WIDTH, WIDTH),
+        "value": (WIDTH, WIDTH),
+        "up": (WIDTH, HIDDEN),
+        "down": (HIDDEN, WIDTH),
+        "out": (WIDTH, len(by_class)),
+    }
+    w = {name: random.normal(0, 0.15, shape).astype(np.float32) for name, shape in shapes.items()}
+    w["class_bias"] = np.log(by_class / by_class.sum()).astype(np.float32)
+    w["bias"] = np.log(often / by_class[classes]).astype(np.float32)
+    return w
+
+
+def windows(text: np.ndarray, begin: int, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs and targets of one text's windows, and which targets are real.
-    For a later part of a text, ``before`` holds what the windows look back at."""
-    n = len(classes)
+    ``begin`` stands before every text; for a later part of a text, ``before``
+    holds what the windows look back at."""
+    n = len(text)
     count = -(-n // STEP)
-    line = np.full(CONTEXT + 1 + count * STEP, CLASSES - 1, np.int64)
-    line[CONTEXT + 1 : CONTEXT + 1 + n] = classes
+    line = np.full(CONTEXT + 1 + count * STEP, begin, np.int64)
+    line[CONTEXT + 1 : CONTEXT + 1 + n] = text
     if before is not None:
         line[: CONTEXT + 1] = before
     at = np.arange(count)[:, None] * STEP + np.arange(WINDOW)
     real = (np.arange(count * STEP) < n).reshape(count, STEP)
-    return line[at], line[at[:, CONTEXT:] + 1], real
+    # Places after the end have no target; the first subword stands in for it.
+    return line[at], np.where(real, line[at[:, CONTEXT:] + 1], 0), real
 
 
-def portions(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def portions(texts: Iterable[np.ndarray], begin: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The windows of all texts, about ``HELD`` subwords at a time."""
     cut, held = [], 0
     for text in texts:
         for a in range(0, len(text), HELD):
             part = text[a : a + HELD]
-            cut.append(windows(part, text[a - CONTEXT - 1 : a] if a else None))
+            cut.append(windows(part, begin, text[a - CONTEXT - 1 : a] if a else None))
             held += len(part)
             if held >= HELD:
                 yield tuple(np.concatenate(x) for x in zip(*cut))
@@ -93,45 +111,75 @@ def portions(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield tuple(np.concatenate(x) for x in zip(*cut))
 
 
-def _forward(w: dict[str, np.ndarray], inputs: np.ndarray):
-    """Attention of the scored places to all before them, and how much each
-    class has to say there.  Exponents are bounded, so that no sum overflows."""
+def _odds(scores: np.ndarray) -> np.ndarray:
+    """Exponents are bounded, so that no sum overflows."""
+    return np.exp(np.minimum(scores, _HIGHEST, out=scores), out=scores)
+
+
+def _forward(w: Weights, inputs: np.ndarray):
+    """Attention of the scored places to all before them, and the state from
+    which each place predicts."""
     x = w["embed"][inputs]
     x += w["place"]
     late = x[:, CONTEXT:]
     q, k, v = late @ (w["query"] * _SCALE), x @ w["key"], x @ w["value"]
-    weight = q @ k.transpose(0, 2, 1)
-    np.exp(np.minimum(weight, _HIGHEST, out=weight), out=weight)
+    weight = _odds(q @ k.transpose(0, 2, 1))
     weight *= _PAST
-    total = weight @ np.ones((WINDOW, 1), weight.dtype)
-    seen = weight @ v
-    seen /= total
-    seen += late
-    odds = seen.reshape(-1, WIDTH) @ w["out"]
-    odds += w["bias"]
-    np.exp(np.minimum(odds, _HIGHEST, out=odds), out=odds)
-    return x, q, k, v, weight, total, seen, odds
-
-
-def class_scores(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the targets' class probabilities."""
+    weight /= weight.sum(axis=2, keepdims=True)
+    seen = (weight @ v + late).reshape(-1, WIDTH)
+    hidden = np.maximum(seen @ w["up"], 0)
+    return x, q, k, v, weight, seen, hidden, hidden @ w["down"]
+
+
+def _members(w: Weights, state: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """For each shared class: the places whose target is in it, its subwords,
+    and their odds at these places."""
+    classes = class_of(targets)
+    order = np.argsort(classes, kind="stable")
+    order = order[np.searchsorted(classes[order], OWN) :]
+    for at in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1) if len(order) else []:
+        first = OWN + (classes[at[0]] - OWN) * GROUP
+        own = slice(first, min(first + GROUP, len(w["bias"])))
+        yield at, own, _odds(state[at] @ w["embed"][own].T + w["bias"][own])
+
+
+def subword_scores(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the targets' probabilities."""
     out = np.empty(targets.shape, np.float64)
-    for a in range(0, len(inputs), 64):
-        odds = _forward(w, inputs[a : a + 64])[-1]
-        own = odds[np.arange(len(odds)), targets[a : a + 64].reshape(-1)]
-        out[a : a + 64] = np.log(own / (odds @ np.ones(CLASSES, odds.dtype))).reshape(-1, STEP)
+    for a in range(0, len(inputs), BATCH):
+        state, target = _forward(w, inputs[a : a + BATCH])[-1], targets[a : a + BATCH].reshape(-1)
+        odds = _odds(state @ w["out"] + w["class_bias"])
+        score = np.log(odds[np.arange(len(odds)), class_of(target)] / odds.sum(axis=1))
+        for at, own, odds in _members(w, state, target):
+            score[at] += np.log(odds[np.arange(len(at)), target[at] - own.start] / odds.sum(axis=1))
+        out[a : a + BATCH] = score.reshape(-1, STEP)
     return out
 
 
-def _slopes(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
-    """The gradient of the mean loss, in one line as the weights are."""
-    x, q, k, v, weight, total, seen, odds = _forward(w, inputs)
-    weight = weight / total
-    error = odds / odds.sum(axis=1, keepdims=True)
-    error[np.arange(len(error)), targets.reshape(-1)] -= 1
-    error *= (real.reshape(-1, 1) / max(1, real.sum())).astype(np.float32)
-    d = {"out": seen.reshape(-1, WIDTH).T @ error, "bias": error.sum(axis=0)}
-    d_seen = (error @ w["out"].T).reshape(seen.shape)
+def slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> Weights:
+    """The gradient of the mean loss."""
+    x, q, k, v, weight, seen, hidden, state = _forward(w, inputs)
+    target, share = targets.reshape(-1), (real.reshape(-1, 1) / max(1, real.sum())).astype(np.float32)
+
+    def error(odds: np.ndarray, at: np.ndarray, own: np.ndarray) -> np.ndarray:
+        odds /= odds.sum(axis=1, keepdims=True)
+        odds[np.arange(len(odds)), own] -= 1
+        odds *= share[at]
+        return odds
+
+    wrong = error(_odds(state @ w["out"] + w["class_bias"]), np.arange(len(target)), class_of(target))
+    d = {"out": state.T @ wrong, "class_bias": wrong.sum(axis=0)}
+    d["embed"], d["bias"] = np.zeros_like(w["embed"]), np.zeros_like(w["bias"])
+    d_state = wrong @ w["out"].T
+    for at, own, odds in _members(w, state, target):
+        wrong = error(odds, at, target[at] - own.start)
+        d["embed"][own], d["bias"][own] = wrong.T @ state[at], wrong.sum(axis=0)
+        d_state[at] += wrong @ w["embed"][own]
+
+    d["down"] = hidden.T @ d_state
+    d_hidden = (d_state @ w["down"].T) * (hidden > 0)
+    d["up"] = seen.T @ d_hidden
+    d_seen = (d_hidden @ w["up"].T).reshape(q.shape)
     d_weight = d_seen @ v.transpose(0, 2, 1)
     d_weight = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
     d_x = np.zeros_like(x)
@@ -144,46 +192,62 @@ def _slopes(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, r
         d[name] = source.reshape(-1, WIDTH).T @ slope.reshape(-1, WIDTH)
         d_x[:, WINDOW - source.shape[1] :] += slope @ w[name].T
     d["place"] = d_x.sum(axis=0)
-    d["embed"] = np.zeros_like(w["embed"])
-    np.add.at(d["embed"], inputs.reshape(-1), d_x.reshape(-1, WIDTH))
-    return np.concatenate([d[name].reshape(-1) for name in _SHAPES])
-
-
-def train(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray, seed: int = 0) -> np.ndarray:
-    """One pass of Adam over the windows, in random order."""
-    flat = flat.copy()
-    mean, square = np.zeros_like(flat), np.zeros_like(flat)
-    order = np.random.default_rng(seed).permutation(len(inputs))
-    for step, a in enumerate(range(0, len(order), BATCH), 1):
+    order = np.argsort(inputs, axis=None, kind="stable")
+    read = inputs.reshape(-1)[order]
+    first = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
+    d["embed"][read[first]] += np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
+    return d
+
+
+def train(w: Weights, squares: Weights, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
+    """One pass over the windows in random order; changes the weights.  A
+    weight's steps shrink with the ``squares`` of its slopes so far."""
+    order = np.random.default_rng(len(inputs)).permutation(len(inputs))
+    for a in range(0, len(order), BATCH):
         own = order[a : a + BATCH]
-        slope = _slopes(_parts(flat), inputs[own], targets[own], real[own])
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        flat -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return flat
+        for name, slope in slopes(w, inputs[own], targets[own], real[own]).items():
+            step = np.square(slope)
+            squares[name] += step
+            np.sqrt(squares[name], out=step)
+            step += np.float32(1e-8)
+            np.divide(slope, step, out=step)
+            step *= np.float32(RATE)
+            w[name] -= step
 
 
 @dataclass
 class Model:
-    """Weights, the class of every subword, and its probability within it
-    (natural logarithm).  The end of a text is the last subword."""
+    """Weights, and the number of each subword id by falling frequency.  The
+    end of a text is the last subword id."""
 
-    flat: np.ndarray
-    class_of: np.ndarray
-    within: np.ndarray
+    weights: Weights
+    number: np.ndarray
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each text, given as subword ids."""
-        ended = [np.append(ids, len(self.class_of) - 1) for ids in texts]
-        inputs, targets, real = (np.concatenate(x) for x in zip(*(windows(self.class_of[ids]) for ids in ended)))
-        scores = (class_scores(_parts(self.flat), inputs, targets) * real).sum(axis=1)
-        ends = np.cumsum([-(-len(ids) // STEP) for ids in ended])
-        by_text = np.add.reduceat(scores, np.append(0, ends[:-1]))
-        return (by_text + [self.within[ids].sum() for ids in ended]) / np.log(10)
+        size = len(self.number)
+        ended = [self.number[np.append(ids, size - 1)] for ids in texts]
+        out = np.zeros(len(ended))
+        inputs, targets, real = (np.concatenate(x) for x in zip(*(windows(text, size) for text in ended)))
+        row = np.repeat(np.arange(len(ended)), [-(-len(text) // STEP) for text in ended])
+        np.add.at(out, row, (subword_scores(self.weights, inputs, targets) * real).sum(axis=1))
+        return out / np.log(10)
 
 
 def _split(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(SPLIT_PATTERN), F.lit(0))
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(SPLIT_PATTERN), F.lit(0))
+
+
+def _average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weighted mean of one block of weights over all copies."""
+    block, total, weight = 0, 0.0, 0.0
+    for part in parts:
+        for one in part.to_pylist():
+            block, weight = one["block"], weight + one["weight"]
+            total = total + np.array(one["part"]) * one["weight"]
+    mean = pa.array([(total / weight).astype(np.float32)], pa.list_(pa.float32()))
+    yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), mean], ["block", "part"])
 
 
 def fit(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> Model:
@@ -210,31 +274,41 @@ def fit(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None)
     counted = encoded.select(F.explode("ids").alias("id")).groupBy("id").count().toPandas()
     often = np.full(size, 0.1)
     often[counted["id"]] += counted["count"]
-    own = CLASSES - 1 - 16
     order = np.argsort(-often, kind="stable")
-    class_of = np.empty(size, np.int64)
-    class_of[order[:own]] = np.arange(own)
-    # The others share sixteen classes of about equal weight.
-    rest = np.cumsum(often[order[own:]])
-    class_of[order[own:]] = own + np.minimum(15, (16 * (rest - rest[0]) / rest[-1]).astype(np.int64))
-    within = np.log(often / np.bincount(class_of, often, CLASSES)[class_of])
-
-    flat = initial_weights()
-    for turn in range(ROUNDS if len(counted) else 0):
-
-        def learn(batches: Iterable[pa.RecordBatch], flat=flat, turn=turn) -> Iterator[pa.RecordBatch]:
-            texts = (class_of[x.values.to_numpy()] for batch in batches for x in batch.column("ids"))
-            own, weight = flat, 0.0
-            for inputs, targets, real in portions(texts):
-                own, weight = train(own, inputs, targets, real, seed=turn), weight + real.sum()
-            if weight:
-                columns = [np.arange(len(own)), own.astype(np.float64) * weight, np.full(len(own), weight)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["index", "sum", "weight"])
+    number = np.empty(size, np.int64)
+    number[order] = np.arange(size)
 
-        mean = encoded.mapInArrow(learn, "index long, sum double, weight double").groupBy("index")
-        found = mean.agg((F.sum("sum") / F.sum("weight")).alias("mean")).toPandas().sort_values("index")
-        flat = found["mean"].to_numpy(np.float32)
-    return Model(flat, class_of, within)
+    weights = initial_weights(often[order])
+    for turn in range(ROUNDS if len(counted) else 0):
+        shared = spark.sparkContext.broadcast((weights, number))
+
+        def learn(batches: Iterable[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            weights, number = shared.value
+            own, seen = {name: x.copy() for name, x in weights.items()}, 0
+            squares = {name: np.zeros_like(x) for name, x in weights.items()}
+            texts = (number[x.values.to_numpy()] for batch in batches for x in batch.column("ids"))
+            for portion in portions(texts, size):
+                inputs, targets, real = (x[turn::ROUNDS] for x in portion)
+                train(own, squares, inputs, targets, real)
+                seen += int(real.sum())
+            if seen:
+                flat = np.concatenate([x.reshape(-1) for x in own.values()])
+                parts = np.split(flat, range(BLOCK, len(flat), BLOCK))
+                columns = [
+                    pa.array(np.arange(len(parts), dtype=np.int32)),
+                    pa.array(np.full(len(parts), float(seen))),
+                    pa.array(parts, pa.list_(pa.float32())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "weight", "part"])
+
+        copies = encoded.mapInArrow(learn, "block int, weight double, part array<float>")
+        mean = copies.groupBy("block").applyInArrow(_average, "block int, part array<float>").toArrow().sort_by("block")
+        if mean.num_rows:
+            flat = mean.column("part").combine_chunks().flatten().to_numpy()
+            cuts = np.split(flat, np.cumsum([x.size for x in weights.values()])[:-1])
+            weights = {name: part.reshape(x.shape) for (name, x), part in zip(weights.items(), cuts)}
+        shared.unpersist()
+    return Model(weights, number)
 
 
 def score(
@@ -249,8 +323,8 @@ def score(
     Both learn from the rows that ``learnt_from`` marks.  Returns ``doc_id``,
     ``learnt`` (whether the row was among them), ``n_tokens`` and ``n_known``
     (words and one end; those that the training texts hold), ``train_tokens``,
-    ``base_score`` and ``score``, both log10 probabilities.  For the counts A
-    to Z count as a to z; the model reads lower case.  Null texts are empty.
+    ``base_score`` and ``score``, both log10 probabilities.  A to Z count
+    as a to z, and no other letters change.  Null texts are empty.
     Repeated rows each keep their own row.
     """
     spark = docs.sparkSession
