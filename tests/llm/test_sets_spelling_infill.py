@@ -124,6 +124,12 @@ def test_usual_spellings_equal_comparing_all_words(spark, block):
     assert any(form.values()) and any(form[f] for f in form.values() if f)
 
 
+def test_a_doubled_letter_in_the_middle_counts_as_one_near_word(spark):
+    words = spark.createDataFrame([("paddle", 9), ("padle", 3)], "word string, n long")
+    assert sorted(tuple(r) for r in spelling.pairs(words).collect()) == [("paddle", "padle"), ("padle", "paddle")]
+    assert {r.word: r.n_near for r in spelling.group(words).collect()} == {"paddle": 1, "padle": 1}
+
+
 def test_spelling_of_an_empty_table_and_long_runs(spark, monkeypatch):
     assert spelling.group(spelling.count(documents(spark, []).where("false"))).count() == 0
     monkeypatch.setattr(spelling, "STRETCH", 7)

@@ -129,7 +129,8 @@ def pairs(words: DataFrame, group: int = GROUP) -> DataFrame:
         )
         for (_, _, _, head, tail), members in groupby(rows, lambda row: row[:5]):
             middles = [row[5] for row in members]
-            found = [(head + middles[a] + tail, head + middles[b] + tail) for a, b in one_edit_apart(middles)]
+            # Whole words may sort otherwise than their middles; one order lets pairs found twice count once.
+            found = [sorted((head + middles[a] + tail, head + middles[b] + tail)) for a, b in one_edit_apart(middles)]
             if found:
                 one, other = (pa.array(side, pa.string()) for side in zip(*found))
                 yield pa.RecordBatch.from_arrays([one, other], ["one", "other"])
