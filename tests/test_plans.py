@@ -60,3 +60,12 @@ def test_merges_broadcast_nothing_when_broadcasting_is_off(spark):
             assert "Broadcast" not in plan(df)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_row_versions_shuffle_the_rows_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(history.scd2_history(spark, sf001))
+        assert text.count("Exchange") == text.count("Exchange hashpartitioning(cafekey") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

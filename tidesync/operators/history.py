@@ -19,7 +19,8 @@ The history is built without replaying events one by one:
 * a version starts wherever a lineage's value changes and ends at the next
   change, or where the lineage ends.
 
-The windows run per key (or per lineage) over that key's changes.
+Rows and changes are shuffled once, by key.  Every step after that is a window
+within the key, so none of them moves the rows again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from tidesync.functions.changes import is_valid_op
 
 _FLOOR = -(2**62)
+#: The code of snapshot rows, next to those of changes.
+_BASE = "S"
 
 
 def _same_row(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -54,126 +57,76 @@ def row_versions(
     plus the change code, sequence number and commit time."""
     cols = snapshot.columns
     payload = [c for c in cols if c != key]
-    events = (
-        changes.where(is_valid_op(op))
-        .dropDuplicates([key, seq])
-        .select(key, seq, time_col, op, *payload)
-    )
-    by_key = Window.partitionBy(key).orderBy(seq)
-    events = events.withColumn(
-        "__seg", F.sum(F.when(F.col(op).isin("I", "D"), 1).otherwise(0)).over(by_key)
-    )
-
-    # Segment starts (inserts and deletes) and the time each segment ends.
-    starts = events.where(F.col(op).isin("I", "D"))
-    seg_ends = starts.select(
-        key,
-        (F.col("__seg") - 1).alias("__seg"),
-        F.col(time_col).alias("__seg_end"),
-    )
-
-    # Lineages: distinct snapshot rows in segment 0, one per insert after.
-    snap = snapshot.dropDuplicates()
-    snap_lineages = snap.select(
-        key,
-        F.lit(0).cast("long").alias("__seg"),
-        F.row_number().over(Window.partitionBy(key).orderBy(*payload)).alias("__idx"),
-        F.lit(_FLOOR).cast("long").alias("__pos"),
-        F.lit(None).cast("timestamp_ntz").alias("__time"),
-        *[F.col(c).alias(f"__b_{c}") for c in payload],
-    )
-    ins_lineages = starts.where(F.col(op) == "I").select(
-        key,
-        F.col("__seg").cast("long").alias("__seg"),
-        F.lit(1).alias("__idx"),
-        F.col(seq).alias("__pos"),
-        F.col(time_col).alias("__time"),
-        *[F.col(c).alias(f"__b_{c}") for c in payload],
-    )
-    lineages = snap_lineages.unionByName(ins_lineages)
-
-    # Positions: the lineage start plus every update of its segment.
-    updates = events.where(F.col(op) == "U").select(
-        key,
-        F.col("__seg").cast("long").alias("__seg"),
-        F.col(seq).alias("__upos"),
-        F.col(time_col).alias("__utime"),
-        *[F.col(c).alias(f"__u_{c}") for c in payload],
-    )
-    base_cols = [f"__b_{c}" for c in payload]
-    start_pos = lineages.select(
-        key, "__seg", "__idx", "__pos", "__time", *base_cols,
-        *[F.lit(None).cast(snapshot.schema[c].dataType).alias(f"__u_{c}") for c in payload],
-    )
-    upd_pos = lineages.select(key, "__seg", "__idx", *base_cols).join(updates, [key, "__seg"]).select(
-        key, "__seg", "__idx", F.col("__upos").alias("__pos"), F.col("__utime").alias("__time"), *base_cols,
-        *[f"__u_{c}" for c in payload],
-    )
-    positions = start_pos.unionByName(upd_pos)
-    running = (
-        Window.partitionBy(key, "__seg", "__idx")
-        .orderBy("__pos")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    valued = positions.select(
-        key, "__seg", "__idx", "__pos", "__time",
-        *[F.coalesce(F.last(f"__u_{c}", ignorenulls=True).over(running), F.col(f"__b_{c}")).alias(c) for c in payload],
-    )
-
-    # Inserts that equal a lineage's final value in the previous segment
-    # continue it; the lowest such lineage is the one continued.
-    finals = valued.groupBy(key, "__seg", "__idx").agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("__pos")).alias("__final")
-    )
-    prev = finals.select(
-        key, (F.col("__seg") + 1).alias("__seg"), F.col("__idx").alias("__from"),
-        *[F.col("__final")[c].alias(f"__f_{c}") for c in payload],
-    )
-    ins = ins_lineages.select(key, "__seg", *base_cols)
-    cont = (
-        ins.join(prev, [key, "__seg"])
-        .where(_same_row([F.col(f"__b_{c}") for c in payload], [F.col(f"__f_{c}") for c in payload]))
-        .groupBy(key, "__seg")
-        .agg(F.min("__from").alias("__from"))
-    )
-    chain = ins.select(key, "__seg").join(cont, [key, "__seg"], "left")
-    upto = Window.partitionBy(key).orderBy("__seg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_cont = Window.partitionBy(key).orderBy("__seg")
-    chain = chain.select(
-        key,
-        "__seg",
-        F.max(F.when(F.col("__from").isNull(), F.col("__seg"))).over(upto).alias("__root_seg"),
-        F.first("__from").over(first_cont).alias("__seg1_from"),
-    )
-    roots = chain.select(
+    base, insert, update = (F.col(op) == code for code in (_BASE, "I", "U"))
+    cuts = F.col(op).isin("I", "D")
+    feed = changes.where(is_valid_op(op)).select(key, seq, time_col, op, *payload)
+    table = snapshot.select(
         key,
-        "__seg",
-        F.lit(1).alias("__idx"),
-        F.coalesce(F.col("__root_seg"), F.lit(0).cast("long")).alias("__rseg"),
-        F.when(F.col("__root_seg").isNull(), F.col("__seg1_from")).otherwise(F.lit(1)).alias("__ridx"),
-    ).unionByName(
-        snap_lineages.select(key, "__seg", "__idx", F.col("__seg").alias("__rseg"), F.col("__idx").alias("__ridx"))
+        F.lit(_FLOOR).cast(changes.schema[seq].dataType).alias(seq),
+        F.lit(None).cast(changes.schema[time_col].dataType).alias(time_col),
+        F.lit(_BASE).alias(op),
+        *payload,
+    )
+    events = table.unionByName(feed).where(F.col(key).isNotNull()).repartition(key)
+    # Snapshot rows are compared whole, changes by their number.
+    copies = Window.partitionBy(key, seq, *[F.when(base, F.col(c)) for c in payload]).orderBy(time_col)
+    events = events.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").drop("__copy")
+
+    # Segments, the code that began each, and the insert or delete that ends it.
+    so_far = Window.partitionBy(key).orderBy(seq, *payload).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy(key).orderBy(F.desc(seq)).rowsBetween(Window.unboundedPreceding, -1)
+    cut = F.struct(F.col(time_col).alias("time"), F.col(op).alias("op"), *payload)
+    events = events.select(
+        "*",
+        F.sum(cuts.cast("int")).over(so_far).alias("__seg"),
+        F.last(F.when(cuts, F.col(op)), ignorenulls=True).over(so_far).alias("__began"),
+        F.sum(base.cast("int")).over(so_far).cast("int").alias("__n_base"),
+        F.last(F.when(cuts, cut), ignorenulls=True).over(later).alias("__cut"),
+    )
+
+    # Lineages: one per distinct snapshot row in segment 0, one per insert after.  Updates go to each of their segment.
+    first = F.col("__seg") == 0
+    events = events.where(base | insert | (update & F.when(first, F.col("__n_base") > 0).otherwise(F.col("__began") == "I")))
+    lanes = F.when(base, F.array("__n_base")).when(first, F.sequence(F.lit(1), "__n_base")).otherwise(F.array(F.lit(1)))
+    lineage = Window.partitionBy(key, "__seg", "__lane").orderBy(seq)
+    running = lineage.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = events.withColumn("__lane", F.explode(lanes)).select(
+        key, seq, time_col, op, "__seg", "__lane", "__cut",
+        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in payload],
+        F.lead(seq).over(lineage).isNull().alias("__final"),
+    )
+
+    # An insert that equals a lineage's final value in the segment before
+    # continues it; the lowest such lineage is the one continued.
+    repeated = _same_row([F.col("__cut")[c] for c in payload], [F.col(c) for c in payload])
+    goes_on = F.col("__final") & (F.col("__cut.op") == "I") & repeated
+    along = Window.partitionBy(key).orderBy("__seg", "__lane", seq)
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = valued.withColumn("__next", F.min(F.when(goes_on, F.col("__lane"))).over(Window.partitionBy(key, "__seg")))
+    linked = linked.withColumn("__from", F.when(insert, F.lag("__next").over(along)))
+    rooted = linked.select(
+        "*",
+        F.coalesce(F.max(F.when(insert & F.col("__from").isNull(), F.col("__seg"))).over(upto), F.lit(0)).alias("__rseg"),
+        F.last(F.when(F.col("__seg") == 1, F.col("__from")), ignorenulls=True).over(upto).alias("__seg1_from"),
+    ).withColumn(
+        "__rlane",
+        F.when(F.col("__seg") == 0, F.col("__lane")).when(F.col("__rseg") == 0, F.col("__seg1_from")).otherwise(1),
     )
 
-    rooted = valued.join(roots, [key, "__seg", "__idx"])
-    lineage = Window.partitionBy(key, "__rseg", "__ridx").orderBy("__pos")
-    vals = F.struct(*[F.col(c) for c in payload])
+    whole = Window.partitionBy(key, "__rseg", "__rlane")
+    in_order = whole.orderBy(seq)
     marked = rooted.select(
         "*",
-        F.lag(vals).over(lineage).alias("__prev"),
-        F.max("__seg").over(Window.partitionBy(key, "__rseg", "__ridx")).alias("__last_seg"),
+        F.lag(F.struct(*payload)).over(in_order).alias("__prev"),
+        F.max(F.struct("__seg", F.col("__cut.time").alias("time"))).over(whole)["time"].alias("__end"),
     )
-    starts_of_versions = marked.where(
+    versions = marked.where(
         F.col("__prev").isNull() | ~_same_row([F.col("__prev")[c] for c in payload], [F.col(c) for c in payload])
     )
-    ends = starts_of_versions.join(
-        seg_ends.withColumnRenamed("__seg", "__last_seg"), [key, "__last_seg"], "left"
-    )
-    version = Window.partitionBy(key, "__rseg", "__ridx").orderBy("__pos")
-    out = ends.select(
+    out = versions.select(
         *cols,
-        F.col("__time").alias("valid_from"),
-        F.coalesce(F.lead("__time").over(version), F.col("__seg_end")).alias("valid_to"),
+        F.col(time_col).alias("valid_from"),
+        F.coalesce(F.lead(time_col).over(in_order), F.col("__end")).alias("valid_to"),
     )
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
