@@ -69,3 +69,14 @@ def test_row_versions_shuffle_the_rows_once(spark, sf001):
         assert text.count("Exchange") == text.count("Exchange hashpartitioning(cafekey") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_counts_per_day_shuffle_the_rows_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(history.cafes_per_region_day(spark, sf001))
+        # The others move one row per region and day.
+        moved = [line.split("Exchange ")[1].split(",")[0] for line in text.splitlines() if "Exchange " in line]
+        assert sum("cafekey" in keys for keys in moved) == 1 and len(moved) <= 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
