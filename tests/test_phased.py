@@ -158,3 +158,24 @@ def test_file_count_stays_steady_over_many_batches(spark, work):
     apply_batches(spark, f"{work}/snap", snap, spark.read.parquet(f"{work}/changes"), KEYS, batch="batch", seq="seq")
     files = [len(read_finished(spark, f"{work}/snap/v{b:08d}").inputFiles()) for b in range(1, 21)]
     assert max(files[10:]) <= max(files[:10]) + 1
+
+
+def _stored_rows(spark, root: str) -> int:
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/_rows").count()
+
+
+def _updates_of_a_large_table(spark, n_batches: int):
+    snap = spark.range(2000).selectExpr("id AS k", "'a' AS a", "'b' AS b")
+    return snap, changes(spark, [("U", k, f"x{k}", None) for k in range(n_batches)], batch_of=lambda i: i)
+
+
+def test_versions_share_the_rows_that_no_batch_changes(spark, work):
+    from tidesync.plans.batches import apply_batches
+    from tidesync.sources.parquet import read_finished, version_name
+
+    snap, feed = _updates_of_a_large_table(spark, 5)
+    apply_batches(spark, work, snap, feed, KEYS, batch="batch", seq="seq")
+    assert _stored_rows(spark, work) == 2000 + 5
+    for b in (1, 5):
+        version = read_finished(spark, f"{work}/{version_name(b)}")
+        assert version.count() == 2000 and version.where("a != 'a'").count() == b
