@@ -179,3 +179,16 @@ def test_versions_share_the_rows_that_no_batch_changes(spark, work):
     for b in (1, 5):
         version = read_finished(spark, f"{work}/{version_name(b)}")
         assert version.count() == 2000 and version.where("a != 'a'").count() == b
+
+
+def test_audit_of_batches_merged_together_equals_that_of_single_merges(spark, work):
+    from tidesync.plans.batches import apply_batches, audit_table
+
+    snap_rows, feed = _random_feed(random.Random(7), 12, 60, 4)
+    chg = changes(spark, [f[:4] for f in feed], batch_of=lambda i: feed[i - 1][4])
+    audits = []
+    for mode in ("error", "sql"):
+        apply_batches(spark, f"{work}/{mode}", table(spark, snap_rows), chg, KEYS, batch="batch", seq="seq", null_keys=mode)
+        audits.append(bag(audit_table(spark, f"{work}/{mode}")))
+    assert audits[0] == audits[1] and len(audits[0]) == 16
+    assert _stored_rows(spark, f"{work}/error") <= 2 * (len(snap_rows) + len(feed))
