@@ -48,3 +48,10 @@ def test_several_batches_keep_rows_without_a_key_and_list_the_ignored_changes(sp
 def test_an_unknown_mode_is_refused(spark, work):
     with pytest.raises(ValueError, match="null keys"):
         merge(spark, work, [], [("I", 1, "a", "b")], "skip")
+
+
+def test_versions_share_their_rows_without_a_key(spark, work):
+    snapshot = [(None, f"a{i}", "b") for i in range(50)] + [(1, "c", "d")]
+    found = merge(spark, work, snapshot, [("U", 1, f"x{i}", None) for i in range(4)], "ignore", batch_of=lambda i: i)
+    assert found == Counter([*snapshot[:50], (1, "x3", "d")])
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/_rows").count() == 50 + 5
