@@ -192,3 +192,12 @@ def test_audit_of_batches_merged_together_equals_that_of_single_merges(spark, wo
         audits.append(bag(audit_table(spark, f"{work}/{mode}")))
     assert audits[0] == audits[1] and len(audits[0]) == 16
     assert _stored_rows(spark, f"{work}/error") <= 2 * (len(snap_rows) + len(feed))
+
+
+def test_large_tables_are_replayed_in_more_tasks(spark, monkeypatch):
+    from tidesync.operators import layout
+
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    snap, feed = _updates_of_a_large_table(spark, 3)
+    replayed = phased.replay_phased(snap, feed, KEYS, "batch", seq="seq")
+    assert "hashpartitioning(k" in (plan := replayed._jdf.queryExecution().executedPlan().toString()) and ", 40)" in plan
