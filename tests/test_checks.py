@@ -4,6 +4,7 @@ their rules on the test tables."""
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import json
 import math
 import re
@@ -220,3 +221,16 @@ def test_daily_refresh_equals_batch_merge_and_resumes(spark, data_dir, work):
     )
     assert bag(read_versioned(spark, root, snap.schema)) == expected
     assert not math.isnan(0.0)
+
+
+def test_waiting_batches_are_staged_and_merged_together(spark, data_dir, work):
+    from tidesync.plans.refresh import refresh_runs
+    from tidesync.sources import fs
+
+    folder = f"{data_dir}/sf0.001"
+    log = cafe.change_log(spark, folder).where("batch_no <= 3")
+    root = refresh_runs(spark, cafe.snapshot(spark, folder), log, work)
+    assert fs.list_dirs(spark, f"{work}/staging") == ["run=1"] and len(fs.list_dirs(spark, f"{root}/_rows")) == 1
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/staging")
+    assert bag(staged.select("batch_no", "etltimestamp").distinct()) == Counter((b, dt.date(2026, 7, 1 + b)) for b in (1, 2, 3))
+    assert staged.count() == log.count()
