@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import changes, table
-from tidesync.operators import ordered, phased
+from tidesync.operators import compare, ordered, phased
 from tidesync.plans import cafe, cleanup, feed, history, refresh
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas",
@@ -80,3 +80,10 @@ def test_counts_per_day_shuffle_the_rows_once(spark, sf001):
         assert sum("cafekey" in keys for keys in moved) == 1 and len(moved) <= 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_tables_are_compared_in_more_tasks(spark):
+    left, right = table(spark, [(1, "a", "b"), (2, "c", None)]), table(spark, [(1, "a", "b"), (1, "a", "b")])
+    found = compare.key_differences(left, right, ["k"], multiset=True, n_rows=700_000)
+    assert "hashpartitioning(k" in plan(found) and ", 7)" in plan(found) and plan(found).count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, True), (2, 1, 0, True)]

@@ -12,13 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidesync.operators.layout import spread
 
-def row_counts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct row with its number of copies on each side."""
+
+def row_counts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None, n_rows: int = 0
+) -> DataFrame:
+    """Each distinct row with its number of copies on each side.
+
+    With ``keys`` the rows of a key stay together, in tasks that suit a table of
+    ``n_rows``.
+    """
     cols = left.columns
     tagged = left.select(*cols, F.lit(1).alias("__l"), F.lit(0).alias("__r")).unionByName(
         right.select(*cols, F.lit(0).alias("__l"), F.lit(1).alias("__r"))
     )
+    if keys:
+        tagged = spread(tagged, keys, n_rows)
     return tagged.groupBy(*cols).agg(
         F.sum("__l").cast("long").alias("n_left"), F.sum("__r").cast("long").alias("n_right")
     )
@@ -36,15 +46,16 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def key_differences(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], multiset: bool = False
+    left: DataFrame, right: DataFrame, keys: Sequence[str], multiset: bool = False, n_rows: int | None = None
 ) -> DataFrame:
     """Per key: rows on each side and whether the two sides differ.
 
     ``multiset=False`` compares the sets of distinct rows of the key;
-    ``True`` compares copy counts too.  Columns: the keys, ``n_left`` and
+    ``True`` compares copy counts too.  ``n_rows``, about how many rows there
+    are, deals large tables to more tasks.  Columns: the keys, ``n_left`` and
     ``n_right`` (row counts, copies included), ``differs``.
     """
-    counts = row_counts(left, right)
+    counts = row_counts(left, right) if n_rows is None else row_counts(left, right, keys, n_rows)
     if multiset:
         mismatch = F.col("n_left") != F.col("n_right")
     else:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.operators import compare, ordered, phased
+from tidesync.operators.layout import spread
 from tidesync.plans import cafe
 from tidesync.session import new_run_dir
 from tidesync.sinks.parquet import publish_version
@@ -79,8 +80,13 @@ def phased_snapshot_at_batch(spark: SparkSession, tables_dir: str, batch_no: int
 
 def merge_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose rows differ between the phased and the commit-order merge."""
+    snap, changes = _inputs(spark, tables_dir)
+    n_rows = snap.count() + changes.count()
+    in_order = ordered.merge_ordered(
+        spread(snap, cafe.KEYS, n_rows), spread(changes, cafe.KEYS, n_rows), cafe.KEYS, cafe.SEQ, cafe.OP
+    )
     diff = compare.key_differences(
-        phased_result(spark, tables_dir), ordered_result(spark, tables_dir), cafe.KEYS, multiset=True
+        phased_result(spark, tables_dir), in_order, cafe.KEYS, multiset=True, n_rows=n_rows
     ).where("differs")
     return diff.select(*cafe.KEYS, F.col("n_left").alias("phased_rows"), F.col("n_right").alias("ordered_rows"))
 
