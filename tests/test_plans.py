@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import changes, table
-from tidesync.operators import compare, ordered, phased
+from tidesync.operators import compare, layout, ordered, phased
+from tidesync.operators.history import row_versions
 from tidesync.plans import cafe, cleanup, feed, history, refresh
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas",
@@ -82,6 +83,14 @@ def test_counts_per_day_shuffle_the_rows_once(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_the_history_of_large_tables_is_built_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    snap, updates = table(spark, [(k, "a", "b") for k in range(300)]), changes(spark, [("U", k, "x", None) for k in range(50)])
+    found = row_versions(snap, updates, "k", "seq")
+    assert "hashpartitioning(k" in plan(found) and ", 7)" in plan(found) and plan(found).count("Exchange") == 1
+    assert found.count() == 350
+
+
 def test_large_tables_are_compared_in_more_tasks(spark):
     left, right = table(spark, [(1, "a", "b"), (2, "c", None)]), table(spark, [(1, "a", "b"), (1, "a", "b")])
     found = compare.key_differences(left, right, ["k"], multiset=True, n_rows=700_000)

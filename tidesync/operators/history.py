@@ -19,8 +19,9 @@ The history is built without replaying events one by one:
 * a version starts wherever a lineage's value changes and ends at the next
   change, or where the lineage ends.
 
-Rows and changes are shuffled once, by key.  Every step after that is a window
-within the key, so none of them moves the rows again.
+Rows and changes are shuffled once, by key, into tasks that can sort their rows
+in memory.  Every step after that is a window within the key, so none of them
+moves the rows again.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesync.functions.changes import is_valid_op
+from tidesync.operators.layout import spread
 
 _FLOOR = -(2**62)
 #: The code of snapshot rows, next to those of changes.
@@ -67,7 +69,7 @@ def row_versions(
         F.lit(_BASE).alias(op),
         *payload,
     )
-    events = table.unionByName(feed).where(F.col(key).isNotNull()).repartition(key)
+    events = spread(table.unionByName(feed).where(F.col(key).isNotNull()), [key], snapshot.count() + changes.count())
     # Snapshot rows are compared whole, changes by their number.
     copies = Window.partitionBy(key, seq, *[F.when(base, F.col(c)) for c in payload]).orderBy(time_col)
     events = events.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").drop("__copy")
