@@ -201,3 +201,13 @@ def test_large_tables_are_replayed_in_more_tasks(spark, monkeypatch):
     snap, feed = _updates_of_a_large_table(spark, 3)
     replayed = phased.replay_phased(snap, feed, KEYS, "batch", seq="seq")
     assert "hashpartitioning(k" in (plan := replayed._jdf.queryExecution().executedPlan().toString()) and ", 40)" in plan
+
+
+def test_large_feeds_are_checked_in_more_tasks(spark, monkeypatch):
+    from tidesync.operators import layout
+
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    feed = changes(spark, [("U", k, "x", None) for k in range(350)])
+    checked = phased.batch_stats(feed, KEYS, "batch", seq="seq")
+    assert "hashpartitioning(batch" in (plan := checked._jdf.queryExecution().executedPlan().toString()) and ", 7)" in plan
+    assert [(r.n_keys, r.max_updates, r.null_keys) for r in checked.collect()] == [(350, 1, 0)]

@@ -218,7 +218,8 @@ def batch_stats(
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    per_key = valid.groupBy(*group, *keys).agg(n_u.alias("__n_u"), F.max(null_key.cast("int")).alias("__null"))
+    dealt = spread(valid, [*group, *keys], changes.count())
+    per_key = dealt.groupBy(*group, *keys).agg(n_u.alias("__n_u"), F.max(null_key.cast("int")).alias("__null"))
     return per_key.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_keys"),
         F.max("__n_u").alias("max_updates"),
