@@ -55,3 +55,11 @@ def test_versions_share_their_rows_without_a_key(spark, work):
     found = merge(spark, work, snapshot, [("U", 1, f"x{i}", None) for i in range(4)], "ignore", batch_of=lambda i: i)
     assert found == Counter([*snapshot[:50], (1, "x3", "d")])
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/_rows").count() == 50 + 5
+
+
+def test_ignored_changes_fill_one_file_per_batch(spark, work):
+    rows = [("U", None, f"x{i}", None) for i in range(60)] + [("U", 1, "y", None)]
+    feed = changes(spark, rows, batch_of=lambda i: 1 + i % 3).drop("changed_at").repartition(4)
+    apply_batches(spark, work, table(spark, [(1, "a", "b")]), feed, ["k"], batch="batch", seq="seq", null_keys="ignore")
+    rejects = spark.read.parquet(f"{work}/_rejects")
+    assert rejects.count() == 60 and len(rejects.inputFiles()) == 3

@@ -113,7 +113,8 @@ def apply_batches(
     if key_counts is None or any(b not in key_counts for b in pending):
         check_batch(changes, keys, batch, op, seq, null_keys)
     if null_keys == "ignore":
-        overwrite_partitions(feed.where(lacks_key(keys)), f"{root}/_rejects", [batch])
+        # Clustered by batch, so that not every task writes a file for every batch.
+        overwrite_partitions(feed.where(lacks_key(keys)).hint("rebalance", batch), f"{root}/_rejects", [batch])
     table = read_finished(spark, f"{root}/{version_name(current)}", base.schema) if current is not None else base
     merge = _merge_one_by_one if null_keys == "sql" else _merge_together
     applied = []
