@@ -27,3 +27,13 @@ def changes(spark, rows, batch_of=None):
 
 def bag(df) -> Counter:
     return Counter(tuple(r) for r in df.collect())
+
+
+def counted(df, reads):
+    """``df``, adding 1 to the accumulator ``reads`` whenever a row is computed."""
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(read), df.schema)

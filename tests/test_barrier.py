@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from helpers import CHANGES, bag, table
+from helpers import CHANGES, bag, counted, table
 from tidesync.sinks.parquet import append
 from tidesync.streaming.barrier import WholeBatches
 from tidesync.streaming.feeds import HourlyCounts
@@ -41,6 +41,20 @@ def test_batches_are_passed_on_whole_and_once(spark, work):
     assert list(seen) == sorted(seen)
 
 
+def test_a_micro_batch_is_read_once(spark, work):
+    reads, seen = spark.sparkContext.accumulator(0), []
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def handle(rows, number):
+        seen.extend([rows.count(), rows.where("v is null").count()])
+
+    rows = spark.createDataFrame([(1, 1), (1, 1), (None, 2), (2, None), (3, 3)], "batch int, v int")
+    WholeBatches(spark, work, "batch", handle).process(counted(rows, reads), 0)
+    assert seen == [4, 1]
+    assert reads.value == 5
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 @pytest.fixture()
 def feed(spark, work):
     """Changes of four batches, some of them late, in two files for each batch."""

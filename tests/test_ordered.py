@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bag, changes, table
+from helpers import bag, changes, counted, table
 from models import history_fold, ordered_fold, stream_fold
 from tidesync.operators import ordered
 
@@ -83,6 +83,27 @@ def test_replica_stream_equals_fold_and_survives_restart(spark, work, seed):
     assert got == set(rejected)
 
 
+def test_replica_stream_judges_changes_once(spark, work, monkeypatch):
+    """Also with missing keys and batches, copies, unknown codes and a key memory."""
+    from tidesync.streaming import replica
+
+    reads, judge = spark.sparkContext.accumulator(0), replica.prior_batch_max
+    monkeypatch.setattr(replica, "prior_batch_max", lambda *a: counted(judge(*a), reads))
+    schema = "op string, k bigint, a string, b string, seq bigint, batch int"
+    first = [("U", 1, "new", None, 5, 1), ("U", 1, "new", None, 5, 1), ("I", None, "n", "n", 6, 1), ("u", 2, "x", "x", 7, 1)]
+    first += [("U", 1, "late", "late", 4, 2), ("U", None, "y", None, 3, 2), (None, None, "x", "x", 8, None), ("I", 3, "c", None, 9, None)]
+    second = [("D", 3, None, None, 2, None), ("U", 3, None, "d", 10, 3), ("D", None, None, None, 1, 3), ("U", 2, "p", None, 11, 3)]
+    job = replica.ReplicaStream(spark, work, table(spark, [(1, "a", "b"), (1, "a", "b"), (2, "e", "f"), (None, "g", "h")]), KEYS, "seq", "batch", "op")
+    job.process(spark.createDataFrame(first, schema), 0)
+    # Keys with their batches: 1 in two, none in two, 3 in one.
+    assert reads.value == 5
+    assert bag(job.replica()) == {(1, "new", "b"): 1, (2, "e", "f"): 1, (3, "c", None): 1, (None, "g", "h"): 1, (None, "n", "n"): 1}
+    job.process(spark.createDataFrame(second, schema), 1)
+    assert bag(job.replica()) == {(1, "new", "b"): 1, (2, "p", "f"): 1, (3, "c", "d"): 1, (None, "g", "h"): 1, (None, "n", "n"): 1}
+    refused = {(7, 1, 2, "u", "unknown_op", 0): 1, (4, 2, 1, "U", "late", 0): 1, (8, None, None, None, "unknown_op", 0): 1, (2, None, 3, "D", "late", 1): 1}
+    assert bag(job.rejected()) == refused
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_row_versions_equal_fold(spark, seed):
     from tidesync.operators.history import row_versions

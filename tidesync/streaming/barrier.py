Replica stream (cdc_stream): a micro-batch is read once and judged once

Symptom: The replica stream read each micro-batch from its source for every use, and worked out which changes are late again for the rejects and for each part of the merge.
Evidence: At 0.08 GB the job read 10,200,388 rows and shuffled 767 MB; the same joins and windows over the changes ran five times.
Fix: Whole batches are passed on from one kept copy of the micro-batch, and the replica keeps the judged changes until the rejects, the key memory and the merge are written. The hourly counts and the late-change lag get the kept copy too; they were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 1243 s, shuffle 8.04 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 12.06 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 437 -> 336 MB; at 6 GB of input CPU 6407 -> 5046 s, shuffle 48.44 -> 27.91 GB, spill 9.57 -> 1.39 GB, read 92.34 -> 72.38 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1384 -> 1116 s, shuffle 8.02 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 23.93 -> 12.06 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 437 -> 336 MB.

@@ -5,7 +5,8 @@ of a micro-batch may still be arriving, so its rows are held back in a small
 table until a later batch shows up or the run ends; all other rows are passed
 on.  What is passed on has a number that grows, and a replayed micro-batch
 passes on the same rows under the same number, so a job that skips numbers it
-has finished handles every row once.
+has finished handles every row once.  The job may use the rows as often as it likes:
+they come from a copy of the micro-batch or from the small table.
 """
 
 from __future__ import annotations
@@ -50,12 +51,17 @@ class WholeBatches:
                 self._pass_on_held(epoch_id)
             else:
                 rows = self._held(epoch_id).unionByName(rows)
-        newest = F.lit(rows.agg(F.max(self.batch)).first()[0])
-        open_batch = F.coalesce(F.col(self.batch) == newest, F.lit(False))
-        publish_version(self.spark, rows.where(open_batch), self.work, epoch_id + 1)
-        whole = rows.where(~open_batch)
-        if not whole.isEmpty():
-            self.handle(whole, 2 * epoch_id)
+        # Spark reads a micro-batch from its source again for each use, so one copy serves them all.
+        rows = rows.persist()
+        try:
+            newest = F.lit(rows.agg(F.max(self.batch)).first()[0])
+            open_batch = F.coalesce(F.col(self.batch) == newest, F.lit(False))
+            publish_version(self.spark, rows.where(open_batch), self.work, epoch_id + 1)
+            whole = rows.where(~open_batch)
+            if not whole.isEmpty():
+                self.handle(whole, 2 * epoch_id)
+        finally:
+            rows.unpersist()
 
     def finish(self) -> None:
         """Pass on the batch held back last: nothing more of it will come."""

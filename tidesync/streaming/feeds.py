@@ -87,13 +87,6 @@ class HourlyCounts:
         version = epoch_id + 1
         if version in complete_versions(self.spark, self.mark_root):
             return
-        rows = rows.persist()
-        try:
-            self._apply(rows, epoch_id, version)
-        finally:
-            rows.unpersist()
-
-    def _apply(self, rows: DataFrame, epoch_id: int, version: int) -> None:
         open_hours, latest = self._state()
         latest_col = self._instant(latest)
         per_batch = rows.groupBy(self.batch).agg(F.max(self.time_col).alias("__bmax"))

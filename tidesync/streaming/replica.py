@@ -70,36 +70,34 @@ class ReplicaStream:
         version = epoch_id + 1
         if version in complete_versions(self.spark, self.replica_root):
             return
-        changes = changes.persist()
+        replica, state = self._current()
+        # The rejects, the key memory and the merge all start from these rows, so they are kept.
+        judged = self._judged(changes, state).persist()
         try:
-            self._apply(changes, epoch_id, version)
+            refused = judged.where("__reason is not null")
+            refused = refused.select(self.seq, self.batch, *self.keys, self.op, F.col("__reason").alias("reason"))
+            write_once(self.spark, refused, f"{self.rejects}/epoch={epoch_id}")
+
+            seen = judged.where(is_valid_op(self.op)).groupBy(*self.keys).agg(F.max(self.seq).alias("last_seq"))
+            new_state = state.unionByName(seen).groupBy(*self.keys).agg(F.max("last_seq").alias("last_seq"))
+            publish_version(self.spark, new_state, self.state_root, version)
+            accepted = judged.where("__reason is null")
+            merged = merge_ordered(replica, accepted, self.keys, self.seq, self.op, distinct_start=False)
+            publish_version(self.spark, merged, self.replica_root, version)
         finally:
-            changes.unpersist()
+            judged.unpersist()
 
-    def _apply(self, changes: DataFrame, epoch_id: int, version: int) -> None:
-        replica, state = self._current()
-        valid = changes.where(is_valid_op(self.op))
-        within = prior_batch_max(valid, self.keys, self.seq, self.batch)
-        flagged = (
-            valid.join(within, self.keys + [self.batch], "left")
+    def _judged(self, changes: DataFrame, state: DataFrame) -> DataFrame:
+        """``changes`` with ``__reason``: why each one is refused, null if it applies."""
+        valid = is_valid_op(self.op)
+        within = prior_batch_max(changes.where(valid), self.keys, self.seq, self.batch)
+        late = F.col(self.seq) <= F.greatest("prior_max", "last_seq")
+        return (
+            changes.join(within, self.keys + [self.batch], "left")
             .join(state, self.keys, "left")
-            .withColumn("__prior", F.greatest(F.col("prior_max"), F.col("last_seq")))
-            .withColumn("__late", F.coalesce(F.col(self.seq) <= F.col("__prior"), F.lit(False)))
+            .withColumn("__reason", F.when(~valid, "unknown_op").when(late, "late"))
+            .drop("prior_max", "last_seq")
         )
-        accepted = flagged.where(~F.col("__late")).drop("prior_max", "last_seq", "__prior", "__late")
-        late = flagged.where(F.col("__late")).select(
-            self.seq, self.batch, *self.keys, self.op, F.lit("late").alias("reason")
-        )
-        unknown = changes.where(~is_valid_op(self.op)).select(
-            self.seq, self.batch, *self.keys, self.op, F.lit("unknown_op").alias("reason")
-        )
-        write_once(self.spark, late.unionByName(unknown), f"{self.rejects}/epoch={epoch_id}")
-
-        seen = valid.groupBy(*self.keys).agg(F.max(self.seq).alias("last_seq"))
-        new_state = state.unionByName(seen).groupBy(*self.keys).agg(F.max("last_seq").alias("last_seq"))
-        publish_version(self.spark, new_state, self.state_root, version)
-        merged = merge_ordered(replica, accepted, self.keys, self.seq, self.op, distinct_start=False)
-        publish_version(self.spark, merged, self.replica_root, version)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         WholeBatches(self.spark, f"{self.work}/held", self.batch, self.process).run(stream, checkpoint)
