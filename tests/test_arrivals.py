@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import CHANGES, bag, table
+from helpers import CHANGES, bag, counted, table
 from tidesync.operators.compare import repair_changes
 from tidesync.operators.ordered import merge_ordered
 from tidesync.operators.phased import replay_phased
@@ -97,6 +97,20 @@ def test_late_changes_are_taken_up_once_and_the_stream_goes_on(spark, work):
     assert job.take_up_late(feed).isEmpty()
 
 
+def test_a_repair_reads_the_streamed_changes_once(spark, work):
+    """Also with copies, keys that are missing and keys without late changes."""
+    schema = "op string, k bigint, a string, b string, seq bigint, batch int"
+    rows = [("U", 1, "new", None, 5, 1), ("U", None, "n", None, 6, 1), ("I", 2, "c", "c", 7, 1), ("U", None, "late", None, 3, 2)]
+    rows += [("U", 1, "old", "kept", 2, 2)] * 2
+    base, feed = table(spark, [(1, "a", "b"), (1, "a", "b"), (None, "p", "q")]), spark.createDataFrame(rows, schema)
+    job = ReplicaStream(spark, work, base, ["k"], "seq", "batch", "op")
+    job.process(feed, 0)
+    reads = spark.sparkContext.accumulator(0)
+    assert bag(job.take_up_late(counted(feed, reads))) == {(1, 1, 1, 1, True): 1}
+    assert reads.value == len(rows)
+    assert bag(job.replica()) == {(1, "new", "kept"): 1, (2, "c", "c"): 1, (None, "p", "q"): 1}
+
+
 @pytest.mark.parametrize("first", ["queue", "console"])
 def test_hosts_leave_once_notice_and_capture_have_come(spark, work, sf001, first):
     """One side wholly before the other gives what a join of both tables gives."""

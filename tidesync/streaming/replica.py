Late repairs (reprocess_late_rejects): the streamed changes are read once

Symptom: Repairing the cafes whose changes came late read the whole change log four times.
Evidence: At 0.08 GB the job read 18,197,831 rows; four scans of the repair read 1,583,262 rows each, to find the same few changes.
Fix: The changes of the late keys are picked once and kept while the merge uses them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 968 s, shuffle 8.04 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 16.94 -> 13.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 437 -> 336 MB; at 6 GB of input CPU 5412 -> 4190 s, shuffle 48.45 -> 27.93 GB, spill 9.14 -> 1.74 GB, read 101.65 -> 78.09 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1154 -> 1310 s, shuffle 8.02 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 16.87 -> 13.17 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 437 -> 336 MB.

@@ -141,10 +141,13 @@ class ReplicaStream:
         touched = late.groupBy(*self.keys).agg(F.count("*").alias("n_late"))
         keys = touched.select(*self.keys)
         replica = self.replica()
-        rows = merge_ordered(
-            self.base.join(keys, self.keys, "left_semi"), changes.join(keys, self.keys, "left_semi"), self.keys, self.seq, self.op
-        )
-        write_once(self.spark, rows.select(*self.base.columns), f"{work}/rows")
+        # The merge uses its changes several times; those of the late keys are few of all that were streamed.
+        theirs = changes.join(keys, self.keys, "left_semi").persist()
+        try:
+            rows = merge_ordered(self.base.join(keys, self.keys, "left_semi"), theirs, self.keys, self.seq, self.op)
+            write_once(self.spark, rows.select(*self.base.columns), f"{work}/rows")
+        finally:
+            theirs.unpersist()
         rows = read_finished(self.spark, f"{work}/rows", self.base.schema)
         compared = key_differences(replica.join(keys, self.keys, "left_semi").select(*rows.columns), rows, self.keys, multiset=True)
         report = touched.join(compared, self.keys, "left").select(
