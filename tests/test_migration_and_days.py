@@ -7,9 +7,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import bag, changes, table
+from helpers import bag, changes, counted, table
 from tidesync.operators.history import present_per_day, row_versions
 from tidesync.operators.ordered import changes_until, merge_ordered
+from tidesync.plans import storage
 from tidesync.plans.storage import repair_copies
 from tidesync.sinks.parquet import publish_version
 from tidesync.sources.parquet import latest_version, read_versioned
@@ -38,6 +39,15 @@ def test_only_missing_and_wrong_copies_are_written(spark, work):
     assert bag(read_versioned(spark, f"{work}/replaced")) == bag(right)
 
 
+def test_a_new_copy_is_read_once_for_its_rows_and_once_for_its_keys(spark, work, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(storage, "read_versioned", lambda *a: counted(read_versioned(*a), reads))
+    source = table(spark, [(1, "a", None), (1, "a", None), (None, "b", "c"), (None, "b", "c"), (2, None, "a")])
+    found = repair_copies(spark, {"new": (source, F.col("k"))}, work)
+    assert bag(found) == {("new", "copied", 0, 5, 1, False): 1}
+    assert reads.value == 10
+
+
 def test_counts_per_day_equal_a_rebuild_of_each_day(spark):
     draw = random.Random(9)
     snap = table(spark, [(k, draw.choice(["n", "s", None, ""]), draw.choice("xy")) for k in list(range(8)) * 2])

@@ -145,8 +145,10 @@ def repair_copies(
             if not multiset_difference(source, read_versioned(spark, root, source.schema)).isEmpty():
                 raise RuntimeError(f"the new copy of {name} differs from its source")
         copy = read_versioned(spark, root, source.schema)
-        repeated = copy.groupBy(key.alias("key")).count().where("key is not null and count > 1").count()
-        report.append((name, action, before, copy.count(), repeated, repeated == 0))
+        # Rows are added up from those of each key, which saves a pass over the copy.
+        per_key = copy.groupBy(key.alias("key")).count()
+        after, repeated = per_key.agg(F.sum("count"), F.count_if(F.expr("key is not null and count > 1"))).first()
+        report.append((name, action, before, after or 0, repeated, repeated == 0))
     return spark.createDataFrame(
         report,
         "table_name string, action string, rows_before bigint, rows_after bigint, repeated_keys bigint, key_created boolean",
